@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ingestflow.functions import utf8_safe
 from ingestflow.operators.lookup import fits_broadcast
@@ -194,7 +195,7 @@ def top_names_job(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return top_names(read_table(spark, root, "person_records"), k)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normal_name(names: pd.Series) -> pd.Series:
     """Trim surrounding white space, compose to NFC, then fold case fully; accents stay."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()).casefold())
