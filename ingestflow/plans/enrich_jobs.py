@@ -66,3 +66,28 @@ def enrich_mod_k_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     elements = read_table(spark, root, "elements").select("element_id", "value")
     joined = enrich_mod(elements, label_lookup(spark, root), k)
     return joined.select("element_id", "value", F.col("lookup_key").cast("int").alias("lookup_key"), enriched_text().alias("enriched"))
+
+
+# Reference SQL (DuckDB) for the enrichment jobs.
+ENRICH_WITH_LABEL_SQL = """
+SELECT e.value, coalesce(CAST(e.value AS VARCHAR), 'null') || coalesce(l.label, 'null') AS enriched
+FROM elements e LEFT JOIN label_map l ON l.map_key = e.value % 2
+"""
+
+SIDE_MAP_VIEW_SQL = "SELECT map_key, label FROM label_map"
+
+SIDE_INPUT_LOOKUP_SQL = """
+SELECT e.element_id, e.value, e.value % 2 AS lookup_key, l.label
+FROM elements e LEFT JOIN label_map l ON l.map_key = e.value % 2
+"""
+
+CONCAT_NULL_LITERAL_SQL = """
+SELECT e.element_id, coalesce(CAST(e.value AS VARCHAR), 'null') || coalesce(l.label, 'null') AS joined
+FROM elements e LEFT JOIN label_map l ON l.map_key = e.value % 2
+"""
+
+ENRICH_MOD_10_SQL = """
+SELECT e.element_id, e.value, CAST(e.value % 10 AS INTEGER) AS lookup_key,
+       coalesce(CAST(e.value AS VARCHAR), 'null') || coalesce(l.label, 'null') AS enriched
+FROM elements e LEFT JOIN label_map l ON l.map_key = e.value % 10
+"""

@@ -136,3 +136,45 @@ def conform_nested_job(spark: SparkSession, root: str) -> DataFrame:
     rows = rows.where(~F.coalesce(F.exists("tags", lambda x: x.isNull()), F.lit(False)))
     converted = conform(rows, profile_schema(spark, root), keep=["file_id", "record_index"])
     return converted.select("file_id", "record_index", "visits", "tags", "address", "phones")
+
+
+# Reference SQL (DuckDB) for the record-level jobs.
+SAFE_DECODE_SQL = "SELECT file_id, record_index, try(decode(body)) AS text FROM person_records"
+
+TABLE_PREVIEW_SQL = """
+SELECT file_id, record_index, name, body FROM person_records ORDER BY file_id, record_index LIMIT 10
+"""
+
+PROFILE_SCALARS_SQL = """
+SELECT profile_id, full_name, birth_date, signup_ts, balance, score, active, avatar FROM profile_records
+"""
+
+PROFILE_ROWS_SQL = "SELECT * FROM profile_records"
+
+CONFORMED_TYPES_SQL = """
+SELECT file_id, record_index, profile_id, full_name, birth_date, signup_ts, local_signup_us, wake_time_us,
+  CAST(wake_time_ms AS BIGINT) AS wake_time_ms, CAST(score AS DOUBLE) AS score, balance, active, avatar
+FROM profile_records
+"""
+
+MODE_VIOLATIONS_SQL = """
+SELECT file_id, record_index, 'profile_id' AS field, 'null in required' AS problem FROM profile_records WHERE profile_id IS NULL
+UNION ALL SELECT file_id, record_index, 'full_name', 'null in required' FROM profile_records WHERE full_name IS NULL
+UNION ALL SELECT file_id, record_index, 'birth_date', 'null in required' FROM profile_records WHERE birth_date IS NULL
+UNION ALL SELECT file_id, record_index, 'signup_ts', 'null in required' FROM profile_records WHERE signup_ts IS NULL
+UNION ALL SELECT file_id, record_index, 'score', 'null in required' FROM profile_records WHERE score IS NULL
+UNION ALL SELECT file_id, record_index, 'balance', 'null in required' FROM profile_records WHERE balance IS NULL
+UNION ALL SELECT file_id, record_index, 'active', 'null in required' FROM profile_records WHERE active IS NULL
+UNION ALL SELECT file_id, record_index, 'avatar', 'null in required' FROM profile_records WHERE avatar IS NULL
+UNION ALL SELECT file_id, record_index, 'tags', 'null element' FROM profile_records
+  WHERE len(list_filter(tags, lambda x: x IS NULL)) > 0
+UNION ALL SELECT file_id, record_index, 'extra', 'ignored union branch' FROM profile_records WHERE extra.member1 IS NOT NULL
+"""
+
+CONFORMED_NESTED_SQL = """
+SELECT file_id, record_index,
+  CAST(flatten(list_transform(visits, lambda v: coalesce(v, []))) AS BIGINT[]) AS visits,
+  coalesce(tags, []) AS tags, address, phones
+FROM profile_records
+WHERE coalesce(len(list_filter(tags, lambda x: x IS NULL)), 0) = 0
+"""

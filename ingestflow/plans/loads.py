@@ -308,3 +308,60 @@ def ordered_deliveries(landed: DataFrame) -> DataFrame:
     """Each file with ``delivery`` = its 1-based position among the files of its path by landing time."""
     w = Window.partitionBy("path").orderBy("landed_at", "file_id")
     return landed.withColumn("delivery", F.row_number().over(w))
+
+
+# Reference SQL (DuckDB) for the load jobs.
+LOAD_READ_BACK_SQL = """
+SELECT name, body, try(decode(body)) AS body_as_string
+FROM person_records WHERE name IS NOT NULL AND body IS NOT NULL
+"""
+
+QUARANTINE_STATUS_SQL = """
+SELECT file_id, record_index, name, body,
+  CASE WHEN name IS NULL OR body IS NULL THEN 'quarantined' ELSE 'loaded' END AS status,
+  CASE WHEN name IS NULL AND body IS NULL THEN 'name is null; body is null'
+       WHEN name IS NULL THEN 'name is null'
+       WHEN body IS NULL THEN 'body is null' END AS reason
+FROM person_records
+"""
+
+RESTART_ROWS_SQL = """
+SELECT p.file_id, p.record_index, p.name, p.body
+FROM person_records p JOIN landed_files f ON f.file_id = p.file_id
+WHERE f.subject = 'person' AND p.name IS NOT NULL AND p.body IS NOT NULL
+  AND p.file_id NOT IN (SELECT file_id FROM load_log WHERE status = 'succeeded')
+"""
+
+MERGED_ROWS_SQL = """
+WITH d AS (
+  SELECT DISTINCT f.path, p.record_index, p.file_id, p.name, p.body, f.landed_at
+  FROM person_records p JOIN landed_files f ON f.file_id = p.file_id
+  WHERE p.name IS NOT NULL AND p.body IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY path, record_index ORDER BY landed_at DESC, file_id DESC) AS rn FROM d
+)
+SELECT path, record_index, file_id, name, body, landed_at FROM r WHERE rn = 1
+"""
+
+APPENDED_TWICE_SQL = """
+SELECT name, body FROM person_records WHERE name IS NOT NULL AND body IS NOT NULL
+UNION ALL
+SELECT name, body FROM person_records WHERE name IS NOT NULL AND body IS NOT NULL
+"""
+
+PROFILE_STATUS_SQL = """
+SELECT file_id, record_index,
+  CASE WHEN profile_id IS NULL OR full_name IS NULL OR len(list_filter(tags, lambda x: x IS NULL)) > 0
+         OR extra.member1 IS NOT NULL THEN 'quarantined' ELSE 'loaded' END AS status,
+  CASE WHEN profile_id IS NULL THEN 'profile_id'
+       WHEN full_name IS NULL THEN 'full_name'
+       WHEN len(list_filter(tags, lambda x: x IS NULL)) > 0 THEN 'tags'
+       WHEN extra.member1 IS NOT NULL THEN 'extra' END AS reason
+FROM profile_records
+"""
+
+LOADED_PERSON_ROWS_SQL = """
+SELECT p.file_id, p.record_index, p.name, p.body
+FROM person_records p JOIN landed_files f ON f.file_id = p.file_id
+WHERE f.subject = 'person' AND p.name IS NOT NULL AND p.body IS NOT NULL
+"""

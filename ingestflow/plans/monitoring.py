@@ -250,3 +250,76 @@ def approx_body_quantiles(landed: DataFrame, records: DataFrame, accuracy: int =
 
 def approx_body_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_body_quantiles(read_table(spark, root, "landed_files"), read_table(spark, root, "person_records"))
+
+
+# Reference SQL (DuckDB) for the monitoring jobs.
+LOAD_STATUS_REPORT_SQL = """
+SELECT f.file_id, f.path, f.subject, CAST(count(l.entry_id) AS BIGINT) AS attempts,
+  CASE WHEN count(*) FILTER (WHERE l.status = 'succeeded') > 0 THEN 'loaded'
+       WHEN count(*) FILTER (WHERE l.status = 'running') > 0 THEN 'running'
+       WHEN count(*) FILTER (WHERE l.status = 'failed') > 0 THEN 'failed'
+       ELSE 'pending' END AS state,
+  max(l.started_at) AS last_started_at,
+  count(*) FILTER (WHERE l.status = 'succeeded') > 1 AS loaded_twice
+FROM landed_files f LEFT JOIN load_log l ON l.file_id = f.file_id
+GROUP BY f.file_id, f.path, f.subject
+"""
+
+STUCK_RUNS_SQL = """
+SELECT entry_id, file_id, started_at FROM load_log
+WHERE status = 'running' AND finished_at IS NULL
+  AND file_id NOT IN (SELECT file_id FROM load_log WHERE status = 'succeeded')
+"""
+
+REDELIVERED_FILES_SQL = """
+SELECT path, CAST(count(*) AS BIGINT) AS deliveries,
+  (array_agg(file_id ORDER BY landed_at, file_id))[1] AS first_file_id,
+  min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM landed_files GROUP BY path HAVING count(*) > 1
+"""
+
+LATE_FILES_SQL = """
+SELECT file_id, path, batch_date, landed_at,
+  (epoch_us(landed_at) - epoch_us(CAST(batch_date AS TIMESTAMP))) / 3600e6 AS delay_hours
+FROM landed_files
+WHERE epoch_us(landed_at) - epoch_us(CAST(batch_date AS TIMESTAMP)) > 86400e6
+"""
+
+RECORDS_PER_BATCH_DATE_SQL = """
+WITH f AS (
+  SELECT file_id, batch_date,
+    epoch_us(landed_at) - epoch_us(CAST(batch_date AS TIMESTAMP)) > 86400e6 AS late,
+    row_number() OVER (PARTITION BY path ORDER BY landed_at, file_id) > 1 AS redelivered
+  FROM landed_files
+), n AS (SELECT file_id, count(*) AS n FROM person_records GROUP BY file_id)
+SELECT batch_date, CAST(count(DISTINCT file_id) AS BIGINT) AS files, CAST(sum(n) AS BIGINT) AS records,
+  CAST(coalesce(sum(n) FILTER (WHERE late), 0) AS BIGINT) AS late_records,
+  CAST(coalesce(sum(n) FILTER (WHERE redelivered), 0) AS BIGINT) AS redelivered_records
+FROM f JOIN n USING (file_id) GROUP BY batch_date
+"""
+
+BODY_DECODE_REPORT_SQL = """
+SELECT f.file_id, f.path,
+  CAST(count(p.record_index) AS BIGINT) AS records,
+  CAST(count(*) FILTER (WHERE p.record_index IS NOT NULL AND p.name IS NULL) AS BIGINT) AS null_names,
+  CAST(count(*) FILTER (WHERE p.record_index IS NOT NULL AND p.body IS NULL) AS BIGINT) AS null_bodies,
+  CAST(count(*) FILTER (WHERE octet_length(p.body) = 0) AS BIGINT) AS empty_bodies,
+  CAST(count(*) FILTER (WHERE p.body IS NOT NULL AND try(decode(p.body)) IS NULL) AS BIGINT) AS invalid_utf8,
+  CAST(max(octet_length(p.body)) AS INTEGER) AS max_body_bytes
+FROM landed_files f LEFT JOIN person_records p ON p.file_id = f.file_id
+WHERE f.subject = 'person'
+GROUP BY f.file_id, f.path
+"""
+
+DUPLICATE_RECORDS_SQL = """
+SELECT file_id, record_index, CAST(count(*) AS BIGINT) AS copies
+FROM person_records GROUP BY file_id, record_index HAVING count(*) > 1
+"""
+
+TOP_NAMES_SQL = """
+WITH c AS (
+  SELECT name, CAST(count(DISTINCT (file_id, record_index)) AS BIGINT) AS records
+  FROM person_records WHERE name IS NOT NULL GROUP BY name
+), r AS (SELECT name, records, CAST(rank() OVER (ORDER BY records DESC) AS INTEGER) AS rank FROM c)
+SELECT name, records, rank FROM r WHERE rank <= 20
+"""

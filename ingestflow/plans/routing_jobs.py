@@ -248,3 +248,90 @@ def counting_job(spark: SparkSession, root: str) -> DataFrame:
     """
     w = flat_map_fn_job(spark, root)
     return w.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the routing jobs.
+PARITY_LINES_SQL = """
+SELECT CASE WHEN value % 2 = 0 THEN 'even' ELSE 'odd' END AS tag, CAST(value AS VARCHAR) AS line
+FROM elements WHERE value % 2 IN (0, 1)
+"""
+
+RULE_LINES_SQL = """
+SELECT r.tag, CAST(e.value AS VARCHAR) AS line
+FROM elements e JOIN route_rules r ON r.enabled AND e.value % r.divisor = r.remainder
+"""
+
+RULE_ROUTES_SQL = """
+SELECT r.tag, e.element_id, e.value
+FROM elements e JOIN route_rules r ON r.enabled AND e.value % r.divisor = r.remainder
+"""
+
+ROUTE_COUNTERS_SQL = """
+SELECT name, value, name || '=' || CAST(value AS VARCHAR) AS report FROM (
+  SELECT 'even_numbers_count' AS name, CAST(count(*) FILTER (WHERE value % 2 = 0) AS BIGINT) AS value FROM elements
+  UNION ALL
+  SELECT 'odd_numbers_count', CAST(count(*) FILTER (WHERE value % 2 = 1) AS BIGINT) FROM elements
+  UNION ALL
+  SELECT 'unrouted', CAST(count(*) FILTER (WHERE value IS NULL OR value % 2 NOT IN (0, 1)) AS BIGINT) FROM elements
+)
+"""
+
+ROUTE_COUNTS_BY_DAY_SQL = """
+WITH days AS (SELECT *, CAST(emitted_at AT TIME ZONE 'UTC' AS DATE) AS day FROM elements),
+matched AS (
+  SELECT d.day, r.tag FROM days d JOIN route_rules r ON r.enabled AND d.value % r.divisor = r.remainder
+),
+lost AS (
+  SELECT d.day, 'unrouted' AS tag FROM days d
+  WHERE NOT EXISTS (SELECT 1 FROM route_rules r WHERE r.enabled AND d.value % r.divisor = r.remainder)
+)
+SELECT day, tag, CAST(count(*) AS BIGINT) AS n FROM (SELECT * FROM matched UNION ALL SELECT * FROM lost) GROUP BY day, tag
+"""
+
+UNROUTED_ELEMENTS_SQL = """
+SELECT element_id, value, CASE WHEN value IS NULL THEN 'null value' ELSE 'negative odd' END AS reason
+FROM elements WHERE value IS NULL OR value % 2 NOT IN (0, 1)
+"""
+
+SIGNED_REMAINDER_SQL = """
+SELECT element_id, value, value % 2 AS rem, value % 2 = 0 AS is_even, value % 2 = 1 AS is_odd FROM elements
+"""
+
+INT_TO_STRING_SQL = "SELECT value, CAST(value AS VARCHAR) AS text FROM elements WHERE value IS NOT NULL"
+
+MAP_ELEMENTS_SQL = "SELECT element_id, value, CAST(value AS VARCHAR) AS text FROM elements"
+
+FILTER_BY_SQL = "SELECT element_id, value, source, emitted_at, arrived_at FROM elements WHERE value % 2 = 1"
+
+LOG_TAP_SQL = """
+SELECT 'LogAllLabel' AS label, '[LogAllLabel] processing ' || coalesce(CAST(value AS VARCHAR), 'null') AS message
+FROM elements
+"""
+
+PARITY_TRACE_SQL = """
+SELECT 'LogAllLabel' AS label, '[LogAllLabel] processing ' || coalesce(CAST(value AS VARCHAR), 'null') AS message
+FROM elements
+UNION ALL
+SELECT 'LogEvenLabel', '[LogEvenLabel] processing ' || CAST(value AS VARCHAR) FROM elements WHERE value % 2 = 0
+UNION ALL
+SELECT 'LogOddLabel', '[LogOddLabel] processing ' || CAST(value AS VARCHAR) FROM elements WHERE value % 2 = 1
+"""
+
+SHARED_FANOUT_SQL = """
+SELECT CASE WHEN value % 2 = 0 THEN 'even' ELSE 'odd' END AS branch, element_id, value
+FROM elements WHERE value % 2 IN (0, 1)
+"""
+
+LOG_WORDS_SQL = "SELECT line AS word, 'processing ' || line AS message FROM text_lines WHERE line IS NOT NULL"
+
+# Unicode white space: RE2's \\s and \\pZ, plus vertical tab and next-line.
+LINE_WORDS_SQL = r"""
+SELECT line_id, CAST(generate_subscripts(w, 1) AS INTEGER) AS position, unnest(w) AS word
+FROM (SELECT line_id, regexp_extract_all(line, '[^\s\pZ\x{0B}\x{85}]+') AS w FROM text_lines WHERE line IS NOT NULL)
+"""
+
+WORD_COUNTS_SQL = r"""
+SELECT word, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT unnest(regexp_extract_all(line, '[^\s\pZ\x{0B}\x{85}]+')) AS word FROM text_lines WHERE line IS NOT NULL)
+GROUP BY word
+"""

@@ -20,6 +20,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{_CHECKPOINT_KEY} is not set; point it at a folder shared by all executors"

@@ -234,3 +234,14 @@ def load_stream(spark: SparkSession, records: DataFrame, out: str, quarantine: s
 
     _run(per_batch(records, checkpoint, write, trigger=trigger))
     return spark.read.option("basePath", out).parquet(out).drop("batch")
+
+
+# Reference SQL (DuckDB) for the streaming jobs' final results.
+DISTINCT_ELEMENTS_SQL = "SELECT DISTINCT element_id, value, source, emitted_at, arrived_at FROM elements"
+
+HOURLY_ROUTE_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, emitted_at AT TIME ZONE 'UTC') AS window_start,
+  CASE WHEN value % 2 = 0 THEN 'even' WHEN value % 2 = 1 THEN 'odd' ELSE 'unrouted' END AS tag,
+  CAST(count(*) AS BIGINT) AS n
+FROM elements GROUP BY ALL
+"""
