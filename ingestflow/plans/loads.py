@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestflow.functions import utf8_safe
@@ -94,28 +94,39 @@ def quarantine_load(
     """Append good rows to ``target`` and rows with NULL REQUIRED fields to ``quarantine``.
 
     Returns every input row with ``status`` (``loaded`` or ``quarantined``)
-    and ``reason`` (which REQUIRED fields are NULL), plus the two counts.
-    The input is read once for both tables.
+    and ``reason`` (which REQUIRED fields are NULL), plus the two counts,
+    observed while the rows are written.  Each table is filled by its own
+    filtered scan instead of caching the input: the quarantine scan's
+    ``IS NULL`` filter lets Parquet skip row groups without NULLs.
     """
     tagged = records.withColumn("reason", required_failures(records, columns)).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantined"))
     )
-    tagged = tagged.persist()
-    try:
-        append_table(tagged.where(F.col("status") == "loaded").select(*columns), target, path=work_path(spark, "tables", target))
-        append_table(tagged.where(F.col("status") == "quarantined").drop("status"), quarantine, path=work_path(spark, "tables", quarantine))
-        counts = tagged.groupBy("status").count().collect()
-    finally:
-        tagged.unpersist()
-    by_status = {r["status"]: r["count"] for r in counts}
+    any_null = _any_null(columns)
+    good, good_obs = _observed(records.where(~any_null), "loaded")
+    bad, bad_obs = _observed(tagged.where(any_null).drop("status"), "quarantined")
+    append_table(good.select(*columns), target, path=work_path(spark, "tables", target))
+    append_table(bad, quarantine, path=work_path(spark, "tables", quarantine))
     rows = (
-        tagged.where(F.col("status") == "loaded")
+        tagged.where(~any_null)
         .select("file_id", "record_index", "name", "body", "status", "reason")
         .unionByName(
             spark.table(quarantine).select("file_id", "record_index", "name", "body", F.lit("quarantined").alias("status"), "reason")
         )
     )
-    return QuarantineRun(rows, by_status.get("loaded", 0), by_status.get("quarantined", 0))
+    return QuarantineRun(rows, good_obs.get["n"], bad_obs.get["n"])
+
+
+def _any_null(columns: list[str]) -> F.Column:
+    cond = F.col(columns[0]).isNull()
+    for c in columns[1:]:
+        cond = cond | F.col(c).isNull()
+    return cond
+
+
+def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    obs = Observation(name)
+    return df.observe(obs, F.count(F.lit(1)).alias("n")), obs
 
 
 def avro_load_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
@@ -147,13 +158,10 @@ def restart_load(
     """
     run_files = pending_files(landed, spark.table(log_table)).checkpoint()
     rows = records.join(run_files, "file_id", "left_semi")
-    tagged = rows.withColumn("reason", required_failures(rows, PERSON_COLUMNS)).persist()
-    try:
-        good = tagged.where(F.col("reason").isNull()).select("file_id", "record_index", "name", "body")
-        append_table(good, target, path=work_path(spark, "tables", target))
-        append_table(tagged.where(F.col("reason").isNotNull()), quarantine, path=work_path(spark, "tables", quarantine))
-    finally:
-        tagged.unpersist()
+    any_null = _any_null(PERSON_COLUMNS)
+    append_table(rows.where(~any_null).select("file_id", "record_index", "name", "body"), target, path=work_path(spark, "tables", target))
+    bad = rows.where(any_null).withColumn("reason", required_failures(rows, PERSON_COLUMNS))
+    append_table(bad, quarantine, path=work_path(spark, "tables", quarantine))
     last_id = spark.table(log_table).agg(F.max("entry_id")).collect()[0][0] or 0
     entries = run_files.select(
         (F.lit(last_id) + 1 + F.monotonically_increasing_id()).alias("entry_id"),
@@ -190,25 +198,53 @@ def latest_per_key(rows: DataFrame, keys: list[str] = MERGE_KEY) -> DataFrame:
     return rows.groupBy(*keys).agg(best).select(*keys, "_best.*")
 
 
+MERGE_COLUMNS = ["path", "record_index", "file_id", "name", "body", "landed_at"]
+# Partition of the merged table: the date folder of the path, so a delivery
+# rewrites only the dates it belongs to.
+MERGE_PARTITION = "path_date"
+MAX_TOUCHED_PARTITIONS = 100_000
+
+
+def path_date(path: str = "path") -> F.Column:
+    """The ``yyyy-mm-dd`` folder of a landing path, or ``none`` when it has none."""
+    d = F.regexp_extract(F.col(path), r"/(\d{4}-\d{2}-\d{2})/", 1)
+    return F.when(d == "", F.lit("none")).otherwise(d)
+
+
 def merge_into(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str] = MERGE_KEY) -> DataFrame:
     """Upsert ``incoming`` into ``table`` by key: matched keys take the later delivery, new keys are inserted.
 
-    The merged table is written to a new folder and the table is pointed at
-    it, so a failed merge leaves the table as it was.
+    The table is partitioned by the path's date folder.  A merge reads only
+    the partitions the incoming rows touch, resolves each key there, writes
+    those partitions to a new folder and points the table's partitions at
+    it; untouched partitions are neither read nor rewritten, and a failed
+    merge leaves the table as it was.
     """
-    columns = ["path", "record_index", "file_id", "name", "body", "landed_at"]
-    incoming = incoming.select(*columns)
-    if spark.catalog.tableExists(table):
-        incoming = spark.table(table).select(*columns).unionByName(incoming)
-    merged = latest_per_key(incoming, keys).select(*columns)
+    incoming = incoming.select(*MERGE_COLUMNS).withColumn(MERGE_PARTITION, path_date())
     folder = work_path(spark, "tables", table)
-    merged.write.parquet(folder)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
-        spark.catalog.refreshTable(table)
-    else:
+    if not spark.catalog.tableExists(table):
+        latest_per_key(incoming, keys + [MERGE_PARTITION]).select(*MERGE_COLUMNS, MERGE_PARTITION).write.partitionBy(
+            MERGE_PARTITION
+        ).parquet(folder)
         spark.catalog.createTable(table, path=folder, source="parquet")
-    return spark.table(table)
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+        return spark.table(table).select(*MERGE_COLUMNS)
+    touched = [r[0] for r in incoming.select(MERGE_PARTITION).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
+    if len(touched) > MAX_TOUCHED_PARTITIONS:
+        raise ValueError(f"a merge may touch at most {MAX_TOUCHED_PARTITIONS} partitions")
+    existing = spark.table(table).where(F.col(MERGE_PARTITION).isin(touched))
+    merged = latest_per_key(existing.unionByName(incoming), keys + [MERGE_PARTITION])
+    merged.select(*MERGE_COLUMNS, MERGE_PARTITION).write.partitionBy(MERGE_PARTITION).parquet(folder)
+    have = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for value in touched:
+        spec = f"{MERGE_PARTITION}='{value}'"
+        location = f"{folder}/{MERGE_PARTITION}={value}"
+        if value in have:
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{location}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*MERGE_COLUMNS)
 
 
 def deliveries(landed: DataFrame, records: DataFrame) -> DataFrame:
@@ -277,22 +313,16 @@ def profile_quarantine(
     ``reason`` is the dotted path of the first failing field in schema order.
     """
     plan = conform_plan(avro_schema, records.schema)
-    tagged = records.withColumn("reason", F.try_element_at(plan.violations(), F.lit(1)).getField("field")).persist()
-    try:
-        good = tagged.where(F.col("reason").isNull())
-        append_table(good.select(*plan.columns()), target, path=work_path(spark, "tables", target), descriptions=plan.descriptions)
-        append_table(tagged.where(F.col("reason").isNotNull()), quarantine, path=work_path(spark, "tables", quarantine))
-        status = tagged.select(
-            "file_id",
-            "record_index",
-            F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantined")).alias("status"),
-            "reason",
-        )
-        folder = work_path(spark, "results", "profile-status")
-        status.write.parquet(folder)
-    finally:
-        tagged.unpersist()
-    return spark.read.parquet(folder)
+    tagged = records.withColumn("reason", F.try_element_at(plan.violations(), F.lit(1)).getField("field"))
+    good = tagged.where(F.col("reason").isNull())
+    append_table(good.select(*plan.columns()), target, path=work_path(spark, "tables", target), descriptions=plan.descriptions)
+    append_table(tagged.where(F.col("reason").isNotNull()), quarantine, path=work_path(spark, "tables", quarantine))
+    return tagged.select(
+        "file_id",
+        "record_index",
+        F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantined")).alias("status"),
+        "reason",
+    )
 
 
 def profile_load_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
