@@ -180,7 +180,9 @@ def top_names(records: DataFrame, k: int = 20) -> DataFrame:
     every task before the shuffle.
     """
     distinct_rows = records.where(F.col("name").isNotNull()).select("name", "file_id", "record_index").distinct()
-    counts = distinct_rows.groupBy("name").agg(F.count(F.lit(1)).alias("records"))
+    # One row per name, written once to the checkpoint folder: the top-k,
+    # the ranked set and the tie counts all read it instead of recounting.
+    counts = distinct_rows.groupBy("name").agg(F.count(F.lit(1)).alias("records")).checkpoint()
     top_k = counts.select("records").orderBy(F.desc("records")).limit(k).agg(F.min("records")).collect()[0][0]
     if top_k is None:
         return counts.select("name", "records", F.lit(None).cast("int").alias("rank")).limit(0)
