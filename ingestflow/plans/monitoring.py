@@ -198,11 +198,16 @@ def top_names_job(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 
 @F.pandas_udf(T.StringType())
-def normal_name(names: pd.Series) -> pd.Series:
-    """Trim surrounding white space, compose to NFC, then fold case fully; accents stay."""
+def _normal_name(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()).casefold())
 
 
+# Trim surrounding white space, compose to NFC, then fold case fully; accents
+# stay.  Marked non-deterministic so Catalyst keeps it above the per-name
+# aggregation instead of pushing a filter on it down to every row.
+normal_name = _normal_name.asNondeterministic()
+
+
 def name_variants(records: DataFrame) -> DataFrame:
     """Normal forms spelled in at least two distinct ways, with spelling and record counts.
 
@@ -210,11 +215,11 @@ def name_variants(records: DataFrame) -> DataFrame:
     once per distinct spelling, not once per row.
     """
     per_name = records.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-    normal = per_name.withColumn("normal_name", normal_name("name")).where(F.col("normal_name") != "")
+    normal = per_name.withColumn("normal_name", normal_name("name"))
     grouped = normal.groupBy("normal_name").agg(
         F.count(F.lit(1)).alias("spellings"), F.sum("n").cast("bigint").alias("records")
     )
-    return grouped.where(F.col("spellings") >= 2)
+    return grouped.where((F.col("spellings") >= 2) & (F.col("normal_name") != ""))
 
 
 def name_variants_job(spark: SparkSession, root: str) -> DataFrame:

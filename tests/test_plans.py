@@ -31,3 +31,19 @@ def test_projections_prune_columns(spark, sf001):
 def test_filter_reaches_the_scan(spark, sf001):
     plan = plan_text(routing_jobs.int_to_string_job(spark, sf001))
     assert "PushedFilters: [IsNotNull(value)]" in plan
+
+
+def test_name_normalisation_runs_once_per_distinct_name(spark, sf001):
+    from ingestflow.plans import monitoring
+
+    plan = plan_text(monitoring.name_variants_job(spark, sf001))
+    assert plan.count("ArrowEvalPython") == 1
+    python_at = plan.index("ArrowEvalPython")
+    assert "HashAggregate(keys=[name" in plan[python_at:]
+
+
+def test_top_names_counts_once(spark, sf001):
+    from ingestflow.plans import monitoring
+
+    plan = plan_text(monitoring.top_names_job(spark, sf001))
+    assert "person_records" not in plan
