@@ -261,14 +261,37 @@ def avro_load_merge_job(spark: SparkSession, root: str) -> DataFrame:
     return merge_into(spark, unique_name("person_merged"), deliveries(landed, records))
 
 
+def registered_descriptions(registry: DataFrame, subject: str) -> dict[str, str]:
+    """Column descriptions from the field docs of a subject's registered schemas.
+
+    A column takes the doc of the latest version that documents it.  Only the
+    top-level columns of one subject are collected.
+    """
+    from ingestflow.operators.catalog import schema_catalog
+
+    versions = registry.where(F.col("subject") == subject).select("schema_id", "schema_json", "version", "registered_at")
+    docs = (
+        schema_catalog(versions)
+        .where(F.col("description").isNotNull() & ~F.col("path").contains("."))
+        .join(versions.select("schema_id", "version", "registered_at"), "schema_id")
+        .groupBy("path")
+        .agg(F.max_by("description", F.struct("version", "registered_at", "schema_id")).alias("description"))
+        .collect()
+    )
+    return {r["path"]: r["description"] for r in docs}
+
+
 def table_append_job(spark: SparkSession, root: str) -> DataFrame:
-    """Append the valid person rows to a new table twice; the table holds each row twice."""
+    """Append the valid person rows to a new table twice; the table holds each row twice.
+
+    Column descriptions are the field docs of the registered person schemas.
+    """
     rows = read_table(spark, root, "person_records").where(F.col("name").isNotNull() & F.col("body").isNotNull())
     plan = conform_plan(PERSON_SCHEMA, rows.schema)
     rows = rows.select(*plan.columns())
     table = unique_name("person")
     folder = work_path(spark, "tables", table)
-    descriptions = {"name": "Display name of the person", "body": "Record payload bytes"}
+    descriptions = registered_descriptions(read_table(spark, root, "schema_registry"), "person")
     append_table(rows, table, path=folder, descriptions=descriptions)
     append_table(rows, table, path=folder, descriptions=descriptions)
     return spark.table(table)

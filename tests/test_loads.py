@@ -62,7 +62,7 @@ def test_append_checks_types(spark):
 
 def test_table_append_job_stores_descriptions(spark, sf001):
     t = loads.table_append_job(spark, sf001)
-    assert [f.metadata.get("comment") for f in t.schema.fields] == ["Display name of the person", "Record payload bytes"]
+    assert [f.metadata.get("comment") for f in t.schema.fields] == ["Display name of the person", None]
 
 
 def test_quarantine_counts(spark, odd):

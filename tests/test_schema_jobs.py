@@ -106,7 +106,8 @@ def test_table_schema_compat(spark):
     missing = dict(person, fields=person["fields"][:1])
     retyped = dict(person, fields=[person["fields"][0], {"name": "body", "type": "string"}])
     optional = dict(person, fields=[person["fields"][0], {"name": "body", "type": ["null", "bytes"]}])
-    rows = [(1, PERSON_SCHEMA), (2, json.dumps(extra)), (3, json.dumps(missing)), (4, json.dumps(retyped)), (5, json.dumps(optional)), (6, "{oops")]
+    no_fields = dict(person, fields=[])
+    rows = [(1, PERSON_SCHEMA), (2, json.dumps(extra)), (3, json.dumps(missing)), (4, json.dumps(retyped)), (5, json.dumps(optional)), (6, "{oops"), (7, json.dumps(no_fields))]
     registry = spark.createDataFrame(rows, "schema_id bigint, schema_json string")
     got = {tuple(r) for r in schema_jobs.table_schema_compat(registry, schema_jobs.table_columns_of(PERSON_SCHEMA)).collect()}
     assert got == {
@@ -115,4 +116,6 @@ def test_table_schema_compat(spark):
         (4, "body", "BYTES", "STRING", "type differs"),
         (5, "body", "BYTES", "BYTES", "mode differs"),
         (6, None, None, None, "invalid schema"),
+        (7, "name", "STRING", None, "missing in schema"),
+        (7, "body", "BYTES", None, "missing in schema"),
     }
