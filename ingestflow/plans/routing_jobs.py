@@ -150,18 +150,31 @@ class TraceRun:
     counters: dict[str, int]
 
 
-def route_traced(spark: SparkSession, elements: DataFrame, out: str | None = None) -> TraceRun:
+def route_traced(
+    spark: SparkSession, elements: DataFrame, out: str | None = None, *, level: str | None = None
+) -> TraceRun:
     """Trace every element, route by parity, trace each branch and count the branches.
 
-    All three taps come from one pass over the input: each row emits one
-    message per tap that sees it, so the shared input is computed once
-    without a cache.  The trace is written once and read back.
+    By default all three taps come from one pass over the input: each row
+    emits one message per tap that sees it, so the shared input is computed
+    once without a cache.  With a storage ``level`` the routed input is
+    persisted at that level and each tap is written by its own job, as
+    separate branches would be.
     """
     out = out or work_path(spark, "route-trace")
     observed, obs = observe_counters(elements.select("value"), parity_routes("value"), PARITY_COUNTERS)
-    trace_taps(observed, parity_taps()).write.parquet(out)
+    if level is None:
+        trace_taps(observed, parity_taps()).write.parquet(out)
+        paths = [out]
+    else:
+        rem = signed_remainder("value", 2)
+        with shared(observed, level) as rows:
+            trace(rows, ALL_LABEL).write.parquet(f"{out}/all")
+            trace(rows.where(rem == 0), EVEN_LABEL).write.parquet(f"{out}/even")
+            trace(rows.where(rem == 1), ODD_LABEL).write.parquet(f"{out}/odd")
+        paths = [f"{out}/all", f"{out}/even", f"{out}/odd"]
     counts = {k: int(v) for k, v in obs.get.items() if k != UNROUTED}
-    return TraceRun(spark.read.parquet(out), counts)
+    return TraceRun(spark.read.parquet(*paths), counts)
 
 
 def route_traced_job(spark: SparkSession, root: str) -> DataFrame:

@@ -66,6 +66,9 @@ def test_positive_integers_traced(spark, tmp_path):
     assert run.counters == {"even_numbers_count": 2, "odd_numbers_count": 3}
     shared = shared_filters_traced(spark, ints(spark, [1, 2, 4, 3, 5]), out=str(tmp_path / "s"))
     assert Counter(r.message for r in shared.collect()) == Counter(r.message for r in run.trace.collect())
+    persisted = route_traced(spark, ints(spark, [1, 2, 4, 3, 5]), str(tmp_path / "p"), level="MEMORY_AND_DISK_SER")
+    assert Counter(r.message for r in persisted.trace.collect()) == Counter(r.message for r in run.trace.collect())
+    assert persisted.counters == run.counters
 
 
 def test_taps_in_one_pass_equal_separate_taps(spark):
