@@ -330,3 +330,61 @@ WITH c AS (
 ), r AS (SELECT name, records, CAST(rank() OVER (ORDER BY records DESC) AS INTEGER) AS rank FROM c)
 SELECT name, records, rank FROM r WHERE rank <= 20
 """
+
+
+def landing_codec_report(landed: DataFrame, records: DataFrame) -> DataFrame:
+    """Files and records per (batch date, subject, codec); an unknown codec is shown as ``unknown``.
+
+    Records are counted per file first, so the join sees one row per file.
+    """
+    per_file = records.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+    files = landed.select("file_id", "batch_date", "subject", F.coalesce("codec", F.lit("unknown")).alias("codec"))
+    joined = files.join(per_file, "file_id", "left")
+    return joined.groupBy("batch_date", "subject", "codec").agg(
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("records")
+    )
+
+
+def landing_codec_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Person and profile records per codec and batch date (profile records counted from their table)."""
+    records = read_table(spark, root, "person_records").select("file_id").unionByName(
+        read_table(spark, root, "profile_records").select("file_id")
+    )
+    return landing_codec_report(read_table(spark, root, "landed_files"), records)
+
+
+def load_latency(landed: DataFrame, log: DataFrame) -> DataFrame:
+    """Per batch date: files, files loaded, and hours from landing to the first successful finish.
+
+    ``p50_hours`` (a mergeable sketch, rank error at most 1/10000 of the
+    files) and ``max_hours`` cover loaded files; files without a successful
+    load count in ``unloaded``.
+    """
+    first_ok = log.where((F.col("status") == "succeeded") & F.col("finished_at").isNotNull()).groupBy("file_id").agg(
+        F.min("finished_at").alias("loaded_at")
+    )
+    files = landed.select("file_id", "batch_date", "landed_at").join(first_ok, "file_id", "left")
+    hours = (F.unix_micros("loaded_at") - F.unix_micros("landed_at")) / 3.6e9
+    return files.groupBy("batch_date").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count("loaded_at").alias("loaded"),
+        F.count_if(F.col("loaded_at").isNull()).alias("unloaded"),
+        F.percentile_approx(hours, 0.5, 10_000).alias("p50_hours"),
+        F.max(hours).alias("max_hours"),
+    )
+
+
+def load_latency_job(spark: SparkSession, root: str) -> DataFrame:
+    return load_latency(read_table(spark, root, "landed_files"), read_table(spark, root, "load_log"))
+
+
+LANDING_CODEC_REPORT_SQL = """
+WITH r AS (
+  SELECT file_id, count(*) AS n FROM (SELECT file_id FROM person_records UNION ALL SELECT file_id FROM profile_records)
+  GROUP BY file_id
+)
+SELECT f.batch_date, f.subject, coalesce(f.codec, 'unknown') AS codec, CAST(count(*) AS BIGINT) AS files,
+  CAST(coalesce(sum(r.n), 0) AS BIGINT) AS records
+FROM landed_files f LEFT JOIN r ON r.file_id = f.file_id
+GROUP BY f.batch_date, f.subject, coalesce(f.codec, 'unknown')
+"""

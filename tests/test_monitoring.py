@@ -75,3 +75,27 @@ def test_top_names_ranks_with_ties(spark):
     df = spark.createDataFrame(rows, "file_id bigint, record_index int, name string")
     assert {tuple(r) for r in monitoring.top_names(df, 2).collect()} == {("a", 3, 1), ("b", 2, 2), ("c", 2, 2)}
     assert {tuple(r) for r in monitoring.top_names(df, 4).collect()} == {("a", 3, 1), ("b", 2, 2), ("c", 2, 2), ("d", 1, 4)}
+
+
+def test_load_latency(spark, folder):
+    ok = {}
+    for e in table(folder, "load_log"):
+        if e["status"] == "succeeded" and e["finished_at"] is not None:
+            ok[e["file_id"]] = min(ok.get(e["file_id"], e["finished_at"]), e["finished_at"])
+    per_date = defaultdict(list)
+    for f in table(folder, "landed_files"):
+        done = ok.get(f["file_id"])
+        per_date[f["batch_date"]].append(None if done is None else (done - f["landed_at"]).total_seconds() / 3600)
+    got = {r.batch_date: r for r in monitoring.load_latency_job(spark, folder).collect()}
+    assert set(got) == set(per_date)
+    for d, hours in per_date.items():
+        r = got[d]
+        loaded = sorted(h for h in hours if h is not None)
+        assert (r.files, r.loaded, r.unloaded) == (len(hours), len(loaded), len(hours) - len(loaded))
+        if not loaded:
+            assert r.p50_hours is None and r.max_hours is None
+            continue
+        assert abs(r.max_hours - loaded[-1]) < 1e-6
+        assert any(abs(r.p50_hours - h) < 1e-6 for h in loaded)
+        rank = sum(1 for h in loaded if h < r.p50_hours + 1e-9)
+        assert abs(rank - 0.5 * len(loaded)) <= 1 + 0.0001 * len(loaded)

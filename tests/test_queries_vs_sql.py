@@ -50,6 +50,7 @@ CASES = {
     "body_decode_report": (monitoring.body_decode_report_job, monitoring.BODY_DECODE_REPORT_SQL),
     "duplicate_records": (monitoring.duplicate_records_job, monitoring.DUPLICATE_RECORDS_SQL),
     "top_names": (monitoring.top_names_job, monitoring.TOP_NAMES_SQL),
+    "landing_codec_report": (monitoring.landing_codec_report_job, monitoring.LANDING_CODEC_REPORT_SQL),
     "bytes_to_string_safe": (exports.bytes_to_string_safe_job, exports.SAFE_DECODE_SQL),
     "table_preview": (exports.table_preview_job, exports.TABLE_PREVIEW_SQL),
     "avro_sink": (exports.avro_sink_job, exports.PROFILE_SCALARS_SQL),
