@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestflow.functions import utf8_safe
-from ingestflow.operators.conform import conform_checked, conform_plan
+from ingestflow.operators.conform import conform_plan
 from ingestflow.session import unique_name, work_path
 from ingestflow.sources.avro import read_avro, write_avro
 from ingestflow.sources.tables import append_table

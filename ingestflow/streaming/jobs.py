@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ingestflow.functions import int_to_string
+from ingestflow.functions import concat_null_literal, int_to_string, signed_remainder
 from ingestflow.operators.catalog import schema_catalog
-from ingestflow.operators.lookup import check_unique_keys, enrich, fits_broadcast
-from ingestflow.operators.routing import PARITY_COUNTERS, counter_columns, parity_routes, route, matched_tags
+from ingestflow.operators.lookup import check_unique_keys, enrich
+from ingestflow.operators.routing import PARITY_COUNTERS, counter_columns, matched_tags, parity_routes, route
 from ingestflow.operators.trace import ALL_LABEL, trace
-from ingestflow.functions import concat_null_literal, signed_remainder
 from ingestflow.plans.loads import PERSON_COLUMNS, required_failures
 from ingestflow.session import work_path
 

@@ -105,3 +105,28 @@ def test_observation_counts_before_rows_are_dropped(spark):
     observed, obs = observe_counters(ints(spark, [1, -1, None, 2]), parity_routes(), PARITY_COUNTERS)
     route(observed, parity_routes()).write.format("noop").mode("overwrite").save()
     assert obs.get == {"even_numbers_count": 1, "odd_numbers_count": 1, "unrouted": 2}
+
+
+def test_executor_log_tap_passes_rows_through(spark):
+    from ingestflow.operators.trace import log_tap
+
+    df = ints(spark, [1, None, -3])
+    out = log_tap(df, "LogAllLabel")
+    assert out.schema == df.schema
+    assert sorted(out.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_literal_sources_and_user_functions(spark):
+    from ingestflow.operators.elements import flat_map_elements, map_elements
+    from ingestflow.sources.literals import from_mapping, from_values
+
+    words = from_values(spark, ["hello", "jdd", "conf"], "string")
+    assert sorted(r.value for r in words.collect()) == ["conf", "hello", "jdd"]
+    lookup = from_mapping(spark, {0: "a", 1: "b"}, key="map_key", value="label")
+    assert sorted(tuple(r) for r in lookup.collect()) == [(0, "a"), (1, "b")]
+    nums = from_values(spark, [1, -1, None])
+    jvm = map_elements(nums, lambda c: c.cast("string"), "text")
+    py = map_elements(nums, lambda v: str(int(v)), "text", "string")
+    assert sorted(jvm.collect(), key=str) == sorted(py.collect(), key=str)
+    pairs = flat_map_elements(words, lambda r: [{"value": r["value"], "ch": c} for c in r["value"][:2]], "value string, ch string")
+    assert pairs.count() == 6
