@@ -26,7 +26,7 @@ from ingestflow.operators.lookup import check_unique_keys, enrich
 from ingestflow.operators.routing import PARITY_COUNTERS, counter_columns, matched_tags, parity_routes, route
 from ingestflow.operators.trace import ALL_LABEL, trace
 from ingestflow.plans.loads import PERSON_COLUMNS, required_failures
-from ingestflow.session import work_path
+from ingestflow.session import unique_name, work_path
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -200,40 +200,67 @@ def trace_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return trace_stream(spark, table_stream(spark, root, "elements"), f"{base}/out", f"{base}/checkpoint")
 
 
-def schema_catalog_stream(spark: SparkSession, registry: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
-    """Convert schemas as they are registered and append their catalog rows.
+def schema_catalog_stream(spark: SparkSession, registry: DataFrame, table: str, checkpoint: str, path: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Convert schemas as they are registered and append their catalog rows to ``table``.
 
-    A bad schema yields its error row and the stream goes on.
+    A bad schema yields its error row and the stream goes on.  The table sink
+    commits each micro-batch through the checkpoint, so a restart appends
+    every schema's rows exactly once.
     """
     rows = schema_catalog(registry).drop("reason")
-    _run(to_files(rows, out, checkpoint, trigger=trigger))
-    return spark.read.parquet(out)
+    w = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    if path:
+        w = w.option("path", path)
+    _run(w.trigger(**(trigger or AVAILABLE_NOW)).toTable(table))
+    return spark.table(table)
 
 
 def schema_catalog_stream_job(spark: SparkSession, root: str) -> DataFrame:
     base = work_path(spark, "catalog-stream")
-    return schema_catalog_stream(spark, table_stream(spark, root, "schema_registry"), f"{base}/out", f"{base}/checkpoint")
+    stream = table_stream(spark, root, "schema_registry")
+    return schema_catalog_stream(spark, stream, unique_name("schema_catalog"), f"{base}/checkpoint", path=f"{base}/table")
+
+
+BATCH_COLUMN = "load_batch"
 
 
-def load_stream(spark: SparkSession, records: DataFrame, out: str, quarantine: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
-    """Append streaming records to the table folder ``out``; rows with NULL REQUIRED fields go to ``quarantine``.
+def _batch_table(spark: SparkSession, table: str, schema: str, path: str) -> None:
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} ({schema}, {BATCH_COLUMN} BIGINT) USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{path}'")
 
-    Each batch is written to ``batch=<id>`` folders of both outputs, replacing
-    them if the batch is replayed, so every landed file is loaded exactly once.
+
+def load_stream(
+    spark: SparkSession, records: DataFrame, table: str, quarantine: str, checkpoint: str, *, location: str, trigger: dict | None = None
+) -> DataFrame:
+    """Append streaming records to ``table``; rows with NULL REQUIRED fields go to ``quarantine``.
+
+    Both tables are partitioned by micro-batch id, and each batch overwrites
+    only its own partition, so a batch replayed after a failure replaces what
+    it wrote and every landed file is loaded exactly once.
     """
+    columns = "file_id BIGINT, record_index INT, name STRING, body BINARY"
+    _batch_table(spark, table, columns, f"{location}/table")
+    _batch_table(spark, quarantine, columns + ", reason STRING", f"{location}/quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("reason", required_failures(batch, PERSON_COLUMNS)).persist()
+        view = unique_name("load_batch")
         try:
-            good = tagged.where(F.col("reason").isNull()).drop("reason")
-            good.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-            tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+            tagged.createOrReplaceTempView(view)
+            spec = f"PARTITION ({BATCH_COLUMN} = {int(batch_id)})"
+            tagged.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE {table} {spec} SELECT file_id, record_index, name, body FROM {view} WHERE reason IS NULL"
+            )
+            tagged.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE {quarantine} {spec} "
+                f"SELECT file_id, record_index, name, body, reason FROM {view} WHERE reason IS NOT NULL"
+            )
         finally:
+            tagged.sparkSession.catalog.dropTempView(view)
             tagged.unpersist()
 
     _run(per_batch(records, checkpoint, write, trigger=trigger))
-    return spark.read.option("basePath", out).parquet(out).drop("batch")
-
+    return spark.table(table).drop(BATCH_COLUMN)
 
 # Reference SQL (DuckDB) for the streaming jobs' final results.
 DISTINCT_ELEMENTS_SQL = "SELECT DISTINCT element_id, value, source, emitted_at, arrived_at FROM elements"

@@ -119,3 +119,10 @@ def test_table_schema_compat(spark):
         (7, "name", "STRING", None, "missing in schema"),
         (7, "body", "BYTES", None, "missing in schema"),
     }
+
+
+def test_catalog_stream_equals_batch(spark, sf001):
+    from ingestflow.streaming import jobs as S
+
+    streamed = Counter(tuple(r) for r in S.schema_catalog_stream_job(spark, sf001).collect())
+    assert streamed == Counter(tuple(r) for r in schema_jobs.schema_catalog_job(spark, sf001).collect())
