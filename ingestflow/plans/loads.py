@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ingestflow.functions import utf8_safe
 from ingestflow.operators.conform import conform_plan
-from ingestflow.session import unique_name, work_path
+from ingestflow.session import remove_work_folder, unique_name, work_path
 from ingestflow.sources.avro import read_avro, write_avro
 from ingestflow.sources.tables import append_table
 from ingestflow.tables import read_table
@@ -48,14 +48,18 @@ def load_avro_records(
 
     Any NULL in a REQUIRED field fails the job with an error naming the
     field, before anything is appended.  The table is created if missing, with
-    field docs as column descriptions, and is always appended to.
+    field docs as column descriptions, and is always appended to.  Load files
+    the job stages itself are removed once the table holds their rows.
     """
     plan = conform_plan(avro_schema, records.schema)
+    own_staging = staging is None
     staging = staging or work_path(spark, "load-files")
     checked = records.select(*plan.checked_columns())
     write_avro(checked, staging, avro_schema)
     scanned = read_avro(spark, f"{staging}/**/*.avro", avro_schema).select(*plan.names)
     append_table(scanned, table, path=location, descriptions=plan.descriptions)
+    if own_staging:
+        remove_work_folder(spark, staging)
     return spark.table(table)
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Folders handed out by work_path in this process; only these may be removed.
+_made_here: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for job files, from ``spark.checkpoint.dir``."""
@@ -37,4 +40,18 @@ def unique_name(prefix: str) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A new folder path under the shared root, unique to this call."""
     leaf = "/".join(p.strip("/") for p in parts if p)
-    return f"{shared_root(spark)}/ingestflow/{uuid.uuid4().hex}/{leaf}".rstrip("/")
+    path = f"{shared_root(spark)}/ingestflow/{uuid.uuid4().hex}/{leaf}".rstrip("/")
+    _made_here.add(path)
+    return path
+
+
+def remove_work_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that :func:`work_path` gave out in this process; refuse any other path."""
+    if path not in _made_here:
+        raise ValueError(f"{path} was not made by this run")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    removed = fs.delete(hpath, True)
+    _made_here.discard(path)
+    return bool(removed)

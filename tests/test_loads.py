@@ -104,3 +104,11 @@ def test_merge_in_any_split_gives_the_same_table(spark, odd):
 def test_profile_load_fails_naming_the_field(spark, sf001):
     with pytest.raises(Exception, match="field (profile_id|full_name|tags|extra)"):
         loads.profile_load_job(spark, sf001).collect()
+
+
+def test_only_own_folders_are_removed(spark, tmp_path):
+    from ingestflow.session import remove_work_folder
+
+    with pytest.raises(ValueError):
+        remove_work_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
