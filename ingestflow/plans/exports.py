@@ -17,11 +17,6 @@ from ingestflow.tables import read_table
 PROFILE_SCALARS = ["profile_id", "full_name", "birth_date", "signup_ts", "balance", "score", "active", "avatar"]
 
 
-def valid_person_rows(spark: SparkSession, root: str) -> DataFrame:
-    rows = read_table(spark, root, "person_records")
-    return rows.where(F.col("name").isNotNull() & F.col("body").isNotNull())
-
-
 def export_json(df: DataFrame, path: str, columns: list[str] | None = None) -> DataFrame:
     """Write rows as JSON lines under ``path`` and return the lines read back."""
     spark = df.sparkSession
@@ -42,26 +37,16 @@ def avro_roundtrip(df: DataFrame, path: str, name: str) -> DataFrame:
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
 
 
-def avro_person_files(spark: SparkSession, root: str) -> DataFrame:
-    """The valid person rows written as Avro load files and scanned back."""
-    from ingestflow.plans.loads import PERSON_SCHEMA
-
-    path = work_path(spark, "person-avro")
-    write_avro(valid_person_rows(spark, root).select("name", "body"), path, PERSON_SCHEMA)
-    return read_avro(spark, path, PERSON_SCHEMA)
-
-
-def avro_to_json_job(spark: SparkSession, root: str) -> DataFrame:
-    """Person records, via Avro, as one-line JSON objects {name, body-as-base64}."""
-    records = avro_person_files(spark, root)
-    return export_json(records, work_path(spark, "person-json"), ["name", "body"])
+def avro_json_lines(spark: SparkSession, location: str, reader_schema: str, out: str) -> DataFrame:
+    """Export the Avro records at ``location`` as JSON lines under ``out``: ``{name, body-as-base64}``."""
+    records = read_avro(spark, location, reader_schema)
+    return export_json(records, out, ["name", "body"])
 
 
-def avro_bytes_codepoint_json_job(spark: SparkSession, root: str) -> DataFrame:
-    """Person records as JSON with bytes as one code point per byte, decoded back from the JSON."""
-    records = avro_person_files(spark, root)
-    path = work_path(spark, "person-codepoint-json")
-    lines = export_json(records.select("name", latin1_text("body").alias("body")), path)
+def avro_codepoint_json(spark: SparkSession, location: str, reader_schema: str, out: str) -> DataFrame:
+    """Export Avro records as JSON with bytes as one code point per byte; return name and the decoded text."""
+    records = read_avro(spark, location, reader_schema)
+    lines = export_json(records.select("name", latin1_text("body").alias("body")), out)
     parsed = lines.select(F.from_json("json", "name string, body string").alias("r"))
     return parsed.select(F.col("r.name").alias("name"), F.col("r.body").alias("body_text"))
 

@@ -22,8 +22,22 @@ def persons(folder):
     return pq.read_table(f"{folder}/person_records.parquet").to_pylist()
 
 
-def test_json_lines_parse_back(spark, folder):
-    lines = [r.json for r in exports.avro_to_json_job(spark, folder).collect()]
+def person_avro(spark, folder, tmp_path):
+    """The person rows with both fields set, written as Avro files for the exports to read."""
+    from ingestflow.plans.loads import PERSON_SCHEMA
+    from ingestflow.sources.avro import write_avro
+
+    rows = spark.read.parquet(f"{folder}/person_records.parquet").where("name is not null and body is not null")
+    path = str(tmp_path / "avro")
+    write_avro(rows.select("name", "body"), path, PERSON_SCHEMA)
+    return path
+
+
+def test_json_lines_parse_back(spark, folder, tmp_path):
+    from ingestflow.plans.loads import PERSON_SCHEMA
+
+    out = exports.avro_json_lines(spark, person_avro(spark, folder, tmp_path), PERSON_SCHEMA, str(tmp_path / "json"))
+    lines = [r.json for r in out.collect()]
     assert all("\n" not in s for s in lines)
     parsed = [json.loads(s) for s in lines]
     assert all(list(p) == ["name", "body"] for p in parsed)
@@ -32,8 +46,11 @@ def test_json_lines_parse_back(spark, folder):
     assert got == want
 
 
-def test_codepoint_json_is_latin1(spark, folder):
-    got = Counter((r.name, r.body_text.encode("latin-1")) for r in exports.avro_bytes_codepoint_json_job(spark, folder).collect())
+def test_codepoint_json_is_latin1(spark, folder, tmp_path):
+    from ingestflow.plans.loads import PERSON_SCHEMA
+
+    out = exports.avro_codepoint_json(spark, person_avro(spark, folder, tmp_path), PERSON_SCHEMA, str(tmp_path / "json"))
+    got = Counter((r.name, r.body_text.encode("latin-1")) for r in out.collect())
     want = Counter((r["name"], r["body"]) for r in persons(folder) if r["name"] is not None and r["body"] is not None)
     assert got == want
 
