@@ -266,23 +266,22 @@ def avro_load_merge_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def registered_descriptions(registry: DataFrame, subject: str) -> dict[str, str]:
-    """Column descriptions from the field docs of a subject's registered schemas.
+    """Column descriptions from the top-level field docs of a subject's registered schemas.
 
-    A column takes the doc of the latest version that documents it.  Only the
-    top-level columns of one subject are collected.
+    A column takes the doc of the latest version that documents it.  The docs
+    are read with ``from_json`` in the JVM; schema texts that are not JSON
+    give none.  Only one row per documented column reaches the driver.
     """
-    from ingestflow.operators.catalog import schema_catalog
-
-    versions = registry.where(F.col("subject") == subject).select("schema_id", "schema_json", "version", "registered_at")
+    fields = F.from_json("schema_json", "struct<fields: array<struct<name: string, doc: string>>>")
     docs = (
-        schema_catalog(versions)
-        .where(F.col("description").isNotNull() & ~F.col("path").contains("."))
-        .join(versions.select("schema_id", "version", "registered_at"), "schema_id")
-        .groupBy("path")
-        .agg(F.max_by("description", F.struct("version", "registered_at", "schema_id")).alias("description"))
+        registry.where(F.col("subject") == subject)
+        .select("version", "registered_at", "schema_id", F.explode_outer(fields.getField("fields")).alias("f"))
+        .where(F.col("f.doc").isNotNull())
+        .groupBy(F.col("f.name").alias("name"))
+        .agg(F.max_by("f.doc", F.struct("version", "registered_at", "schema_id")).alias("doc"))
         .collect()
     )
-    return {r["path"]: r["description"] for r in docs}
+    return {r["name"]: r["doc"] for r in docs}
 
 
 def table_append_job(spark: SparkSession, root: str) -> DataFrame:
