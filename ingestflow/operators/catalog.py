@@ -25,28 +25,27 @@ EDGES_SCHEMA = "schema_id bigint, type_name string, reached_name string"
 
 
 def _over_schemas(
-    registry: DataFrame, rows_of: Callable[[int, str | None], list[tuple]], schema: str, names: list[str]
+    registry: DataFrame, rows_of: Callable[..., list[tuple]], schema: str, inputs: tuple[str, ...] = ("schema_id", "schema_json")
 ) -> DataFrame:
-    """Run ``rows_of(schema_id, schema_json)`` per registry row inside the tasks."""
+    """Run ``rows_of(*row)`` over the ``inputs`` columns of each registry row inside the tasks."""
+    out_type = _spark_to_arrow(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_pylist()
-            texts = batch.column(1).to_pylist()
+            cols = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
             out: list[tuple] = []
-            for sid, text in zip(ids, texts):
-                out.extend(rows_of(sid, text))
-            cols = list(zip(*out)) if out else [[] for _ in names]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), type=t) for c, t in zip(cols, _arrow_types(schema))], names=names
-            )
+            for values in zip(*cols):
+                out.extend(rows_of(*values))
+            yield pa.RecordBatch.from_pylist([dict(zip(out_type.names, r)) for r in out], schema=out_type)
 
-    return registry.select("schema_id", "schema_json").mapInArrow(run, schema)
+    return registry.select(*inputs).mapInArrow(run, schema)
 
 
-def _arrow_types(schema: str) -> list[pa.DataType]:
-    mapping = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_()}
-    return [mapping[part.strip().split()[1]] for part in schema.split(",")]
+def _spark_to_arrow(schema: str) -> pa.Schema:
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+
+    return to_arrow_schema(StructType.fromDDL(schema))
 
 
 def _catalog_rows(sid: int, text: str | None) -> list[tuple]:
@@ -63,7 +62,7 @@ def schema_catalog(registry: DataFrame) -> DataFrame:
     mode, description (the field doc) and error; ``reason`` holds the error's
     category.
     """
-    return _over_schemas(registry, _catalog_rows, CATALOG_SCHEMA, [c.split()[0] for c in CATALOG_SCHEMA.split(", ")])
+    return _over_schemas(registry, _catalog_rows, CATALOG_SCHEMA)
 
 
 def _fields_rows(sid: int, text: str | None) -> list[tuple]:
@@ -73,13 +72,32 @@ def _fields_rows(sid: int, text: str | None) -> list[tuple]:
 
 def schema_fields_json(registry: DataFrame) -> DataFrame:
     """Each schema's table schema as one JSON field array, NULL for a bad schema."""
-    return _over_schemas(registry, _fields_rows, FIELDS_JSON_SCHEMA, ["schema_id", "fields_json", "reason"])
+    return _over_schemas(registry, _fields_rows, FIELDS_JSON_SCHEMA)
+
+
+def _error_rows(sid: int, text: str | None, subject: str | None) -> list[tuple]:
+    conv = convert(text)
+    return [(sid, subject, conv.reason)] if conv.reason is not None else []
 
 
 def schema_errors(registry: DataFrame) -> DataFrame:
     """``(schema_id, subject, reason)`` for every schema that cannot become a table schema."""
-    failed = schema_fields_json(registry).where(F.col("reason").isNotNull()).select("schema_id", "reason")
-    return failed.join(registry.select("schema_id", "subject"), "schema_id").select("schema_id", "subject", "reason")
+    return _over_schemas(registry, _error_rows, "schema_id bigint, subject string, reason string", ("schema_id", "schema_json", "subject"))
+
+
+TOP_COLUMNS_SCHEMA = "schema_id bigint, reason string, columns array<struct<path: string, type: string, mode: string>>"
+
+
+def _top_rows(sid: int, text: str | None) -> list[tuple]:
+    conv = convert(text)
+    if conv.reason is not None:
+        return [(sid, conv.reason, None)]
+    return [(sid, None, [{"path": c.path, "type": c.type, "mode": c.mode} for c in conv.columns])]
+
+
+def schema_top_columns(registry: DataFrame) -> DataFrame:
+    """Per schema, its top-level table columns ``(path, type, mode)`` in order, or the failure reason."""
+    return _over_schemas(registry, _top_rows, TOP_COLUMNS_SCHEMA)
 
 
 def _edge_rows(sid: int, text: str | None) -> list[tuple]:
@@ -91,7 +109,7 @@ def _edge_rows(sid: int, text: str | None) -> list[tuple]:
 
 def record_references(registry: DataFrame) -> DataFrame:
     """Direct references ``(schema_id, type_name, reached_name)`` between record types."""
-    return _over_schemas(registry, _edge_rows, EDGES_SCHEMA, ["schema_id", "type_name", "reached_name"])
+    return _over_schemas(registry, _edge_rows, EDGES_SCHEMA)
 
 
 def transitive_closure(edges: DataFrame, max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
