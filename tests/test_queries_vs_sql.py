@@ -87,3 +87,17 @@ def test_repeated_lookup_key_fails(spark, odd, name):
     job, _ = CASES[name]
     with pytest.raises(Exception, match="occurs more than once"):
         job(spark, odd).collect()
+
+
+TIME_JOBS = ["route_counts_by_day", "late_files", "records_per_batch_date", "route_counts_windowed", "avro_roundtrip_profile"]
+
+
+@pytest.mark.parametrize("name", TIME_JOBS)
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    job, sql = CASES[name]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_bag(job(spark, sf001), duck(sf001), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
