@@ -154,20 +154,29 @@ def restart_load(
     target: str,
     quarantine: str,
 ) -> DataFrame:
-    """Load only files that the log does not record as loaded; return what this run appended.
+    """Load only files that the log does not record as loaded; return what this run loaded.
 
     Valid rows of pending files are appended to ``target``, rows with a NULL
-    REQUIRED field to ``quarantine``, and each loaded file gets one new
+    REQUIRED field to ``quarantine``, and each file gets one new
     ``succeeded`` entry in ``log_table``, so running again appends nothing.
+    A file that an interrupted run already appended to ``target`` but never
+    logged is not appended again: it only gets its log entry.
     """
-    run_files = pending_files(landed, spark.table(log_table)).checkpoint()
+    pending = pending_files(landed, spark.table(log_table))
+    if spark.catalog.tableExists(target):
+        already = pending.join(spark.table(target).select("file_id"), "file_id", "left_semi")
+    else:
+        already = pending.limit(0)
+    already = already.checkpoint()
+    run_files = pending.join(already, "file_id", "left_anti").checkpoint()
     rows = records.join(run_files, "file_id", "left_semi")
     any_null = _any_null(PERSON_COLUMNS)
     append_table(rows.where(~any_null).select("file_id", "record_index", "name", "body"), target, path=work_path(spark, "tables", target))
     bad = rows.where(any_null).withColumn("reason", required_failures(rows, PERSON_COLUMNS))
     append_table(bad, quarantine, path=work_path(spark, "tables", quarantine))
     last_id = spark.table(log_table).agg(F.max("entry_id")).collect()[0][0] or 0
-    entries = run_files.select(
+    logged = run_files.unionByName(already)
+    entries = logged.select(
         (F.lit(last_id) + 1 + F.monotonically_increasing_id()).alias("entry_id"),
         "file_id",
         F.lit("succeeded").alias("status"),
@@ -175,7 +184,7 @@ def restart_load(
         F.current_timestamp().alias("finished_at"),
     )
     append_table(entries, log_table)
-    return spark.table(target).join(run_files, "file_id", "left_semi")
+    return spark.table(target).join(logged, "file_id", "left_semi")
 
 
 def avro_load_restart_job(spark: SparkSession, root: str) -> DataFrame:

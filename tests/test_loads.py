@@ -112,3 +112,21 @@ def test_only_own_folders_are_removed(spark, tmp_path):
     with pytest.raises(ValueError):
         remove_work_folder(spark, str(tmp_path))
     assert tmp_path.exists()
+
+
+def test_restart_after_an_unlogged_append_loads_nothing_twice(spark, sf001):
+    landed = read_table(spark, sf001, "landed_files")
+    records = read_table(spark, sf001, "person_records").select("file_id", "record_index", "name", "body")
+    log = unique_name("log")
+    append_table(read_table(spark, sf001, "load_log"), log, path=work_path(spark, "log"))
+    target = unique_name("person")
+    # An interrupted run: rows of one pending file reached the table, its log entry did not.
+    one = loads.pending_files(landed, spark.table(log)).orderBy("file_id").limit(1)
+    crashed = records.join(one, "file_id", "left_semi").where("name is not null and body is not null")
+    append_table(crashed, target, path=work_path(spark, "t"))
+    loads.restart_load(spark, landed, records, log, target, unique_name("q"))
+    table = spark.table(target)
+    expected = read_table(spark, sf001, "person_records").join(landed.where("subject = 'person'"), "file_id", "left_semi")
+    expected = expected.join(read_table(spark, sf001, "load_log").where("status = 'succeeded'"), "file_id", "left_anti")
+    assert table.count() == expected.where("name is not null and body is not null").count()
+    assert loads.pending_files(landed, spark.table(log)).count() == 0
