@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and write its result.
 
-    spark-submit --py-files ingestflow.zip -m ingestflow route_counters \\
+    spark-submit --py-files ingestflow.zip ingestflow/__main__.py route_counters \\
         --tables hdfs:///landing/tables --out hdfs:///reports/route_counters
 
 ``--list`` prints the job names.  The result is written as Parquet (or
