@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="folder to write the result to as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print the first N rows instead of writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--tune", action="store_true", help="size shuffle and scan partitions from the input size")
     args = parser.parse_args(argv)
     if args.list:
         for name in sorted(JOBS):
@@ -34,6 +35,10 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"ingestflow-{args.job}").getOrCreate()
+    if args.tune:
+        from ingestflow.session import tune_for_input
+
+        tune_for_input(spark, args.tables)
     result = JOBS[args.job](spark, args.tables)
     if args.show:
         result.show(args.show, truncate=False)

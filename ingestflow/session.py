@@ -55,3 +55,40 @@ def remove_work_folder(spark: SparkSession, path: str) -> bool:
     removed = fs.delete(hpath, True)
     _made_here.discard(path)
     return bool(removed)
+
+
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Session settings for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffles start with about one partition per 256 MB of input (at least three
+    waves of tasks) and adaptive execution merges small ones and splits
+    skewed join partitions; scans read about 256 MB per task.
+    """
+    partitions = max(3 * cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+    }
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from the file system's metadata."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def tune_for_input(spark: SparkSession, path: str) -> dict[str, str]:
+    """Apply :func:`scale_conf` for the tables under ``path``; return what was set."""
+    conf = scale_conf(folder_bytes(spark, path), spark.sparkContext.defaultParallelism)
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    return conf

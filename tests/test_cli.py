@@ -16,3 +16,30 @@ def test_runs_a_job(spark, sf001, tmp_path):
     out = str(tmp_path / "counters")
     assert main(["route_counters", "--tables", sf001, "--out", out]) == 0
     assert {r.name for r in spark.read.parquet(out).collect()} == {"even_numbers_count", "odd_numbers_count", "unrouted"}
+
+
+def test_scale_conf_sizes_partitions():
+    from ingestflow.session import scale_conf
+
+    small = scale_conf(10 * 1024 * 1024, 8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    big = scale_conf(100 * 1024**4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024 * 1024)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_tuned_run(spark, sf001, tmp_path):
+    from ingestflow.session import scale_conf
+
+    keys = list(scale_conf(1, 1))
+    old = {k: spark.conf.get(k, None) for k in keys}
+    out = str(tmp_path / "late")
+    try:
+        assert main(["late_files", "--tables", sf001, "--out", out, "--tune"]) == 0
+        assert spark.read.parquet(out).columns == ["file_id", "path", "batch_date", "landed_at", "delay_hours"]
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
