@@ -148,3 +148,25 @@ def type_closure(registry: DataFrame) -> DataFrame:
     """Record types each record type reaches, directly or not, with ``cyclic`` when it reaches itself."""
     reach = transitive_closure(record_references(registry))
     return reach.withColumn("cyclic", F.col("type_name") == F.col("reached_name"))
+
+
+def schema_files(spark, location: str) -> DataFrame:
+    """Avro schema files (one schema per file, e.g. ``*.avsc``) as ``(schema_id, file_path, schema_json)``.
+
+    Each file is read whole, so a schema spread over many lines stays one
+    row; ``schema_id`` is a 64-bit hash of the file path.
+    """
+    from ingestflow.sources.avro import split_glob
+
+    base, pattern = split_glob(location)
+    reader = spark.read
+    if pattern is not None:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+    texts = reader.text(base, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("schema_json"))
+    return texts.select(F.xxhash64("file_path").alias("schema_id"), "file_path", "schema_json")
+
+
+def file_schema_catalog(spark, location: str) -> DataFrame:
+    """The catalog rows of every schema file under ``location``, with the file each came from."""
+    files = schema_files(spark, location)
+    return schema_catalog(files).join(files.select("schema_id", "file_path"), "schema_id")

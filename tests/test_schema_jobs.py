@@ -126,3 +126,22 @@ def test_catalog_stream_equals_batch(spark, sf001):
 
     streamed = Counter(tuple(r) for r in S.schema_catalog_stream_job(spark, sf001).collect())
     assert streamed == Counter(tuple(r) for r in schema_jobs.schema_catalog_job(spark, sf001).collect())
+
+
+def test_schema_files_catalog(spark, tmp_path):
+    from ingestflow.operators.catalog import file_schema_catalog
+
+    folder = tmp_path / "schemas" / "team"
+    folder.mkdir(parents=True)
+    (folder / "person.avsc").write_text(json.dumps(json.loads(PERSON_SCHEMA), indent=2))
+    (folder / "broken.avsc").write_text('{"type": "record", "name": "x", "fields": [')
+    (folder / "readme.txt").write_text("not a schema")
+    rows = file_schema_catalog(spark, f"{tmp_path}/schemas/**/*.avsc").collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_path.rsplit("/", 1)[-1], []).append(r)
+    assert sorted(by_file) == ["broken.avsc", "person.avsc"]
+    assert [(r.path, r.type, r.mode) for r in sorted(by_file["person.avsc"], key=lambda r: r.ordinal)] == [
+        ("name", "STRING", "REQUIRED"), ("body", "BYTES", "REQUIRED"),
+    ]
+    assert by_file["broken.avsc"][0].error.startswith("invalid json")
