@@ -89,3 +89,37 @@ def test_part_name_words(spark, sf001):
     got = flat_map(parts, lambda d: words("p_name"), "word", keep=["p_partkey"])
     sql = "SELECT p_partkey, unnest(string_split(p_name, ' ')) AS word FROM part"
     assert_same_bag(got, views(sf001), sql)
+
+
+def test_conform_plans_for_every_registered_schema(spark, sf001, tmp_path):
+    """Every schema the converter accepts, and Spark's Avro reader can read, also conforms."""
+    import pyarrow.parquet as pq
+
+    from ingestflow.operators.avro_schema import convert
+    from ingestflow.operators.conform import conform_plan
+    from ingestflow.sources.avro import avro_format
+
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    planned = 0
+    for r in pq.read_table(f"{sf001}/schema_registry.parquet").to_pylist():
+        if convert(r["schema_json"]).reason:
+            continue
+        try:
+            df = spark.read.format(avro_format(spark)).option("avroSchema", r["schema_json"]).load(str(empty))
+        except Exception:
+            continue  # Avro itself rejects it, e.g. a union directly inside a union
+        plan = conform_plan(r["schema_json"], df.schema)
+        df.select(*plan.columns(), plan.violations().alias("v")).collect()
+        planned += 1
+    assert planned > 20
+
+
+def test_local_timestamp_read_by_spark_becomes_micros(spark, tmp_path):
+    import datetime as dt
+
+    from ingestflow.operators.conform import conform
+
+    schema = {"type": "record", "name": "r", "fields": [{"name": "t", "type": {"type": "long", "logicalType": "local-timestamp-micros"}}]}
+    df = spark.createDataFrame([(dt.datetime(1970, 1, 2, 0, 0, 0, 5),)], "t timestamp_ntz")
+    assert conform(df, json.dumps(schema)).first().t == 86_400_000_005
