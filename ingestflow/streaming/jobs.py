@@ -3,12 +3,12 @@
 Every job reads files as they land, keeps its progress in a checkpoint
 folder and writes to an exactly-once sink, so a stopped job restarted on the
 same checkpoint neither skips nor repeats input.  ``trigger`` defaults to
-processing everything available and stopping; pass a processing-time trigger
-to run continuously.
+processing everything available and stopping; with a processing-time
+trigger the job runs until its query is stopped.
 
-Sinks are of two kinds: Spark's file sink, which commits each micro-batch
-through the checkpoint, and ``foreachBatch`` writers that overwrite one folder
-per batch id, so a replayed batch replaces its own output.
+Sinks are Spark's file and table sinks, which commit each micro-batch through
+the checkpoint, and ``foreachBatch`` writers that overwrite one folder or one
+table partition per batch id, so a replayed batch replaces its own output.
 """
 
 from __future__ import annotations
