@@ -109,8 +109,13 @@ def file_flags(landed: DataFrame) -> DataFrame:
 
 
 def _join_files(per_file: DataFrame, files: DataFrame, how: str) -> DataFrame:
-    """Join a per-file aggregate to file metadata, broadcasting the metadata only if small."""
-    if fits_broadcast(files):
+    """Join a per-file aggregate to file metadata.
+
+    For an inner join the metadata is broadcast when a bounded count shows it
+    is small.  A left join keeps every file, so only the aggregate side could
+    be broadcast; Spark does that itself when its size estimate allows.
+    """
+    if how == "inner" and fits_broadcast(files):
         files = F.broadcast(files)
     return files.join(per_file, "file_id", how)
 
