@@ -41,17 +41,31 @@ def parity_lines(elements: DataFrame) -> DataFrame:
     return route(elements.select("value"), parity_routes("value")).select("tag", int_to_string("value").alias("line"))
 
 
-def route_to_text(spark: SparkSession, elements: DataFrame, root: str | None = None) -> RouteRun:
-    """Split elements into even and odd text outputs in one pass and count each route.
-
-    The counters are observed during the write, so the input is read once;
-    ``unrouted`` counts negative odd values and NULLs, which reach no output.
+def route_to_text(
+    spark: SparkSession, elements: DataFrame, root: str | None = None, *, destinations: dict[str, str] | None = None
+) -> RouteRun:
+    """Split elements into even and odd text outputs and count each route.
+
+    By default both outputs are written in one pass, one folder per tag under
+    ``root``.  With ``destinations`` (tag to path) each tag goes to its own
+    location; the routed input is then persisted so it is computed once for
+    all the writes.  The counters are observed during the pass, so the input
+    is read once; ``unrouted`` counts negative odd values and NULLs, which
+    reach no output.
     """
-    root = root or work_path(spark, "route-text")
     observed, obs = observe_counters(elements.select("value"), parity_routes("value"), PARITY_COUNTERS)
-    write_lines_by_tag(parity_lines(observed), root)
+    lines = parity_lines(observed)
+    if destinations:
+        with shared(lines) as tagged:
+            for tag, path in destinations.items():
+                tagged.where(F.col("tag") == tag).select(F.col("line").alias("value")).write.text(path)
+        back = read_branches(spark, destinations)
+    else:
+        root = root or work_path(spark, "route-text")
+        write_lines_by_tag(lines, root)
+        back = read_lines_by_tag(spark, root)
     counts = {k: int(v) for k, v in obs.get.items()}
-    return RouteRun(read_lines_by_tag(spark, root), counts)
+    return RouteRun(back, counts)
 
 
 def route_to_text_job(spark: SparkSession, root: str) -> DataFrame:

@@ -130,3 +130,11 @@ def test_literal_sources_and_user_functions(spark):
     assert sorted(jvm.collect(), key=str) == sorted(py.collect(), key=str)
     pairs = flat_map_elements(words, lambda r: [{"value": r["value"], "ch": c} for c in r["value"][:2]], "value string, ch string")
     assert pairs.count() == 6
+
+
+def test_route_to_separate_destinations(spark, tmp_path):
+    dest = {"even": str(tmp_path / "even.txt"), "odd": str(tmp_path / "odd.txt")}
+    run = route_to_text(spark, ints(spark, [1, -1, 2, 0, -2]), destinations=dest)
+    assert sorted(spark.read.text(dest["even"]).collect()) == sorted(spark.createDataFrame([("2",), ("0",), ("-2",)], "value string").collect())
+    assert [r.value for r in spark.read.text(dest["odd"]).collect()] == ["1"]
+    assert run.counters == {"even_numbers_count": 3, "odd_numbers_count": 1, "unrouted": 1}
