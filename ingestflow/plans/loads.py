@@ -224,6 +224,18 @@ def path_date(path: str = "path") -> F.Column:
     return F.when(d == "", F.lit("none")).otherwise(d)
 
 
+def _resolve_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest delivery per key, laid out for a partitioned write.
+
+    Rows are range-partitioned by (date folder, path): each task holds a
+    contiguous run of dates, so it writes into few partition folders, and a
+    date with a large share of rows is split between tasks by path.  The key
+    aggregation reuses this partitioning, so there is one exchange.
+    """
+    laid_out = rows.repartitionByRange(MERGE_PARTITION, "path")
+    return latest_per_key(laid_out, keys + [MERGE_PARTITION]).select(*MERGE_COLUMNS, MERGE_PARTITION)
+
+
 def merge_into(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str] = MERGE_KEY) -> DataFrame:
     """Upsert ``incoming`` into ``table`` by key: matched keys take the later delivery, new keys are inserted.
 
@@ -236,9 +248,7 @@ def merge_into(spark: SparkSession, table: str, incoming: DataFrame, keys: list[
     incoming = incoming.select(*MERGE_COLUMNS).withColumn(MERGE_PARTITION, path_date())
     folder = work_path(spark, "tables", table)
     if not spark.catalog.tableExists(table):
-        latest_per_key(incoming, keys + [MERGE_PARTITION]).select(*MERGE_COLUMNS, MERGE_PARTITION).write.partitionBy(
-            MERGE_PARTITION
-        ).parquet(folder)
+        _resolve_keys(incoming, keys).write.partitionBy(MERGE_PARTITION).parquet(folder)
         spark.catalog.createTable(table, path=folder, source="parquet")
         spark.sql(f"MSCK REPAIR TABLE {table}")
         return spark.table(table).select(*MERGE_COLUMNS)
@@ -246,8 +256,7 @@ def merge_into(spark: SparkSession, table: str, incoming: DataFrame, keys: list[
     if len(touched) > MAX_TOUCHED_PARTITIONS:
         raise ValueError(f"a merge may touch at most {MAX_TOUCHED_PARTITIONS} partitions")
     existing = spark.table(table).where(F.col(MERGE_PARTITION).isin(touched))
-    merged = latest_per_key(existing.unionByName(incoming), keys + [MERGE_PARTITION])
-    merged.select(*MERGE_COLUMNS, MERGE_PARTITION).write.partitionBy(MERGE_PARTITION).parquet(folder)
+    _resolve_keys(existing.unionByName(incoming), keys).write.partitionBy(MERGE_PARTITION).parquet(folder)
     have = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     for value in touched:
         spec = f"{MERGE_PARTITION}='{value}'"

@@ -47,3 +47,14 @@ def test_top_names_counts_once(spark, sf001):
 
     plan = plan_text(monitoring.top_names_job(spark, sf001))
     assert "person_records" not in plan
+
+
+def test_merge_resolves_keys_with_one_range_exchange(spark, sf001):
+    from ingestflow.plans import loads
+
+    landed = spark.read.parquet(f"{sf001}/landed_files.parquet")
+    records = spark.read.parquet(f"{sf001}/person_records.parquet")
+    incoming = loads.deliveries(landed, records).withColumn(loads.MERGE_PARTITION, loads.path_date())
+    plan = plan_text(loads._resolve_keys(incoming, loads.MERGE_KEY))
+    assert plan.count("Exchange rangepartitioning") == 1
+    assert "Exchange hashpartitioning" not in plan
