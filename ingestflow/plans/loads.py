@@ -224,7 +224,7 @@ def path_date(path: str = "path") -> F.Column:
     return F.when(d == "", F.lit("none")).otherwise(d)
 
 
-def _resolve_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def resolve_latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The latest delivery per key, laid out for a partitioned write.
 
     Rows are range-partitioned by (date folder, path): each task holds a
@@ -248,7 +248,7 @@ def merge_into(spark: SparkSession, table: str, incoming: DataFrame, keys: list[
     incoming = incoming.select(*MERGE_COLUMNS).withColumn(MERGE_PARTITION, path_date())
     folder = work_path(spark, "tables", table)
     if not spark.catalog.tableExists(table):
-        _resolve_keys(incoming, keys).write.partitionBy(MERGE_PARTITION).parquet(folder)
+        resolve_latest(incoming, keys).write.partitionBy(MERGE_PARTITION).parquet(folder)
         spark.catalog.createTable(table, path=folder, source="parquet")
         spark.sql(f"MSCK REPAIR TABLE {table}")
         return spark.table(table).select(*MERGE_COLUMNS)
@@ -256,7 +256,7 @@ def merge_into(spark: SparkSession, table: str, incoming: DataFrame, keys: list[
     if len(touched) > MAX_TOUCHED_PARTITIONS:
         raise ValueError(f"a merge may touch at most {MAX_TOUCHED_PARTITIONS} partitions")
     existing = spark.table(table).where(F.col(MERGE_PARTITION).isin(touched))
-    _resolve_keys(existing.unionByName(incoming), keys).write.partitionBy(MERGE_PARTITION).parquet(folder)
+    resolve_latest(existing.unionByName(incoming), keys).write.partitionBy(MERGE_PARTITION).parquet(folder)
     have = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     for value in touched:
         spec = f"{MERGE_PARTITION}='{value}'"

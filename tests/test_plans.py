@@ -55,6 +55,6 @@ def test_merge_resolves_keys_with_one_range_exchange(spark, sf001):
     landed = spark.read.parquet(f"{sf001}/landed_files.parquet")
     records = spark.read.parquet(f"{sf001}/person_records.parquet")
     incoming = loads.deliveries(landed, records).withColumn(loads.MERGE_PARTITION, loads.path_date())
-    plan = plan_text(loads._resolve_keys(incoming, loads.MERGE_KEY))
+    plan = plan_text(loads.resolve_latest(incoming, loads.MERGE_KEY))
     assert plan.count("Exchange rangepartitioning") == 1
     assert "Exchange hashpartitioning" not in plan
