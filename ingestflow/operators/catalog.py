@@ -112,35 +112,37 @@ def record_references(registry: DataFrame) -> DataFrame:
     return _over_schemas(registry, _edge_rows, EDGES_SCHEMA)
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
+def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Every ``(schema_id, type_name, reached_name)`` reachable through one or more edges.
 
     Semi-naive evaluation: each round joins only the pairs found in the last
     round with the edges, on ``(schema_id, node)``, and keeps what is new.  It
     stops when a round finds nothing, which takes as many rounds as the
-    longest reference chain.  Lineage is cut with ``checkpoint`` so the plan
-    does not grow with the rounds.
+    longest reference chain.  Each round's new pairs are checkpointed, so a
+    round reads materialised pairs instead of recomputing earlier rounds, and
+    the result is the union of those pieces.
     """
     keys = ["schema_id", "type_name", "reached_name"]
-    edges = edges.select(*keys).distinct()
+    edges = edges.select(*keys).distinct().checkpoint()
     step = edges.select(
         F.col("schema_id").alias("_sid"), F.col("type_name").alias("_via"), F.col("reached_name").alias("_to")
     )
+    pieces = [edges]
     reach = edges
     frontier = edges
-    for i in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         nxt = (
             frontier.join(step, (F.col("schema_id") == F.col("_sid")) & (F.col("reached_name") == F.col("_via")))
             .select("schema_id", "type_name", F.col("_to").alias("reached_name"))
             .distinct()
         )
-        frontier = nxt.join(reach, keys, "left_anti")
-        reach = reach.unionByName(frontier)
-        if i % checkpoint_every == 0:
-            reach = reach.checkpoint()
-            frontier = frontier.checkpoint()
+        frontier = nxt.join(reach, keys, "left_anti").checkpoint()
         if frontier.isEmpty():
             return reach
+        pieces.append(frontier)
+        reach = pieces[0]
+        for piece in pieces[1:]:
+            reach = reach.unionByName(piece)
     raise RuntimeError(f"reference closure did not settle within {max_rounds} rounds")
 
 
