@@ -138,3 +138,38 @@ def test_route_to_separate_destinations(spark, tmp_path):
     assert sorted(spark.read.text(dest["even"]).collect()) == sorted(spark.createDataFrame([("2",), ("0",), ("-2",)], "value string").collect())
     assert [r.value for r in spark.read.text(dest["odd"]).collect()] == ["1"]
     assert run.counters == {"even_numbers_count": 3, "odd_numbers_count": 1, "unrouted": 1}
+
+
+def test_preview_with_fewer_rows_than_asked(spark):
+    from ingestflow.sources.tables import preview
+
+    df = spark.createDataFrame([(2, 0), (1, 5), (1, 2)], "file_id bigint, record_index int")
+    assert [tuple(r) for r in preview(df, 10, ["file_id", "record_index"]).collect()] == [(1, 2), (1, 5), (2, 0)]
+    assert [tuple(r) for r in preview(df, 1, ["file_id", "record_index"]).collect()] == [(1, 2)]
+
+
+def test_late_files_allowance(spark):
+    import datetime as dt
+
+    from ingestflow.plans.monitoring import late_files
+
+    utc = dt.timezone.utc
+    landed = spark.createDataFrame(
+        [
+            (1, "p1", dt.date(2026, 9, 1), dt.datetime(2026, 9, 2, 0, 0, 1, tzinfo=utc)),
+            (2, "p2", dt.date(2026, 9, 1), dt.datetime(2026, 9, 1, 23, 0, tzinfo=utc)),
+            (3, "p3", dt.date(2026, 9, 1), dt.datetime(2026, 9, 1, 7, 0, tzinfo=utc)),
+        ],
+        "file_id bigint, path string, batch_date date, landed_at timestamp",
+    )
+    assert {r.file_id for r in late_files(landed).collect()} == {1}
+    got = {r.file_id: round(r.delay_hours, 6) for r in late_files(landed, allowed_hours=6).collect()}
+    assert got == {1: round(24 + 1 / 3600, 6), 2: 23.0, 3: 7.0}
+
+
+def test_enrich_with_negative_k(spark):
+    from ingestflow.plans.enrich_jobs import enrich_mod
+
+    dim = unique_lookup(spark.createDataFrame([(-2, "m"), (2, "p")], "map_key int, label string"), "map_key", "label")
+    out = {r.value: (r.lookup_key, r.label) for r in enrich_mod(ints(spark, [5, -5, 3]), dim, -3).collect()}
+    assert out == {5: (2, "p"), -5: (-2, "m"), 3: (0, None)}
