@@ -55,6 +55,22 @@ def folder_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet"
     return reader.load(folder)
 
 
+def avro_landing_stream(
+    spark: SparkSession, folder: str, reader_schema: str, spark_schema: str, files_per_batch: int | None = 1000
+) -> DataFrame:
+    """Avro files landing anywhere under ``folder`` as a stream, read under ``reader_schema``.
+
+    ``spark_schema`` is the DDL of the rows the reader schema yields; files
+    are taken oldest first, at most ``files_per_batch`` per micro-batch.
+    """
+    from ingestflow.sources.avro import avro_format
+
+    return folder_stream(
+        spark, folder, spark_schema, fmt=avro_format(spark), files_per_batch=files_per_batch,
+        avroSchema=reader_schema, recursiveFileLookup="true",
+    )
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
