@@ -30,7 +30,3 @@ def words(text: str | Column) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     return F.regexp_extract_all(c, F.lit(WORD_PATTERN), 0)
 
-
-def apply_step(df: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a reusable multi-operator step, as ``df.transform`` does."""
-    return df.transform(step)

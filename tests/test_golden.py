@@ -173,3 +173,31 @@ def test_enrich_with_negative_k(spark):
     dim = unique_lookup(spark.createDataFrame([(-2, "m"), (2, "p")], "map_key int, label string"), "map_key", "label")
     out = {r.value: (r.lookup_key, r.label) for r in enrich_mod(ints(spark, [5, -5, 3]), dim, -3).collect()}
     assert out == {5: (2, "p"), -5: (-2, "m"), 3: (0, None)}
+
+
+def test_counter_report_lines():
+    from ingestflow.operators.routing import report_lines
+
+    assert report_lines({"even_numbers_count": 3, "odd_numbers_count": 1}) == ["even_numbers_count=3", "odd_numbers_count=1"]
+
+
+def test_checked_conform_fails_on_first_violation(spark):
+    import json
+
+    from ingestflow.operators.conform import conform_checked
+
+    schema = json.dumps({"type": "record", "name": "r", "fields": [{"name": "a", "type": "int"}, {"name": "b", "type": ["null", "string"]}]})
+    ok = spark.createDataFrame([(1, None)], "a int, b string")
+    assert [tuple(r) for r in conform_checked(ok, schema).collect()] == [(1, None)]
+    bad = spark.createDataFrame([(None, "x")], "a int, b string")
+    with pytest.raises(Exception, match="null in required field a"):
+        conform_checked(bad, schema).collect()
+
+
+def test_enrichment_traces(spark, sf001):
+    from ingestflow.plans.enrich_jobs import enrich_trace
+
+    rows = enrich_trace(spark, sf001).collect()
+    view = [r.message for r in rows if r.label == "LogViewLabel"]
+    assert "[LogViewLabel] processing 0=a" in view and "[LogViewLabel] processing 4=null" in view
+    assert sum(1 for r in rows if r.label == "LogEnrichedLabel") == spark.read.parquet(f"{sf001}/elements.parquet").count()
