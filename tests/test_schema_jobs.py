@@ -145,3 +145,11 @@ def test_schema_files_catalog(spark, tmp_path):
         ("name", "STRING", "REQUIRED"), ("body", "BYTES", "REQUIRED"),
     ]
     assert by_file["broken.avsc"][0].error.startswith("invalid json")
+
+
+def test_cyclic_records_are_reported(spark, folder):
+    cyclic = {r.schema_id for r in schema_jobs.schema_type_closure_job(spark, folder).where("cyclic").collect()}
+    reasons = {r.schema_id: r.reason for r in schema_jobs.schema_errors_job(spark, folder).collect()}
+    recursive = {k for k, v in reasons.items() if v == "recursive record"}
+    assert recursive <= cyclic
+    assert all(reasons.get(k) in ("recursive record", "invalid json", "unknown type", "empty union") for k in cyclic)
