@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ingestflow.functions import utf8_safe
@@ -378,12 +378,6 @@ def profile_load_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ordered_deliveries(landed: DataFrame) -> DataFrame:
-    """Each file with ``delivery`` = its 1-based position among the files of its path by landing time."""
-    w = Window.partitionBy("path").orderBy("landed_at", "file_id")
-    return landed.withColumn("delivery", F.row_number().over(w))
-
-
 # Reference SQL (DuckDB) for the load jobs.
 LOAD_READ_BACK_SQL = """
 SELECT name, body, try(decode(body)) AS body_as_string

@@ -95,16 +95,19 @@ def file_flags(landed: DataFrame) -> DataFrame:
     """Per file: ``late`` (landed over a day after its batch date) and ``redelivered``.
 
     A file is a re-delivery when its path also belongs to an earlier-landed
-    file (equal landing times: the larger file_id is the later).  The window is
-    per path, and a path has only a few deliveries.
+    file (equal landing times: the larger file_id is the later), that is when
+    it is not the first delivery of its path.  The first delivery per path is
+    an aggregation, combined in every task before the shuffle, so a path
+    delivered very many times does not gather its files in one task.
     """
-    w = Window.partitionBy("path").orderBy("landed_at", "file_id")
-    return landed.select(
+    first = landed.groupBy("path").agg(F.min_by("file_id", F.struct("landed_at", "file_id")).alias("_first"))
+    flagged = landed.join(first, "path")
+    return flagged.select(
         "file_id",
         "path",
         "batch_date",
         (delay_seconds() > DAY_SECONDS).alias("late"),
-        (F.row_number().over(w) > 1).alias("redelivered"),
+        (F.col("file_id") != F.col("_first")).alias("redelivered"),
     )
 
 
