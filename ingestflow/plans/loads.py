@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ingestflow.functions import utf8_safe
 from ingestflow.operators.conform import conform_plan
+from ingestflow.operators.lookup import fits_broadcast
 from ingestflow.session import remove_work_folder, unique_name, work_path
 from ingestflow.sources.avro import read_avro, write_avro
 from ingestflow.sources.tables import append_table
@@ -169,7 +170,7 @@ def restart_load(
         already = pending.limit(0)
     already = already.checkpoint()
     run_files = pending.join(already, "file_id", "left_anti").checkpoint()
-    rows = records.join(run_files, "file_id", "left_semi")
+    rows = records.join(small_side(run_files), "file_id", "left_semi")
     any_null = _any_null(PERSON_COLUMNS)
     append_table(rows.where(~any_null).select("file_id", "record_index", "name", "body"), target, path=work_path(spark, "tables", target))
     bad = rows.where(any_null).withColumn("reason", required_failures(rows, PERSON_COLUMNS))
@@ -184,7 +185,7 @@ def restart_load(
         F.current_timestamp().alias("finished_at"),
     )
     append_table(entries, log_table)
-    return spark.table(target).join(logged, "file_id", "left_semi")
+    return spark.table(target).join(small_side(logged), "file_id", "left_semi")
 
 
 def avro_load_restart_job(spark: SparkSession, root: str) -> DataFrame:
@@ -269,10 +270,20 @@ def merge_into(spark: SparkSession, table: str, incoming: DataFrame, keys: list[
     return spark.table(table).select(*MERGE_COLUMNS)
 
 
+def small_side(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast when a bounded count proves it small, else as it is.
+
+    File-level tables (one row per file) usually are; joining them by
+    broadcast keeps a file that holds a large share of the records from
+    landing in one shuffle task.
+    """
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def deliveries(landed: DataFrame, records: DataFrame) -> DataFrame:
     """Person records with their file's path and landing time; NULL REQUIRED fields excluded."""
     valid = records.where(F.col("name").isNotNull() & F.col("body").isNotNull())
-    files = landed.select("file_id", "path", "landed_at")
+    files = small_side(landed.select("file_id", "path", "landed_at"))
     return valid.join(files, "file_id")
 
 
