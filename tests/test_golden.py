@@ -201,3 +201,15 @@ def test_enrichment_traces(spark, sf001):
     view = [r.message for r in rows if r.label == "LogViewLabel"]
     assert "[LogViewLabel] processing 0=a" in view and "[LogViewLabel] processing 4=null" in view
     assert sum(1 for r in rows if r.label == "LogEnrichedLabel") == spark.read.parquet(f"{sf001}/elements.parquet").count()
+
+
+def test_empty_branch_writes_no_lines(spark, tmp_path):
+    from ingestflow.plans.routing_jobs import parity_lines
+    from ingestflow.sources.text import read_branches, read_lines_by_tag, write_branches, write_lines_by_tag
+
+    lines = parity_lines(ints(spark, [2, 4, -1]))
+    paths = write_branches({tag: lines.where(F.col("tag") == tag) for tag in ("even", "odd")}, str(tmp_path / "b"))
+    assert sorted(tuple(r) for r in read_branches(spark, paths).collect()) == [("even", "2"), ("even", "4")]
+    write_lines_by_tag(lines, str(tmp_path / "p"))
+    assert sorted(p.name for p in (tmp_path / "p").iterdir() if p.name.startswith("tag=")) == ["tag=even"]
+    assert sorted(tuple(r) for r in read_lines_by_tag(spark, str(tmp_path / "p")).collect()) == [("even", "2"), ("even", "4")]
