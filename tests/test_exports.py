@@ -86,3 +86,37 @@ def test_avro_round_trip_keeps_nan(spark, folder):
     assert back.schema.simpleString() == src.schema.simpleString()
     nans = sum(1 for r in back.select("score").collect() if r.score is not None and math.isnan(r.score))
     assert nans == sum(1 for r in src.select("score").collect() if r.score is not None and math.isnan(r.score))
+
+
+def embedded_schema(path):
+    """The writer schema stored in an Avro container file's header."""
+    raw = path.read_bytes()
+    start = raw.index(b"avro.schema") + len(b"avro.schema")
+    # The header map stores the schema as a length-prefixed JSON string after its key.
+    brace = raw.index(b"{", start)
+    depth, end = 0, brace
+    for i in range(brace, len(raw)):
+        depth += {ord("{"): 1, ord("}"): -1}.get(raw[i], 0)
+        if depth == 0:
+            end = i + 1
+            break
+    return json.loads(raw[brace:end])
+
+
+def test_avro_sink_keeps_logical_types(spark, sf001, tmp_path):
+    from ingestflow.sources.avro import avro_schema_for, write_avro
+
+    rows = spark.read.parquet(f"{sf001}/profile_records.parquet").select(*exports.PROFILE_SCALARS)
+    write_avro(rows, str(tmp_path / "a"), avro_schema_for(rows, "profile_scalars"))
+    [part] = [p for p in (tmp_path / "a").iterdir() if p.suffix == ".avro"][:1]
+    fields = {f["name"]: f["type"] for f in embedded_schema(part)["fields"]}
+
+    def branch(t):
+        return [b for b in t if b != "null"][0] if isinstance(t, list) else t
+
+    assert branch(fields["balance"]) == {"type": "bytes", "logicalType": "decimal", "precision": 10, "scale": 2}
+    assert branch(fields["signup_ts"]) == {"type": "long", "logicalType": "timestamp-micros"}
+    assert branch(fields["birth_date"]) == {"type": "int", "logicalType": "date"}
+    assert branch(fields["score"]) == "float"
+    assert isinstance(fields["profile_id"], list) and fields["profile_id"][0] == "null"
+    assert fields["active"] == "boolean"
