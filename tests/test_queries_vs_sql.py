@@ -101,3 +101,17 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
         assert_same_bag(job(spark, sf001), duck(sf001), sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+ANSI_JOBS = ["route_counters", "enrich_with_label", "conform_modes", "profile_load_quarantine", "bytes_to_string_safe", "signed_remainder"]
+
+
+@pytest.mark.parametrize("name", ANSI_JOBS)
+def test_results_do_not_depend_on_ansi_mode(spark, sf001, name):
+    job, sql = CASES[name]
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same_bag(job(spark, sf001), duck(sf001), sql)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
