@@ -17,6 +17,7 @@ from ingestflow.jobs import JOBS
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write or show its result; return the exit code."""
     parser = argparse.ArgumentParser(prog="ingestflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("--tables", help="folder holding <table>.parquet inputs")

@@ -77,11 +77,13 @@ def record_project_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bytes_to_string_lossy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each person record's body decoded as UTF-8, malformed sequences replaced by U+FFFD."""
     rows = read_table(spark, root, "person_records")
     return rows.select("file_id", "record_index", utf8_lossy("body").alias("text"))
 
 
 def bytes_to_string_safe_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each person record's body decoded as UTF-8, or NULL when the bytes are not valid UTF-8."""
     rows = read_table(spark, root, "person_records")
     return rows.select("file_id", "record_index", utf8_safe("body").alias("text"))
 
@@ -93,6 +95,7 @@ def table_preview_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def profile_schema(spark: SparkSession, root: str) -> str:
+    """The Avro schema most profile files carry, from the landed files."""
     return expected_schema(read_table(spark, root, "landed_files"), "profile")
 
 

@@ -88,6 +88,8 @@ def load_read_back_job(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class QuarantineRun:
+    """Every input row with its load status, and the loaded and quarantined counts."""
+
     rows: DataFrame
     loaded: int
     quarantined: int

@@ -44,6 +44,7 @@ def load_status_report(landed: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def load_status_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Current load state of every delivered file, from the load log."""
     return load_status_report(read_table(spark, root, "landed_files"), read_table(spark, root, "load_log"))
 
 
@@ -55,6 +56,7 @@ def stuck_runs(log: DataFrame) -> DataFrame:
 
 
 def stuck_runs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running load attempts with no finish and no success for their file."""
     return stuck_runs(read_table(spark, root, "load_log"))
 
 
@@ -71,6 +73,7 @@ def redelivered_files(landed: DataFrame) -> DataFrame:
 
 
 def redelivered_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Paths delivered more than once, with their first delivery."""
     return redelivered_files(read_table(spark, root, "landed_files"))
 
 
@@ -88,6 +91,7 @@ def late_files(landed: DataFrame, allowed_hours: float = 24.0) -> DataFrame:
 
 
 def late_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Files that landed more than a day after the start of their batch date."""
     return late_files(read_table(spark, root, "landed_files"))
 
 
@@ -141,6 +145,7 @@ def records_per_batch_date(landed: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def records_per_batch_date_job(spark: SparkSession, root: str) -> DataFrame:
+    """Person records per batch date, with late and re-delivered records apart."""
     return records_per_batch_date(read_table(spark, root, "landed_files"), read_table(spark, root, "person_records"))
 
 
@@ -166,6 +171,7 @@ def body_decode_report(landed: DataFrame, records: DataFrame, subject: str = "pe
 
 
 def body_decode_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per person file, missing, empty and invalid-UTF-8 bodies, to judge a load before it runs."""
     return body_decode_report(read_table(spark, root, "landed_files"), read_table(spark, root, "person_records"))
 
 
@@ -176,6 +182,7 @@ def duplicate_records(records: DataFrame) -> DataFrame:
 
 
 def duplicate_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Person records read more than once from the same file."""
     return duplicate_records(read_table(spark, root, "person_records"))
 
 
@@ -202,6 +209,7 @@ def top_names(records: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_names_job(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Person names ranked by distinct records, the k heaviest with ties."""
     return top_names(read_table(spark, root, "person_records"), k)
 
 
@@ -231,10 +239,12 @@ def name_variants(records: DataFrame) -> DataFrame:
 
 
 def name_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    """Person names that differ only in case, surrounding space or composition."""
     return name_variants(read_table(spark, root, "person_records"))
 
 
 def with_batch_date(landed: DataFrame, records: DataFrame, columns: list[str]) -> DataFrame:
+    """Record columns with their file's batch date; file metadata is broadcast when proven small."""
     files = landed.select("file_id", "batch_date")
     if fits_broadcast(files):
         files = F.broadcast(files)
@@ -248,6 +258,7 @@ def approx_distinct_names(landed: DataFrame, records: DataFrame, rsd: float = 0.
 
 
 def approx_distinct_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct person names per batch date."""
     return approx_distinct_names(read_table(spark, root, "landed_files"), read_table(spark, root, "person_records"))
 
 
@@ -264,6 +275,7 @@ def approx_body_quantiles(landed: DataFrame, records: DataFrame, accuracy: int =
 
 
 def approx_body_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median and 99th percentile body size per batch date."""
     return approx_body_quantiles(read_table(spark, root, "landed_files"), read_table(spark, root, "person_records"))
 
 
@@ -383,6 +395,7 @@ def load_latency(landed: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def load_latency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch date, loaded and unloaded files and hours from landing to loading."""
     return load_latency(read_table(spark, root, "landed_files"), read_table(spark, root, "load_log"))
 
 

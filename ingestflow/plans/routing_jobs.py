@@ -154,12 +154,15 @@ def log_tap_job(spark: SparkSession, root: str, label: str = ALL_LABEL) -> DataF
 
 
 def parity_taps() -> dict[str, F.Column | None]:
+    """The three taps of the routed job: every element, even values and odd values."""
     rem = signed_remainder("value", 2)
     return {ALL_LABEL: None, EVEN_LABEL: rem == 0, ODD_LABEL: rem == 1}
 
 
 @dataclass
 class TraceRun:
+    """Trace rows read back, and the branch counters of the pass."""
+
     trace: DataFrame
     counters: dict[str, int]
 
@@ -221,6 +224,8 @@ def shared_filters_traced_job(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class FanoutRun:
+    """Branch rows read back, and how many shared rows were computed."""
+
     rows: DataFrame
     shared_evaluations: int
 

@@ -148,12 +148,14 @@ def enrich_stream(spark: SparkSession, elements: DataFrame, lookup: DataFrame, o
 
 
 def enrich_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the elements table through the label lookup by value % 2."""
     base = work_path(spark, "enrich-stream")
     lookup = spark.read.parquet(f"{root.rstrip('/')}/label_map.parquet")
     return enrich_stream(spark, table_stream(spark, root, "elements"), lookup, f"{base}/out", f"{base}/checkpoint")
 
 
 def parity_tag() -> F.Column:
+    """``even``, ``odd`` or ``unrouted`` for each element value."""
     tags = matched_tags(parity_routes("value"))
     return F.when(F.size(tags) == 0, F.lit("unrouted")).otherwise(tags.getItem(0))
 
@@ -185,6 +187,7 @@ def route_counts_windowed(
 
 
 def route_counts_windowed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the elements table into hourly per-tag counts."""
     base = work_path(spark, "windowed-counts")
     return route_counts_windowed(spark, table_stream(spark, root, "elements"), f"{base}/out", f"{base}/checkpoint")
 
@@ -201,6 +204,7 @@ def dedupe_stream(spark: SparkSession, elements: DataFrame, out: str, checkpoint
 
 
 def dedupe_elements_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the elements table, passing each element_id once."""
     base = work_path(spark, "dedupe-stream")
     return dedupe_stream(spark, table_stream(spark, root, "elements"), f"{base}/out", f"{base}/checkpoint")
 
@@ -212,6 +216,7 @@ def trace_stream(spark: SparkSession, elements: DataFrame, out: str, checkpoint:
 
 
 def trace_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the elements table through a labelled trace."""
     base = work_path(spark, "trace-stream")
     return trace_stream(spark, table_stream(spark, root, "elements"), f"{base}/out", f"{base}/checkpoint")
 
@@ -232,6 +237,7 @@ def schema_catalog_stream(spark: SparkSession, registry: DataFrame, table: str,
 
 
 def schema_catalog_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the schema registry into a table of catalog rows."""
     base = work_path(spark, "catalog-stream")
     stream = table_stream(spark, root, "schema_registry")
     return schema_catalog_stream(spark, stream, unique_name("schema_catalog"), f"{base}/checkpoint", path=f"{base}/table")
