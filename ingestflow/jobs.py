@@ -16,6 +16,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "avro_load_merge": loads.avro_load_merge_job,
     "load_read_back": loads.load_read_back_job,
     "table_append": loads.table_append_job,
+    "load_reconciliation": loads.load_reconciliation_job,
     "profile_load": loads.profile_load_job,
     "profile_load_quarantine": loads.profile_load_quarantine_job,
     "route_to_text": routing_jobs.route_to_text_job,

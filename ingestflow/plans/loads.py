@@ -199,6 +199,46 @@ def avro_load_restart_job(spark: SparkSession, root: str) -> DataFrame:
     return restart_load(spark, landed, records, log_table, unique_name("person"), unique_name("person_quarantine"))
 
 
+def load_reconciliation(landed: DataFrame, records: DataFrame, target: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per person file, source rows against what a load put in the target and quarantine tables.
+
+    ``state``: ``complete`` when the target holds every valid row once per
+    copy and the quarantine every invalid row, ``partial`` when rows are
+    missing, ``duplicated`` when a table holds more rows than the source,
+    ``not loaded`` when neither table holds any, ``empty`` for a file without
+    records.  Every side is counted per file before the join, so the join
+    sees one row per file.
+    """
+    valid = F.col("name").isNotNull() & F.col("body").isNotNull()
+    source = records.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("source_rows"), F.count_if(valid).alias("valid_rows")
+    )
+    loaded = target.groupBy("file_id").agg(F.count(F.lit(1)).alias("loaded_rows"))
+    held = quarantine.groupBy("file_id").agg(F.count(F.lit(1)).alias("quarantined_rows"))
+    files = landed.where(F.col("subject") == "person").select("file_id", "path")
+    joined = files.join(source, "file_id", "left").join(loaded, "file_id", "left").join(held, "file_id", "left")
+    n = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("source_rows", "valid_rows", "loaded_rows", "quarantined_rows")}
+    invalid = n["source_rows"] - n["valid_rows"]
+    state = (
+        F.when(n["source_rows"] == 0, "empty")
+        .when((n["loaded_rows"] == 0) & (n["quarantined_rows"] == 0), "not loaded")
+        .when((n["loaded_rows"] > n["valid_rows"]) | (n["quarantined_rows"] > invalid), "duplicated")
+        .when((n["loaded_rows"] == n["valid_rows"]) & (n["quarantined_rows"] == invalid), "complete")
+        .otherwise("partial")
+    )
+    return joined.select("file_id", "path", *[v.alias(k) for k, v in n.items()], state.alias("state"))
+
+
+def load_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load every person file from a fresh log, then reconcile each file against what was loaded."""
+    landed = read_table(spark, root, "landed_files")
+    records = read_table(spark, root, "person_records").select("file_id", "record_index", "name", "body")
+    log_table, target, quarantine = unique_name("load_log"), unique_name("person"), unique_name("person_quarantine")
+    append_table(read_table(spark, root, "load_log").limit(0), log_table, path=work_path(spark, "tables", log_table))
+    restart_load(spark, landed, records, log_table, target, quarantine)
+    return load_reconciliation(landed, records, spark.table(target), spark.table(quarantine))
+
+
 MERGE_KEY = ["path", "record_index"]
 
 
@@ -446,3 +486,15 @@ SELECT p.file_id, p.record_index, p.name, p.body
 FROM person_records p JOIN landed_files f ON f.file_id = p.file_id
 WHERE f.subject = 'person' AND p.name IS NOT NULL AND p.body IS NOT NULL
 """
+
+FULL_LOAD_RECONCILIATION_SQL = """
+SELECT f.file_id, f.path,
+  CAST(count(p.record_index) AS BIGINT) AS source_rows,
+  CAST(count(*) FILTER (WHERE p.name IS NOT NULL AND p.body IS NOT NULL) AS BIGINT) AS valid_rows,
+  CAST(count(*) FILTER (WHERE p.name IS NOT NULL AND p.body IS NOT NULL) AS BIGINT) AS loaded_rows,
+  CAST(count(*) FILTER (WHERE p.record_index IS NOT NULL AND (p.name IS NULL OR p.body IS NULL)) AS BIGINT) AS quarantined_rows,
+  CASE WHEN count(p.record_index) = 0 THEN 'empty' ELSE 'complete' END AS state
+FROM landed_files f LEFT JOIN person_records p ON p.file_id = f.file_id
+WHERE f.subject = 'person'
+GROUP BY f.file_id, f.path
+"""

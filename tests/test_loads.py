@@ -130,3 +130,26 @@ def test_restart_after_an_unlogged_append_loads_nothing_twice(spark, sf001):
     expected = expected.join(read_table(spark, sf001, "load_log").where("status = 'succeeded'"), "file_id", "left_anti")
     assert table.count() == expected.where("name is not null and body is not null").count()
     assert loads.pending_files(landed, spark.table(log)).count() == 0
+
+
+def test_reconciliation_states(spark):
+    # Made-up files and records for the test.
+    landed = spark.createDataFrame(
+        [(1, "a", "person"), (2, "b", "person"), (3, "c", "person"), (4, "d", "person"), (5, "e", "person"), (6, "f", "profile")],
+        "file_id bigint, path string, subject string",
+    )
+    rec = [(1, 0, "x", bytearray(b"1")), (1, 1, None, bytearray(b"2")), (2, 0, "y", bytearray(b"3")), (2, 1, "z", bytearray(b"4")),
+           (3, 0, "w", bytearray(b"5")), (4, 0, "v", bytearray(b"6"))]
+    records = person_rows(spark, rec)
+    target = person_rows(spark, [(1, 0, "x", bytearray(b"1")), (2, 0, "y", bytearray(b"3")), (3, 0, "w", bytearray(b"5")), (3, 0, "w", bytearray(b"5"))])
+    quarantine = person_rows(spark, [(1, 1, None, bytearray(b"2"))])
+    got = {r.file_id: r.state for r in loads.load_reconciliation(landed, records, target, quarantine).collect()}
+    assert got == {1: "complete", 2: "partial", 3: "duplicated", 4: "not loaded", 5: "empty"}
+
+
+def test_reconciliation_after_a_full_load(spark, sf001):
+    rows = loads.load_reconciliation_job(spark, sf001).collect()
+    landed = read_table(spark, sf001, "landed_files").where("subject = 'person'").count()
+    assert len(rows) == landed
+    assert {r.state for r in rows} <= {"complete", "empty"}
+    assert sum(r.loaded_rows + r.quarantined_rows for r in rows) == sum(r.source_rows for r in rows)
