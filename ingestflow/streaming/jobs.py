@@ -167,8 +167,8 @@ def route_counts_windowed(
 
     The watermark on ``emitted_at`` bounds the open windows kept in state;
     ``lateness`` is how late a row may arrive and still be counted.  Each batch
-    writes the updated counts of the windows it touched, and the result keeps
-    the latest count per window and tag.
+    writes the updated counts of the windows it touched under
+    ``updates/batch=<id>``; :func:`window_counts` resolves them.
     """
     windowed = (
         elements.withWatermark("emitted_at", lateness)
@@ -178,12 +178,46 @@ def route_counts_windowed(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
 
     _run(per_batch(windowed, checkpoint, write, mode="update", trigger=trigger))
-    updates = spark.read.option("basePath", out).parquet(out)
-    latest = updates.groupBy("window_start", "tag").agg(F.max_by("n", "batch").alias("n"))
-    return latest.where(F.col("n") > 0)
+    return window_counts(spark, out)
+
+
+def _folder_numbers(spark: SparkSession, root: str, key: str) -> list[int]:
+    """The numbers ``v`` of the ``key=v`` folders directly under ``root``, from file-system metadata."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{key}="))
+
+
+def window_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The latest count per (window_start, tag) written by :func:`route_counts_windowed`.
+
+    It combines the newest snapshot with the batches written after it and
+    stores the result as a new snapshot ``snapshots/upto=<last batch>``, so a
+    long-running stream never re-reads more than one snapshot and its recent
+    batches (older batch folders are pruned by their ``batch=`` partition).
+    """
+    updates, snapshots = f"{out}/updates", f"{out}/snapshots"
+    batches = _folder_numbers(spark, updates, "batch")
+    taken = _folder_numbers(spark, snapshots, "upto")
+    upto = taken[-1] if taken else -1
+    newer = [b for b in batches if b > upto]
+    if newer:
+        rows = spark.read.parquet(updates).where(F.col("batch") > upto).select("window_start", "tag", "n", "batch")
+        if upto >= 0:
+            rows = rows.unionByName(spark.read.parquet(f"{snapshots}/upto={upto}"))
+        latest = rows.groupBy("window_start", "tag").agg(F.max_by("n", "batch").alias("n"), F.max("batch").alias("batch"))
+        upto = newer[-1]
+        latest.write.parquet(f"{snapshots}/upto={upto}")
+    if upto < 0:
+        return spark.createDataFrame([], "window_start timestamp, tag string, n bigint")
+    return spark.read.parquet(f"{snapshots}/upto={upto}").where(F.col("n") > 0).select("window_start", "tag", "n")
 
 
 def route_counts_windowed_job(spark: SparkSession, root: str) -> DataFrame:

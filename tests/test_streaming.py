@@ -87,3 +87,18 @@ def test_enrich_stream_checks_keys_first(spark, elements, tmp_path):
     lookup = spark.createDataFrame([(0, "a"), (0, "b")], "map_key int, label string")
     with pytest.raises(ValueError, match="occurs more than once"):
         S.enrich_stream(spark, S.folder_stream(spark, str(tmp_path), elements.schema), lookup, str(tmp_path / "o"), str(tmp_path / "c"))
+
+
+def test_windowed_counts_snapshots(spark, elements, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    writers = list(land_in_order(spark, elements, landing, 2))
+    stream = lambda: S.folder_stream(spark, landing, elements.schema, files_per_batch=1)
+    writers[0]()
+    S.route_counts_windowed(spark, stream(), out, ckpt)
+    writers[1]()
+    second = bag(S.route_counts_windowed(spark, stream(), out, ckpt))
+    snapshots = sorted(p.name for p in (tmp_path / "out" / "snapshots").iterdir())
+    third = bag(S.route_counts_windowed(spark, stream(), out, ckpt))
+    assert third == second
+    assert sorted(p.name for p in (tmp_path / "out" / "snapshots").iterdir()) == snapshots
+    assert len(snapshots) == 2
