@@ -301,13 +301,16 @@ def merge_into(spark: SparkSession, table: str, incoming: DataFrame, keys: list[
     existing = spark.table(table).where(F.col(MERGE_PARTITION).isin(touched))
     resolve_latest(existing.unionByName(incoming), keys).write.partitionBy(MERGE_PARTITION).parquet(folder)
     have = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    added = []
     for value in touched:
         spec = f"{MERGE_PARTITION}='{value}'"
         location = f"{folder}/{MERGE_PARTITION}={value}"
         if value in have:
             spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{location}'")
         else:
-            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{location}'")
+            added.append(f"PARTITION ({spec}) LOCATION '{location}'")
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(added))
     spark.catalog.refreshTable(table)
     return spark.table(table).select(*MERGE_COLUMNS)
 
