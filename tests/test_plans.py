@@ -58,3 +58,11 @@ def test_merge_resolves_keys_with_one_range_exchange(spark, sf001):
     plan = plan_text(loads.resolve_latest(incoming, loads.MERGE_KEY))
     assert plan.count("Exchange rangepartitioning") == 1
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_schema_comparison_runs_once_per_distinct_text(spark, sf001):
+    from ingestflow.plans import schema_jobs
+
+    plan = plan_text(schema_jobs.writer_schema_check_job(spark, sf001))
+    assert plan.count("ArrowEvalPython") == 1
+    assert "HashAggregate(keys=[subject" in plan[plan.index("ArrowEvalPython"):]
