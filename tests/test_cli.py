@@ -43,3 +43,12 @@ def test_tuned_run(spark, sf001, tmp_path):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_every_job_is_documented():
+    import inspect
+
+    for name, fn in JOBS.items():
+        assert callable(fn), name
+        assert (inspect.getdoc(fn) or "").strip(), f"{name} has no docstring"
+        assert list(inspect.signature(fn).parameters)[:2] == ["spark", "root"], name
