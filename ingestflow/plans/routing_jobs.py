@@ -224,29 +224,39 @@ def shared_filters_traced_job(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class FanoutRun:
-    """Branch rows read back, and how many shared rows were computed."""
+    """Branch rows read back, and how many shared rows were computed (None when not measured)."""
 
     rows: DataFrame
-    shared_evaluations: int
+    shared_evaluations: int | None
 
 
 def shared_fanout(
-    spark: SparkSession, elements: DataFrame, *, cache: bool = True, level: str = "MEMORY_AND_DISK", out: str | None = None
+    spark: SparkSession,
+    elements: DataFrame,
+    *,
+    cache: bool = True,
+    level: str = "MEMORY_AND_DISK",
+    out: str | None = None,
+    measure: bool = True,
 ) -> FanoutRun:
     """Two branches (even, odd) fed from one shared result of the non-NULL elements.
 
     ``shared_evaluations`` counts rows of the shared result as they are
     computed: with the cache on it equals the shared row count, with it off
-    it is twice that.  The shared result is released when both branches end.
+    it is twice that.  Counting passes the shared rows through Python once
+    per evaluation; ``measure=False`` keeps the job in the JVM.  The shared
+    result is released when both branches end.
     """
     out = out or work_path(spark, "fanout")
     acc = spark.sparkContext.accumulator(0)
-    base = count_evaluations(elements.select("element_id", "value").where(F.col("value").isNotNull()), acc)
+    base = elements.select("element_id", "value").where(F.col("value").isNotNull())
+    if measure:
+        base = count_evaluations(base, acc)
     rem = signed_remainder("value", 2)
     with shared(base, level, cache) as rows:
         rows.where(rem == 0).select(F.lit(EVEN).alias("branch"), "element_id", "value").write.parquet(f"{out}/even")
         rows.where(rem == 1).select(F.lit(ODD).alias("branch"), "element_id", "value").write.parquet(f"{out}/odd")
-    return FanoutRun(spark.read.parquet(f"{out}/even", f"{out}/odd"), int(acc.value))
+    return FanoutRun(spark.read.parquet(f"{out}/even", f"{out}/odd"), int(acc.value) if measure else None)
 
 
 def shared_fanout_job(spark: SparkSession, root: str) -> DataFrame:

@@ -213,3 +213,10 @@ def test_empty_branch_writes_no_lines(spark, tmp_path):
     write_lines_by_tag(lines, str(tmp_path / "p"))
     assert sorted(p.name for p in (tmp_path / "p").iterdir() if p.name.startswith("tag=")) == ["tag=even"]
     assert sorted(tuple(r) for r in read_lines_by_tag(spark, str(tmp_path / "p")).collect()) == [("even", "2"), ("even", "4")]
+
+
+def test_unmeasured_fanout_stays_in_the_jvm(spark, tmp_path):
+    elements = spark.createDataFrame([(i, v) for i, v in enumerate([1, 2, None, -3])], "element_id bigint, value int")
+    run = shared_fanout(spark, elements, measure=False, out=str(tmp_path / "f"))
+    assert run.shared_evaluations is None
+    assert sorted((r.branch, r.value) for r in run.rows.collect()) == [("even", 2), ("odd", 1)]
