@@ -26,7 +26,7 @@ from ingestflow.tables import read_table
 
 SPACE = "▁"
 CHUNK_CHARS = 1 << 20
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 _SPACE_BYTES = SPACE.encode()
 
 
