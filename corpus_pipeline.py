@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ingestflow.llm.line_spread import drop_spread_lines
 from ingestflow.llm.near_duplicates import near_duplicate_groups
 from ingestflow.llm.quality_scores import held_out, learn_quality, score_texts
-from ingestflow.llm.sentencepiece_codec import decode_ids, encode_texts, read_model
+from ingestflow.llm.sentencepiece_codec import encode_texts, read_model
 from ingestflow.llm.source_mixing import draw_texts, mix_sources, word_count
 from ingestflow.session import work_path
 from ingestflow.tables import read_table
@@ -62,8 +62,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
-    model = read_model()
-    return decode_ids(encode_texts(docs.select("doc_id", "source", "text"), model).drop("token_starts", "token_ends"), model).select(
+    return encode_texts(docs.select("doc_id", "source", "text"), read_model(), decode=True).select(
         "doc_id",
         "source",
         "token_ids",

@@ -72,7 +72,7 @@ def _signed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
     """Per text the size of its shingle set, the set's digest and its band keys."""
     salt = np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64).reshape(BANDS, BAND_ROWS) * np.uint64(0xA24BAED4963EE407)
     for batch in batches:
-        for start, end, data, offsets in text_chunks(batch.column(1), 1 << 19):
+        for start, end, data, offsets in text_chunks(batch.column(1), 1 << 18):
             sets = shingle_sets(data, offsets, width)
             signature = super_min_hash(sets, BANDS * BAND_ROWS).reshape(len(sets), BANDS, BAND_ROWS)
             keys = mixed(signature.view(np.uint64) + salt).sum(axis=2, dtype=np.uint64).astype(np.int64)

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from ingestflow.tables import read_table
 
 SPACE = "▁"
-CHUNK_CHARS = 1 << 20
-REMEMBERED = 500_000
+CHUNK_BYTES = 1 << 18
+REMEMBERED = 200_000
 _SPACE_BYTES = SPACE.encode()
 
 
@@ -189,31 +190,33 @@ def _runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def encode_texts(df: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
-    """``df`` with token_ids, token_starts and token_ends.
+def encode_texts(df: DataFrame, model: bytes, text_col: str = "text", decode: bool = False) -> DataFrame:
+    """``df`` with token_ids, token_starts and token_ends, and with ``decode`` also the text ``decoded`` from the ids.
 
     The ids are those of the SentencePiece library without begin or end marks;
     starts and ends are byte offsets in the UTF-8 text.  A mark that the model
     puts before the text has an empty span.  A NULL text encodes as the empty text, to
-    no tokens.  Every row gives one row; columns named like the three new ones are replaced.
+    no tokens.  Every row gives one row; columns named like the new ones are replaced.
     """
-    added = ["token_ids", "token_starts", "token_ends"]
+    lists = ["token_ids", "token_starts", "token_ends"]
+    added = [*lists, "decoded"] if decode else lists
     kept = [c for c in df.columns if c not in added]
     at = kept.index(text_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(model)
         for batch in batches:
-            sizes = np.array([len(t) if t else 0 for t in batch.column(at).to_pylist()], np.int64)
-            for start, end in _runs(sizes, CHUNK_CHARS):
+            for start, end in _runs(pc.binary_length(batch.column(at)).fill_null(0).to_numpy(), CHUNK_BYTES):
                 part = batch.slice(start, end - start)
                 found = [codec.encode(t or "") for t in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, *[_lists([f[k] for f in found]) for k in range(3)]], names=[*batch.schema.names, *added]
-                )
+                columns = [_lists([f[k] for f in found]) for k in range(3)]
+                if decode:
+                    columns.append(pa.array(codec.decode([f[0].tolist() for f in found]), pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*batch.schema.names, *added])
 
     rows = df.select(*[F.col(f"`{c}`") for c in kept])
-    return rows.mapInArrow(encode, StructType([*rows.schema.fields, *[StructField(c, ArrayType(IntegerType())) for c in added]]))
+    fields = [StructField(c, ArrayType(IntegerType()) if c in lists else StringType()) for c in added]
+    return rows.mapInArrow(encode, StructType([*rows.schema.fields, *fields]))
 
 
 def decode_ids(df: DataFrame, model: bytes, ids_col: str = "token_ids") -> DataFrame:
@@ -225,15 +228,10 @@ def decode_ids(df: DataFrame, model: bytes, ids_col: str = "token_ids") -> DataF
     at = kept.index(ids_col)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model)
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            ids = batch.column(at)
-            for start, end in _runs(ids.value_lengths().fill_null(0).to_numpy(), CHUNK_CHARS):
-                part = batch.slice(start, end - start)
-                values = part.column(at).flatten().to_numpy().tolist()
-                cuts = np.cumsum(part.column(at).value_lengths().fill_null(0).to_numpy()).tolist()
-                texts = codec.decode([values[a:b] for a, b in zip([0, *cuts], cuts, strict=False)])
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+            texts = [processor.decode(ids.as_py() or []) for ids in batch.column(at)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
     rows = df.select(*[F.col(f"`{c}`") for c in kept])
     return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField("decoded", StringType())]))
@@ -247,20 +245,13 @@ def read_model(path: str | None = None) -> bytes:
 
 def token_digests(docs: DataFrame, model: bytes) -> DataFrame:
     """doc_id, number of tokens, SHA-256 of the ids joined by commas and of the decoded text, and bytes under the spans."""
-    encoded = encode_texts(docs.select("doc_id", "text"), model).select(
-        "doc_id",
-        "token_ids",
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        (F.coalesce(F.get("token_ends", F.size("token_ends") - 1), F.lit(0)) - F.coalesce(F.get("token_starts", F.lit(0)), F.lit(0))).alias(
-            "spanned_bytes"
-        ),
-    )
-    return decode_ids(encoded, model).select(
+    first, last = F.get("token_starts", F.lit(0)), F.get("token_ends", F.size("token_ends") - 1)
+    return encode_texts(docs.select("doc_id", "text"), model, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "spanned_bytes",
+        F.coalesce(last - first, F.lit(0)).alias("spanned_bytes"),
     )
 
 
