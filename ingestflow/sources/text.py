@@ -21,7 +21,12 @@ def read_lines_by_tag(spark: SparkSession, root: str, tag: str = "tag", line: st
     """Read back what :func:`write_lines_by_tag` wrote, as ``(tag, line)``.
 
     The tag is taken as text from the folder name, never inferred as a number.
+    Without any tag folder the result is empty.
     """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, f"{tag}=*")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.globStatus(path):
+        return spark.createDataFrame([], f"`{tag}` string, `{line}` string")
     df = spark.read.schema(f"value string, `{tag}` string").text(root)
     return df.select(F.col(tag), F.col("value").alias(line))
 

@@ -18,9 +18,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ingestflow.functions import concat_null_literal, int_to_string, signed_remainder
+from ingestflow.functions import concat_null_literal, int_to_string, signed_remainder, utc_day
 from ingestflow.operators.catalog import schema_catalog
 from ingestflow.operators.lookup import check_unique_keys, enrich
 from ingestflow.operators.routing import PARITY_COUNTERS, counter_columns, matched_tags, parity_routes, route
@@ -31,7 +32,7 @@ from ingestflow.session import unique_name, work_path
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = 1000) -> DataFrame:
     """The Parquet files of table ``name`` under ``root`` as a file stream.
 
     Files are taken oldest first; ``files_per_batch`` bounds each micro-batch.
@@ -161,63 +162,58 @@ def parity_tag() -> F.Column:
 
 
 def route_counts_windowed(
-    spark: SparkSession, elements: DataFrame, out: str, checkpoint: str, *, lateness: str = "7 days", trigger: dict | None = None
+    spark: SparkSession, elements: DataFrame, out: str, checkpoint: str, *, trigger: dict | None = None
 ) -> DataFrame:
-    """Counts per (UTC emission hour, parity tag); late rows count in their emission hour.
+    """Counts per (UTC emission hour, parity tag); a row counts in its emission hour however late it arrives.
 
-    The watermark on ``emitted_at`` bounds the open windows kept in state;
-    ``lateness`` is how late a row may arrive and still be counted.  Each batch
-    writes the updated counts of the windows it touched under
-    ``updates/batch=<id>``; :func:`window_counts` resolves them.
+    Each batch writes the counts of its own rows under ``updates/batch=<id>``,
+    replacing them if it is replayed; :func:`window_counts` adds them up.  No
+    window is kept open in state, so no row is ever too late.
     """
-    windowed = (
-        elements.withWatermark("emitted_at", lateness)
-        .groupBy(F.window("emitted_at", "1 hour").alias("w"), parity_tag().alias("tag"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("window_start"), "tag", "n")
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
+        hour = F.window("emitted_at", "1 hour").start.alias("window_start")
+        counts = batch.groupBy(hour, parity_tag().alias("tag")).agg(F.count(F.lit(1)).alias("n"))
+        counts.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
 
-    _run(per_batch(windowed, checkpoint, write, mode="update", trigger=trigger))
+    _run(per_batch(elements, checkpoint, write, trigger=trigger))
     return window_counts(spark, out)
 
 
 def _folder_numbers(spark: SparkSession, root: str, key: str) -> list[int]:
-    """The numbers ``v`` of the ``key=v`` folders directly under ``root``, from file-system metadata."""
+    """The numbers ``v`` of the completely written ``key=v`` folders directly under ``root``."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{key}="))
+    found = [st.getPath() for st in fs.listStatus(path) if st.isDirectory() and st.getPath().getName().startswith(f"{key}=")]
+    whole = [p for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    return sorted(int(p.getName().split("=", 1)[1]) for p in whole)
 
 
 def window_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count per (window_start, tag) written by :func:`route_counts_windowed`.
+    """The count per (window_start, tag) over all batches written by :func:`route_counts_windowed`.
 
-    It combines the newest snapshot with the batches written after it and
-    stores the result as a new snapshot ``snapshots/upto=<last batch>``, so a
+    It adds the batches written since the newest snapshot to that snapshot and
+    stores the sums as a new one, ``snapshots/upto=<last batch>``, so a
     long-running stream never re-reads more than one snapshot and its recent
-    batches (older batch folders are pruned by their ``batch=`` partition).
+    batches.  A snapshot that a crash left half written is ignored and replaced.
     """
     updates, snapshots = f"{out}/updates", f"{out}/snapshots"
-    batches = _folder_numbers(spark, updates, "batch")
     taken = _folder_numbers(spark, snapshots, "upto")
     upto = taken[-1] if taken else -1
-    newer = [b for b in batches if b > upto]
+    newer = [b for b in _folder_numbers(spark, updates, "batch") if b > upto]
     if newer:
-        rows = spark.read.parquet(updates).where(F.col("batch") > upto).select("window_start", "tag", "n", "batch")
+        rows = spark.read.parquet(updates).where(F.col("batch").between(upto + 1, newer[-1])).select("window_start", "tag", "n")
         if upto >= 0:
             rows = rows.unionByName(spark.read.parquet(f"{snapshots}/upto={upto}"))
-        latest = rows.groupBy("window_start", "tag").agg(F.max_by("n", "batch").alias("n"), F.max("batch").alias("batch"))
         upto = newer[-1]
-        latest.write.parquet(f"{snapshots}/upto={upto}")
+        sums = rows.groupBy("window_start", "tag").agg(F.sum("n").alias("n"))
+        sums.write.mode("overwrite").parquet(f"{snapshots}/upto={upto}")
     if upto < 0:
         return spark.createDataFrame([], "window_start timestamp, tag string, n bigint")
-    return spark.read.parquet(f"{snapshots}/upto={upto}").where(F.col("n") > 0).select("window_start", "tag", "n")
+    return spark.read.parquet(f"{snapshots}/upto={upto}")
 
 
 def route_counts_windowed_job(spark: SparkSession, root: str) -> DataFrame:
@@ -226,15 +222,30 @@ def route_counts_windowed_job(spark: SparkSession, root: str) -> DataFrame:
     return route_counts_windowed(spark, table_stream(spark, root, "elements"), f"{base}/out", f"{base}/checkpoint")
 
 
-def dedupe_stream(spark: SparkSession, elements: DataFrame, out: str, checkpoint: str, *, lateness: str = "7 days", trigger: dict | None = None) -> DataFrame:
-    """Pass each element_id once; state is kept per id until the watermark passes it.
+def dedupe_stream(spark: SparkSession, elements: DataFrame, out: str, checkpoint: str, *, trigger: dict | None = None) -> DataFrame:
+    """Pass each element_id once, however late its copies arrive.
 
-    Copies of an element are identical, arrival time included, so the
-    watermark on ``arrived_at`` bounds the state without letting a copy through.
+    Copies of an element are identical, arrival time included, so a batch is
+    compared only with the rows kept earlier for its own arrival days.  Each
+    batch writes ``batch=<id>/arrived_on=<day>`` and ignores its own earlier
+    output when it is replayed.
     """
-    deduped = elements.withWatermark("arrived_at", lateness).dropDuplicatesWithinWatermark(["element_id"])
-    _run(to_files(deduped, out, checkpoint, trigger=trigger))
-    return spark.read.parquet(out)
+    schema = T.StructType([*elements.schema.fields, T.StructField("batch", T.LongType()), T.StructField("arrived_on", T.DateType())])
+
+    def kept() -> DataFrame:
+        return spark.read.schema(schema).parquet(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(utc_day("arrived_at"), F.lit("1970-01-01").cast("date"))
+        fresh = batch.dropDuplicates(["element_id"]).withColumn("arrived_on", day)
+        if _folder_numbers(spark, out, "batch"):
+            days = [r[0] for r in fresh.select("arrived_on").distinct().collect()]
+            before = kept().where(F.col("arrived_on").isin(days) & (F.col("batch") < batch_id)).select("element_id")
+            fresh = fresh.join(before, "element_id", "left_anti")
+        fresh.write.mode("overwrite").partitionBy("arrived_on").parquet(f"{out}/batch={batch_id}")
+
+    _run(per_batch(elements, checkpoint, write, trigger=trigger))
+    return kept().select(*elements.columns)
 
 
 def dedupe_elements_stream_job(spark: SparkSession, root: str) -> DataFrame:

@@ -123,3 +123,19 @@ def test_local_timestamp_read_by_spark_becomes_micros(spark, tmp_path):
     schema = {"type": "record", "name": "r", "fields": [{"name": "t", "type": {"type": "long", "logicalType": "local-timestamp-micros"}}]}
     df = spark.createDataFrame([(dt.datetime(1970, 1, 2, 0, 0, 0, 5),)], "t timestamp_ntz")
     assert conform(df, json.dumps(schema)).first().t == 86_400_000_005
+
+
+def test_null_inside_an_inner_array_is_a_violation(spark):
+    from ingestflow.operators.conform import violations
+
+    schema = """{"type": "record", "name": "r", "fields": [{"name": "visits", "type":
+        {"type": "array", "items": {"type": "array", "items": "int"}}}]}"""
+    rows = spark.createDataFrame([(1, [[1, None]]), (2, [[1], [2]]), (3, [None])], "id int, visits array<array<int>>")
+    assert sorted(r["id"] for r in violations(rows, schema, ["id"]).collect()) == [1, 3]
+
+
+def test_routing_without_matches_reads_back_empty(spark):
+    from ingestflow.plans.routing_jobs import route_to_text
+
+    run = route_to_text(spark, spark.createDataFrame([(-3,), (None,)], "value int"))
+    assert run.lines.count() == 0 and run.counters["unrouted"] == 2

@@ -102,3 +102,28 @@ def test_windowed_counts_snapshots(spark, elements, tmp_path):
     assert third == second
     assert sorted(p.name for p in (tmp_path / "out" / "snapshots").iterdir()) == snapshots
     assert len(snapshots) == 2
+
+
+def land_out_of_order(spark, elements, folder, parts=5):
+    """The elements as files whose rows come latest first."""
+    for write in reversed(list(land_in_order(spark, elements, folder, parts))):
+        write()
+
+
+def test_late_rows_are_counted_and_kept(spark, elements, tmp_path):
+    landing = str(tmp_path / "in")
+    land_out_of_order(spark, elements, landing)
+    stream = lambda: S.folder_stream(spark, landing, elements.schema, files_per_batch=1)
+    counts = S.route_counts_windowed(spark, stream(), str(tmp_path / "counts"), str(tmp_path / "c1"))
+    want = elements.groupBy(F.window("emitted_at", "1 hour").start.alias("window_start"), S.parity_tag().alias("tag")).count()
+    assert bag(counts) == bag(want)
+    kept = S.dedupe_stream(spark, stream(), str(tmp_path / "kept"), str(tmp_path / "c2"))
+    assert bag(kept) == bag(elements.distinct())
+
+
+def test_half_written_snapshot_is_replaced(spark, elements, tmp_path):
+    landing, out = str(tmp_path / "in"), tmp_path / "out"
+    next(land_in_order(spark, elements, landing, 1))()
+    (out / "snapshots" / "upto=0").mkdir(parents=True)
+    got = S.route_counts_windowed(spark, S.folder_stream(spark, landing, elements.schema), str(out), str(tmp_path / "c"))
+    assert got.agg(F.sum("n")).first()[0] == elements.count()
