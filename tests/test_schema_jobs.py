@@ -153,3 +153,14 @@ def test_cyclic_records_are_reported(spark, folder):
     recursive = {k for k, v in reasons.items() if v == "recursive record"}
     assert recursive <= cyclic
     assert all(reasons.get(k) in ("recursive record", "invalid json", "unknown type", "empty union") for k in cyclic)
+
+
+def test_schema_issue_looks_at_names_order_and_types_only():
+    from ingestflow.plans.schema_jobs import schema_issue
+
+    expected = '{"type": "record", "name": "r", "fields": [{"name": "a", "type": "string"}, {"name": "b", "type": "int"}]}'
+    same = '{"type": "record", "name": "r", "namespace": "n", "fields": [{"name": "a", "type": {"type": "string"}, "default": ""}, {"name": "b", "type": "int"}]}'
+    turned = '{"type": "record", "name": "r", "fields": [{"name": "b", "type": "int"}, {"name": "a", "type": "string"}]}'
+    assert schema_issue(same, expected) is None
+    assert schema_issue(turned, expected) == "field order"
+    assert schema_issue(same.replace("int", "long"), expected) == "type change"
