@@ -19,7 +19,7 @@ from ingestflow.operators.conform import conform_plan
 from ingestflow.operators.lookup import fits_broadcast
 from ingestflow.session import remove_work_folder, unique_name, work_path
 from ingestflow.sources.avro import read_avro, write_avro
-from ingestflow.sources.tables import append_table
+from ingestflow.sources.tables import append_table, create_partitioned, overwrite_partition, replace_partitions
 from ingestflow.tables import read_table
 
 # The Avro record schema of person files: two required fields.
@@ -149,6 +149,9 @@ def pending_files(landed: DataFrame, log: DataFrame, subject: str = "person") ->
     return landed.where(F.col("subject") == subject).select("file_id").join(done, "file_id", "left_anti")
 
 
+RUN_COLUMN = "load_run"
+
+
 def restart_load(
     spark: SparkSession,
     landed: DataFrame,
@@ -159,35 +162,31 @@ def restart_load(
 ) -> DataFrame:
     """Load only files that the log does not record as loaded; return what this run loaded.
 
-    Valid rows of pending files are appended to ``target``, rows with a NULL
-    REQUIRED field to ``quarantine``, and each file gets one new
-    ``succeeded`` entry in ``log_table``, so running again appends nothing.
-    A file that an interrupted run already appended to ``target`` but never
-    logged is not appended again: it only gets its log entry.
+    Valid rows of pending files go to ``target``, rows with a NULL REQUIRED
+    field to ``quarantine``, and each file gets one new ``succeeded`` entry in
+    ``log_table``, so running again loads nothing.
+
+    Both tables are partitioned by the run, numbered by the highest log entry
+    before it.  The log changes last: a run that stopped earlier left its
+    number free, and the next one takes it and replaces both partitions.
     """
-    pending = pending_files(landed, spark.table(log_table))
-    if spark.catalog.tableExists(target):
-        already = pending.join(spark.table(target).select("file_id"), "file_id", "left_semi")
-    else:
-        already = pending.limit(0)
-    already = already.checkpoint()
-    run_files = pending.join(already, "file_id", "left_anti").checkpoint()
-    rows = records.join(small_side(run_files), "file_id", "left_semi")
+    log = spark.table(log_table)
+    run = log.agg(F.max("entry_id")).first()[0] or 0
+    run_files = pending_files(landed, log).distinct().checkpoint()
+    rows = records.select("file_id", "record_index", *PERSON_COLUMNS).join(small_side(run_files), "file_id", "left_semi")
     any_null = _any_null(PERSON_COLUMNS)
-    append_table(rows.where(~any_null).select("file_id", "record_index", "name", "body"), target, path=work_path(spark, "tables", target))
     bad = rows.where(any_null).withColumn("reason", required_failures(rows, PERSON_COLUMNS))
-    append_table(bad, quarantine, path=work_path(spark, "tables", quarantine))
-    last_id = spark.table(log_table).agg(F.max("entry_id")).collect()[0][0] or 0
-    logged = run_files.unionByName(already)
-    entries = logged.select(
-        (F.lit(last_id) + 1 + F.monotonically_increasing_id()).alias("entry_id"),
+    overwrite_partition(rows.where(~any_null), target, RUN_COLUMN, run, path=work_path(spark, "tables", target))
+    overwrite_partition(bad, quarantine, RUN_COLUMN, run, path=work_path(spark, "tables", quarantine))
+    entries = run_files.select(
+        (F.lit(run) + 1 + F.monotonically_increasing_id()).alias("entry_id"),
         "file_id",
         F.lit("succeeded").alias("status"),
         F.current_timestamp().alias("started_at"),
         F.current_timestamp().alias("finished_at"),
     )
     append_table(entries, log_table)
-    return spark.table(target).join(small_side(logged), "file_id", "left_semi")
+    return spark.table(target).where(F.col(RUN_COLUMN) == run).drop(RUN_COLUMN)
 
 
 def avro_load_restart_job(spark: SparkSession, root: str) -> DataFrame:
@@ -230,11 +229,14 @@ def load_reconciliation(landed: DataFrame, records: DataFrame, target: DataFrame
 
 
 def load_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load every person file from a fresh log, then reconcile each file against what was loaded."""
+    """Resume the person load from the load log into new tables, then reconcile every person file against them.
+
+    A file that the log already records as loaded, but whose rows are in neither table, shows as ``not loaded``.
+    """
     landed = read_table(spark, root, "landed_files")
     records = read_table(spark, root, "person_records").select("file_id", "record_index", "name", "body")
     log_table, target, quarantine = unique_name("load_log"), unique_name("person"), unique_name("person_quarantine")
-    append_table(read_table(spark, root, "load_log").limit(0), log_table, path=work_path(spark, "tables", log_table))
+    append_table(read_table(spark, root, "load_log"), log_table, path=work_path(spark, "tables", log_table))
     restart_load(spark, landed, records, log_table, target, quarantine)
     return load_reconciliation(landed, records, spark.table(target), spark.table(quarantine))
 
@@ -243,12 +245,7 @@ MERGE_KEY = ["path", "record_index"]
 
 
 def latest_per_key(rows: DataFrame, keys: list[str] = MERGE_KEY) -> DataFrame:
-    """One row per key: the delivery with the latest ``landed_at``, ties to the larger ``file_id``.
-
-    An aggregation, not a sort: each task keeps its best row per key and only
-    those are shuffled, so repeated rows and re-deliveries shrink before the
-    exchange.
-    """
+    """One row per key: the delivery with the latest ``landed_at``, ties to the larger ``file_id``."""
     value_cols = [c for c in rows.columns if c not in keys]
     best = F.max_by(F.struct(*value_cols), F.struct("landed_at", "file_id")).alias("_best")
     return rows.groupBy(*keys).agg(best).select(*keys, "_best.*")
@@ -258,60 +255,50 @@ MERGE_COLUMNS = ["path", "record_index", "file_id", "name", "body", "landed_at"]
 # Partition of the merged table: the date folder of the path, so a delivery
 # rewrites only the dates it belongs to.
 MERGE_PARTITION = "path_date"
-MAX_TOUCHED_PARTITIONS = 100_000
+UNDATED = "none"
 
 
 def path_date(path: str = "path") -> F.Column:
     """The ``yyyy-mm-dd`` folder of a landing path, or ``none`` when it has none."""
     d = F.regexp_extract(F.col(path), r"/(\d{4}-\d{2}-\d{2})/", 1)
-    return F.when(d == "", F.lit("none")).otherwise(d)
+    return F.when(d == "", F.lit(UNDATED)).otherwise(d)
 
 
 def resolve_latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The latest delivery per key, laid out for a partitioned write.
 
-    Rows are range-partitioned by (date folder, path): each task holds a
+    Rows are range-partitioned by date folder and key: each task holds a
     contiguous run of dates, so it writes into few partition folders, and a
-    date with a large share of rows is split between tasks by path.  The key
-    aggregation reuses this partitioning, so there is one exchange.
+    date or a path with a large share of the rows is split between tasks.  The
+    key aggregation reuses this partitioning, so there is one exchange.
     """
-    laid_out = rows.repartitionByRange(MERGE_PARTITION, "path")
+    laid_out = rows.repartitionByRange(MERGE_PARTITION, *keys)
     return latest_per_key(laid_out, keys + [MERGE_PARTITION]).select(*MERGE_COLUMNS, MERGE_PARTITION)
 
 
+def _touched_rows(merged: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Rows of ``merged`` in the partitions that ``incoming`` has rows for; other dates are pruned from the scan."""
+    dates = incoming.select(MERGE_PARTITION).distinct().checkpoint()
+    first, last = dates.where(F.col(MERGE_PARTITION) != UNDATED).agg(F.min(MERGE_PARTITION), F.max(MERGE_PARTITION)).first()
+    near = F.col(MERGE_PARTITION).between(F.lit(first), F.lit(last)) | (F.col(MERGE_PARTITION) == UNDATED)
+    return merged.where(near).join(small_side(dates), MERGE_PARTITION, "left_semi")
+
+
 def merge_into(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str] = MERGE_KEY) -> DataFrame:
     """Upsert ``incoming`` into ``table`` by key: matched keys take the later delivery, new keys are inserted.
 
-    The table is partitioned by the path's date folder.  A merge reads only
-    the partitions the incoming rows touch, resolves each key there, writes
-    those partitions to a new folder and points the table's partitions at
-    it; untouched partitions are neither read nor rewritten, and a failed
-    merge leaves the table as it was.
+    The table is partitioned by the path's date folder.  A merge resolves the
+    keys of the partitions that the incoming rows touch and overwrites exactly
+    those in one statement, after all their rows are written.  A merge that
+    fails before that leaves the table as it was; merging again after a failure
+    gives the same table as merging once.
     """
     incoming = incoming.select(*MERGE_COLUMNS).withColumn(MERGE_PARTITION, path_date())
-    folder = work_path(spark, "tables", table)
-    if not spark.catalog.tableExists(table):
-        resolve_latest(incoming, keys).write.partitionBy(MERGE_PARTITION).parquet(folder)
-        spark.catalog.createTable(table, path=folder, source="parquet")
-        spark.sql(f"MSCK REPAIR TABLE {table}")
-        return spark.table(table).select(*MERGE_COLUMNS)
-    touched = [r[0] for r in incoming.select(MERGE_PARTITION).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"a merge may touch at most {MAX_TOUCHED_PARTITIONS} partitions")
-    existing = spark.table(table).where(F.col(MERGE_PARTITION).isin(touched))
-    resolve_latest(existing.unionByName(incoming), keys).write.partitionBy(MERGE_PARTITION).parquet(folder)
-    have = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    added = []
-    for value in touched:
-        spec = f"{MERGE_PARTITION}='{value}'"
-        location = f"{folder}/{MERGE_PARTITION}={value}"
-        if value in have:
-            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{location}'")
-        else:
-            added.append(f"PARTITION ({spec}) LOCATION '{location}'")
-    if added:
-        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(added))
-    spark.catalog.refreshTable(table)
+    rows = incoming
+    if spark.catalog.tableExists(table):
+        rows = _touched_rows(spark.table(table), incoming).select(*incoming.columns).unionByName(incoming)
+    create_partitioned(incoming, table, MERGE_PARTITION, work_path(spark, "tables", table))
+    replace_partitions(resolve_latest(rows, keys), table)
     return spark.table(table).select(*MERGE_COLUMNS)
 
 
@@ -490,14 +477,19 @@ FROM person_records p JOIN landed_files f ON f.file_id = p.file_id
 WHERE f.subject = 'person' AND p.name IS NOT NULL AND p.body IS NOT NULL
 """
 
-FULL_LOAD_RECONCILIATION_SQL = """
-SELECT f.file_id, f.path,
-  CAST(count(p.record_index) AS BIGINT) AS source_rows,
-  CAST(count(*) FILTER (WHERE p.name IS NOT NULL AND p.body IS NOT NULL) AS BIGINT) AS valid_rows,
-  CAST(count(*) FILTER (WHERE p.name IS NOT NULL AND p.body IS NOT NULL) AS BIGINT) AS loaded_rows,
-  CAST(count(*) FILTER (WHERE p.record_index IS NOT NULL AND (p.name IS NULL OR p.body IS NULL)) AS BIGINT) AS quarantined_rows,
-  CASE WHEN count(p.record_index) = 0 THEN 'empty' ELSE 'complete' END AS state
-FROM landed_files f LEFT JOIN person_records p ON p.file_id = f.file_id
-WHERE f.subject = 'person'
-GROUP BY f.file_id, f.path
+RESUMED_LOAD_RECONCILIATION_SQL = """
+WITH counted AS (
+  SELECT f.file_id, f.path,
+    f.file_id NOT IN (SELECT file_id FROM load_log WHERE status = 'succeeded') AS pending,
+    CAST(count(p.record_index) AS BIGINT) AS source_rows,
+    CAST(count(*) FILTER (WHERE p.name IS NOT NULL AND p.body IS NOT NULL) AS BIGINT) AS valid_rows
+  FROM landed_files f LEFT JOIN person_records p ON p.file_id = f.file_id
+  WHERE f.subject = 'person'
+  GROUP BY f.file_id, f.path
+)
+SELECT file_id, path, source_rows, valid_rows,
+  CASE WHEN pending THEN valid_rows ELSE 0 END AS loaded_rows,
+  CASE WHEN pending THEN source_rows - valid_rows ELSE 0 END AS quarantined_rows,
+  CASE WHEN source_rows = 0 THEN 'empty' WHEN pending THEN 'complete' ELSE 'not loaded' END AS state
+FROM counted
 """

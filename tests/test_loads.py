@@ -114,24 +114,70 @@ def test_only_own_folders_are_removed(spark, tmp_path):
     assert tmp_path.exists()
 
 
-def test_restart_after_an_unlogged_append_loads_nothing_twice(spark, sf001):
-    landed = read_table(spark, sf001, "landed_files")
-    records = read_table(spark, sf001, "person_records").select("file_id", "record_index", "name", "body")
-    log = unique_name("log")
-    append_table(read_table(spark, sf001, "load_log"), log, path=work_path(spark, "log"))
-    target = unique_name("person")
-    # An interrupted run: rows of one pending file reached the table, its log entry did not.
-    one = loads.pending_files(landed, spark.table(log)).orderBy("file_id").limit(1)
-    crashed = records.join(one, "file_id", "left_semi").where("name is not null and body is not null")
-    append_table(crashed, target, path=work_path(spark, "t"))
-    loads.restart_load(spark, landed, records, log, target, unique_name("q"))
-    table = spark.table(target)
-    expected = read_table(spark, sf001, "person_records").join(landed.where("subject = 'person'"), "file_id", "left_semi")
-    expected = expected.join(read_table(spark, sf001, "load_log").where("status = 'succeeded'"), "file_id", "left_anti")
-    assert table.count() == expected.where("name is not null and body is not null").count()
+@pytest.mark.parametrize("stopped_before", ["quarantine", "log", "end"])
+def test_restart_after_a_stop_is_exact(spark, monkeypatch, stopped_before):
+    """A run stopped after any of its three writes, then repeated, leaves all tables as one run would."""
+    # Made-up files: 1 is loaded already, 2 and 3 are pending and landed twice, 4 is no person file.
+    landed = spark.createDataFrame(
+        [(1, "person"), (2, "person"), (2, "person"), (3, "person"), (4, "profile")], "file_id bigint, subject string"
+    )
+    records = person_rows(spark, [(1, 0, "old", b"1"), (2, 0, "a", b"2"), (2, 1, None, b"3"), (3, 0, "b", None), (3, 1, "c", b"4"), (3, 1, "c", b"4")])
+    log, target, quarantine = unique_name("log"), unique_name("person"), unique_name("bad")
+    entries = spark.createDataFrame([(7, 1, "succeeded"), (8, 2, "failed")], "entry_id bigint, file_id bigint, status string")
+    entries = entries.withColumn("started_at", F.current_timestamp()).withColumn("finished_at", F.current_timestamp())
+    append_table(entries, log, path=work_path(spark, "log"))
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        if stopped_before == "quarantine":
+            write = loads.overwrite_partition
+            patched.setattr(loads, "overwrite_partition", lambda df, table, *a, **k: stop() if table == quarantine else write(df, table, *a, **k))
+        elif stopped_before == "log":
+            patched.setattr(loads, "append_table", stop)
+        try:
+            loads.restart_load(spark, landed, records, log, target, quarantine)
+        except KeyboardInterrupt:
+            pass
+    loads.restart_load(spark, landed, records, log, target, quarantine)
+    good = Counter((r.file_id, r.record_index, r.name) for r in spark.table(target).collect())
+    assert good == Counter({(2, 0, "a"): 1, (3, 1, "c"): 2})
+    bad = sorted((r.file_id, r.record_index, r.reason) for r in spark.table(quarantine).collect())
+    assert bad == [(2, 1, "name is null"), (3, 0, "body is null")]
+    assert sorted(r.file_id for r in spark.table(log).where("entry_id > 8").collect()) == [2, 3]
     assert loads.pending_files(landed, spark.table(log)).count() == 0
 
 
+def test_merge_keeps_untouched_dates_and_takes_undated_paths(spark):
+    schema = "path string, record_index int, file_id bigint, name string, body binary, landed_at timestamp"
+    from datetime import datetime
+
+    def rows(*found):
+        return spark.createDataFrame([(p, i, f, n, b"x", datetime(2026, 9, f)) for p, i, f, n in found], schema)
+
+    table = unique_name("m")
+    loads.merge_into(spark, table, rows(("l/2026-09-01/a", 0, 1, "a"), ("l/2026-09-02/b", 0, 1, "b"), ("l/2026-09-03/c", 0, 1, "c")))
+    loads.merge_into(spark, table, rows(("l/2026-09-01/a", 0, 2, "a2"), ("l/2026-09-03/c", 1, 2, "c1"), ("undated", 0, 2, "u")))
+    loads.merge_into(spark, table, rows(("undated", 0, 3, "u3")))
+    got = sorted((r.path, r.record_index, r.name) for r in spark.table(table).collect())
+    assert got == [("l/2026-09-01/a", 0, "a2"), ("l/2026-09-02/b", 0, "b"), ("l/2026-09-03/c", 0, "c"), ("l/2026-09-03/c", 1, "c1"), ("undated", 0, "u3")]
+
+
+def test_merge_splits_a_path_with_many_records(spark):
+    hot = spark.range(200_000).selectExpr(
+        "'l/2026-09-01/a' path", "int(id) record_index", "1L file_id", "'n' name", "binary('x') body", "timestamp'2026-09-01' landed_at"
+    ).withColumn(loads.MERGE_PARTITION, loads.path_date()).checkpoint()
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        resolved = loads.resolve_latest(hot, loads.MERGE_KEY)
+        assert resolved.select(F.spark_partition_id()).distinct().count() > 4
+        assert resolved._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_reconciliation_states(spark):
     # Made-up files and records for the test.
     landed = spark.createDataFrame(
@@ -147,9 +193,9 @@ def test_reconciliation_states(spark):
     assert got == {1: "complete", 2: "partial", 3: "duplicated", 4: "not loaded", 5: "empty"}
 
 
-def test_reconciliation_after_a_full_load(spark, sf001):
+def test_reconciliation_after_a_resumed_load(spark, sf001):
     rows = loads.load_reconciliation_job(spark, sf001).collect()
-    landed = read_table(spark, sf001, "landed_files").where("subject = 'person'").count()
-    assert len(rows) == landed
-    assert {r.state for r in rows} <= {"complete", "empty"}
-    assert sum(r.loaded_rows + r.quarantined_rows for r in rows) == sum(r.source_rows for r in rows)
+    assert len(rows) == read_table(spark, sf001, "landed_files").where("subject = 'person'").count()
+    logged = {r.file_id for r in read_table(spark, sf001, "load_log").where("status = 'succeeded'").collect()}
+    assert all(r.state in (("not loaded", "empty") if r.file_id in logged else ("complete", "empty")) for r in rows)
+    assert {r.state for r in rows} >= {"complete", "not loaded"}

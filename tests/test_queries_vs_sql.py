@@ -18,7 +18,7 @@ CASES = {
     "avro_load_restart": (loads.avro_load_restart_job, loads.RESTART_ROWS_SQL),
     "avro_load_merge": (loads.avro_load_merge_job, loads.MERGED_ROWS_SQL),
     "table_append": (loads.table_append_job, loads.APPENDED_TWICE_SQL),
-    "load_reconciliation": (loads.load_reconciliation_job, loads.FULL_LOAD_RECONCILIATION_SQL),
+    "load_reconciliation": (loads.load_reconciliation_job, loads.RESUMED_LOAD_RECONCILIATION_SQL),
     "profile_load_quarantine": (loads.profile_load_quarantine_job, loads.PROFILE_STATUS_SQL),
     "route_to_text": (routing_jobs.route_to_text_job, routing_jobs.PARITY_LINES_SQL),
     "text_sink": (routing_jobs.text_sink_job, routing_jobs.PARITY_LINES_SQL),
