@@ -2,8 +2,7 @@
 
 Each job runs the converter of :mod:`ingestflow.operators.avro_schema` inside
 the tasks, one Arrow batch of schema rows at a time, so a table of millions
-of schemas converts in parallel; the driver only plans.  The closure of record
-references is computed with Spark joins over the extracted edges.
+of schemas converts in parallel; the driver only plans.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ CATALOG_SCHEMA = (
     "description string, error string, reason string"
 )
 FIELDS_JSON_SCHEMA = "schema_id bigint, fields_json string, reason string"
-EDGES_SCHEMA = "schema_id bigint, type_name string, reached_name string"
+REACHED_SCHEMA = "schema_id bigint, type_name string, reached_name string, cyclic boolean"
 
 
 def _over_schemas(
@@ -100,56 +99,33 @@ def schema_top_columns(registry: DataFrame) -> DataFrame:
     return _over_schemas(registry, _top_rows, TOP_COLUMNS_SCHEMA)
 
 
-def _edge_rows(sid: int, text: str | None) -> list[tuple]:
-    conv = convert(text)
-    if not conv.valid_json:
-        return []
-    return [(sid, a, b) for a, b in conv.edges]
+def reachable(edges: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Every (start, reached) pair that one or more of the directed ``edges`` of one schema connect."""
+    after: dict[str, set[str]] = {}
+    for a, b in edges:
+        after.setdefault(a, set()).add(b)
+    pairs = []
+    for start in after:
+        found: set[str] = set()
+        waiting = [start]
+        while waiting:
+            new = after.get(waiting.pop(), set()) - found
+            found |= new
+            waiting.extend(new)
+        pairs.extend((start, end) for end in sorted(found))
+    return pairs
 
 
-def record_references(registry: DataFrame) -> DataFrame:
-    """Direct references ``(schema_id, type_name, reached_name)`` between record types."""
-    return _over_schemas(registry, _edge_rows, EDGES_SCHEMA)
+def _reached_rows(sid: int, text: str | None) -> list[tuple]:
+    return [(sid, a, b, a == b) for a, b in reachable(convert(text).edges)]
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Every ``(schema_id, type_name, reached_name)`` reachable through one or more edges.
+def type_closure(registry: DataFrame) -> DataFrame:
+    """Record types each record type reaches, directly or not, with ``cyclic`` when it reaches itself.
 
-    Semi-naive evaluation: each round joins only the pairs found in the last
-    round with the edges, on ``(schema_id, node)``, and keeps what is new.  It
-    stops when a round finds nothing, which takes as many rounds as the
-    longest reference chain.  Each round's new pairs are checkpointed, so a
-    round reads materialised pairs instead of recomputing earlier rounds, and
-    the result is the union of those pieces.
+    References never leave a schema, so each schema's pairs are found in its own task.
     """
-    keys = ["schema_id", "type_name", "reached_name"]
-    edges = edges.select(*keys).distinct().checkpoint()
-    step = edges.select(
-        F.col("schema_id").alias("_sid"), F.col("type_name").alias("_via"), F.col("reached_name").alias("_to")
-    )
-    pieces = [edges]
-    reach = edges
-    frontier = edges
-    for _ in range(max_rounds):
-        nxt = (
-            frontier.join(step, (F.col("schema_id") == F.col("_sid")) & (F.col("reached_name") == F.col("_via")))
-            .select("schema_id", "type_name", F.col("_to").alias("reached_name"))
-            .distinct()
-        )
-        frontier = nxt.join(reach, keys, "left_anti").checkpoint()
-        if frontier.isEmpty():
-            return reach
-        pieces.append(frontier)
-        reach = pieces[0]
-        for piece in pieces[1:]:
-            reach = reach.unionByName(piece)
-    raise RuntimeError(f"reference closure did not settle within {max_rounds} rounds")
-
-
-def type_closure(registry: DataFrame) -> DataFrame:
-    """Record types each record type reaches, directly or not, with ``cyclic`` when it reaches itself."""
-    reach = transitive_closure(record_references(registry))
-    return reach.withColumn("cyclic", F.col("type_name") == F.col("reached_name"))
+    return _over_schemas(registry, _reached_rows, REACHED_SCHEMA).distinct()
 
 
 def schema_files(spark, location: str) -> DataFrame:

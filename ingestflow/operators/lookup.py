@@ -48,17 +48,19 @@ def enrich(
     *,
     key_name: str = "lookup_key",
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Left-join each row of ``df`` to ``dim`` on ``key_expr == dim[dim_key]``.
 
     A miss keeps the row with NULL lookup columns, so the row count is kept
     when ``dim`` has unique keys.  The computed key is added as ``key_name``.
     A lookup within ``max_broadcast_rows`` is broadcast and the large side is
-    not shuffled; a larger one is joined by shuffle.
+    not shuffled; a larger one is joined by shuffle.  Its rows are counted
+    unless ``dim_rows`` gives an upper bound.
     """
     keyed = df.withColumn(key_name, key_expr)
     right = dim.withColumnRenamed(dim_key, "_lookup_key")
-    if fits_broadcast(dim, max_broadcast_rows):
+    if dim_rows <= max_broadcast_rows if dim_rows is not None else fits_broadcast(dim, max_broadcast_rows):
         right = F.broadcast(right)
     joined = keyed.join(right, keyed[key_name] == right["_lookup_key"], "left")
     return joined.drop("_lookup_key")

@@ -8,9 +8,11 @@ needs no shuffle and stays in whole-stage code generation.
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ingestflow.functions import signed_remainder
@@ -18,7 +20,6 @@ from ingestflow.functions import signed_remainder
 # The routes of the parity job: even when value % 2 = 0, odd when value % 2 = 1.
 EVEN, ODD, UNROUTED = "even", "odd", "unrouted"
 PARITY_COUNTERS = {EVEN: "even_numbers_count", ODD: "odd_numbers_count"}
-MAX_RULES = 10_000
 
 
 def parity_routes(value: str = "value") -> dict[str, Column]:
@@ -27,12 +28,14 @@ def parity_routes(value: str = "value") -> dict[str, Column]:
     return {EVEN: rem == 0, ODD: rem == 1}
 
 
-def matched_tags(routes: Mapping[str, Column]) -> Column:
-    """The array of route names whose condition holds (NULL conditions do not)."""
+def matched_tags(routes: Mapping[str, Column] | Column) -> Column:
+    """The array of route names whose condition holds (NULL conditions do not); such an array is returned as it is."""
+    if isinstance(routes, Column):
+        return routes
     return F.array_compact(F.array(*[F.when(cond, F.lit(tag)) for tag, cond in routes.items()]))
 
 
-def route(df: DataFrame, routes: Mapping[str, Column], tag: str = "tag") -> DataFrame:
+def route(df: DataFrame, routes: Mapping[str, Column] | Column, tag: str = "tag") -> DataFrame:
     """One row per (input row, matching route), with the route name in ``tag``."""
     return df.select(F.explode(matched_tags(routes)).alias(tag), *[F.col(c) for c in df.columns])
 
@@ -42,34 +45,31 @@ def branch(routed: DataFrame, name: str, tag: str = "tag") -> DataFrame:
     return routed.where(F.col(tag) == name).drop(tag)
 
 
-def unrouted(df: DataFrame, routes: Mapping[str, Column]) -> DataFrame:
+def unrouted(df: DataFrame, routes: Mapping[str, Column] | Column) -> DataFrame:
     """Rows that reach no route."""
     return df.where(F.size(matched_tags(routes)) == 0)
 
 
-def rule_routes(rules: DataFrame, value: str = "value", max_rules: int = MAX_RULES) -> dict[str, Column]:
-    """Routes ``value % divisor == remainder`` from the enabled rows of a rules table.
+def rule_routes(rules: DataFrame, value: str = "value") -> Column:
+    """The tags of all enabled rules with ``value % divisor == remainder``, as an array for :func:`route`.
 
-    The rules become a Column expression, so routing needs no join.  The rules
-    table is configuration; more than ``max_rules`` enabled rules is an error
-    rather than an unbounded collect.  Rules sharing a tag are OR-ed.
+    A tag stands in it once for each of its rules that match.  The rules table
+    is configuration: it becomes one literal, grouped by divisor, so routing
+    needs no join and the expression does not grow with the number of rules.
     """
-    rows = (
-        rules.where(F.col("enabled"))
-        .select("tag", "divisor", "remainder")
-        .orderBy("tag", "divisor", "remainder")
-        .limit(max_rules + 1)
-        .collect()
-    )
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} enabled routing rules")
-    routes: dict[str, Column] = {}
+    rows = rules.where("enabled and tag is not null and remainder is not null").select("tag", "divisor", "remainder").collect()
+    by_divisor: dict[int, dict[int, list[str]]] = {}
     for r in rows:
         if r["divisor"] == 0:
             raise ValueError(f"route {r['tag']} has divisor 0")
-        cond = signed_remainder(value, int(r["divisor"])) == int(r["remainder"])
-        routes[r["tag"]] = routes[r["tag"]] | cond if r["tag"] in routes else cond
-    return routes
+        if r["divisor"] is not None:
+            by_divisor.setdefault(r["divisor"], {}).setdefault(r["remainder"], []).append(r["tag"])
+    text = json.dumps([{"divisor": d, "tags": tags} for d, tags in by_divisor.items()])
+    groups = F.from_json(F.lit(text), "array<struct<divisor: bigint, tags: map<string, array<string>>>>")
+    none = F.array().cast("array<string>")
+    return F.flatten(
+        F.transform(groups, lambda g: F.coalesce(g["tags"][signed_remainder(value, g["divisor"]).cast("string")], none))
+    )
 
 
 def counter_columns(routes: Mapping[str, Column], names: Mapping[str, str] | None = None) -> dict[str, Column]:
@@ -110,3 +110,10 @@ def counters_table(df: DataFrame, routes: Mapping[str, Column], names: Mapping[s
 def report_lines(counts: Mapping[str, int]) -> list[str]:
     """Counters as ``name=value`` lines."""
     return [f"{k}={v}" for k, v in counts.items()]
+
+
+def report_counters(spark: SparkSession, counts: Mapping[str, int], path: str) -> None:
+    """Keep a job's counters as rows ``(name, value)`` at ``path`` and log them as ``name=value``."""
+    spark.createDataFrame(list(counts.items()), "name string, value bigint").coalesce(1).write.parquet(path)
+    for line in report_lines(counts):
+        logging.getLogger("ingestflow").info(line)

@@ -6,21 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestflow.functions import concat_null_literal, null_text, signed_remainder
-from ingestflow.operators.lookup import enrich, unique_lookup
+from ingestflow.operators.lookup import check_unique_keys, enrich
 from ingestflow.operators.trace import trace
 from ingestflow.tables import read_table
 
 
 def label_lookup(spark: SparkSession, root: str) -> DataFrame:
     """``label_map`` as a lookup with one label per key; a repeated key fails the job."""
-    return unique_lookup(read_table(spark, root, "label_map"), "map_key", "label")
+    labels = read_table(spark, root, "label_map").select("map_key", "label")
+    check_unique_keys(labels, "map_key")
+    return labels
 
 
 def enrich_mod(elements: DataFrame, lookup: DataFrame, k: int = 2) -> DataFrame:
-    """Each element with ``lookup_key = value % k`` (sign of the dividend) and its label, misses kept."""
+    """Each element with ``lookup_key = value % k`` (sign of the dividend) and its label, misses kept.
+
+    ``lookup`` has one row per key.  Only keys that a remainder can take are read, so its size is bounded by k.
+    """
     if k == 0:
         raise ValueError("k must be non-zero")
-    return enrich(elements, lookup, signed_remainder("value", k), "map_key")
+    largest = abs(k) - 1
+    reachable = lookup.where(F.col("map_key").between(-largest, largest))
+    return enrich(elements, reachable, signed_remainder("value", k), "map_key", dim_rows=2 * largest + 1)
 
 
 def enriched_text(value: str = "value", label: str = "label") -> F.Column:

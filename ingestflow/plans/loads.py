@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from ingestflow.functions import utf8_safe
 from ingestflow.operators.conform import conform_plan
 from ingestflow.operators.lookup import fits_broadcast
+from ingestflow.operators.routing import report_counters
 from ingestflow.session import remove_work_folder, unique_name, work_path
-from ingestflow.sources.avro import read_avro, write_avro
+from ingestflow.sources.avro import avro_schema_for, nullable_fields, read_avro, write_avro
 from ingestflow.sources.tables import append_table, create_partitioned, overwrite_partition, replace_partitions
 from ingestflow.tables import read_table
 
@@ -64,6 +65,20 @@ def load_avro_records(
     return spark.table(table)
 
 
+def load_avro_files(
+    spark: SparkSession, files: str, table: str, *, avro_schema: str = PERSON_SCHEMA, location: str | None = None
+) -> DataFrame:
+    """Append the records of existing Avro files to ``table``; return the table's rows.
+
+    ``files`` is a path or glob (``landing/person/**/*.avro``).  The table's columns and descriptions follow
+    from ``avro_schema``; a NULL in a REQUIRED field fails the load and appends nothing.
+    """
+    scanned = read_avro(spark, files, nullable_fields(avro_schema))
+    plan = conform_plan(avro_schema, scanned.schema)
+    append_table(scanned.select(*plan.checked_columns()), table, path=location, descriptions=plan.descriptions)
+    return spark.table(table)
+
+
 def read_back(spark: SparkSession, table: str) -> DataFrame:
     """The loaded person table as ``name, body, body_as_string`` (NULL for invalid UTF-8)."""
     t = spark.table(table)
@@ -137,9 +152,16 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def avro_load_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load person records, quarantining rows with a NULL name or body."""
+    """Load person records from Avro files, quarantining rows with a NULL name or body.
+
+    The counts of loaded and quarantined rows are stored beside the files.
+    """
     records = read_table(spark, root, "person_records").select("file_id", "record_index", "name", "body")
-    run = quarantine_load(spark, records, unique_name("person"), unique_name("person_quarantine"))
+    files = work_path(spark, "person-files")
+    schema = avro_schema_for(records, nullable_from_data=False)
+    write_avro(records, files, schema)
+    run = quarantine_load(spark, read_avro(spark, files, schema), unique_name("person"), unique_name("person_quarantine"))
+    report_counters(spark, {"loaded": run.loaded, "quarantined": run.quarantined}, f"{files}-counters")
     return run.rows
 
 

@@ -19,6 +19,7 @@ from ingestflow.operators.routing import (
     matched_tags,
     observe_counters,
     parity_routes,
+    report_counters,
     route,
     rule_routes,
 )
@@ -69,8 +70,11 @@ def route_to_text(
 
 
 def route_to_text_job(spark: SparkSession, root: str) -> DataFrame:
-    """Even and odd text outputs of the elements, read back as (tag, line)."""
-    return route_to_text(spark, read_table(spark, root, "elements")).lines
+    """Even and odd text outputs of the elements, read back as (tag, line); the route counters are stored beside them."""
+    out = work_path(spark, "route-text")
+    run = route_to_text(spark, read_table(spark, root, "elements"), out)
+    report_counters(spark, run.counters, f"{out}-counters")
+    return run.lines
 
 
 def text_sink_job(spark: SparkSession, root: str) -> DataFrame:
@@ -195,8 +199,11 @@ def route_traced(
 
 
 def route_traced_job(spark: SparkSession, root: str) -> DataFrame:
-    """(label, message) trace rows of the routed job's three taps."""
-    return route_traced(spark, read_table(spark, root, "elements")).trace
+    """(label, message) trace rows of the routed job's three taps; the branch counters are stored beside them."""
+    out = work_path(spark, "route-trace")
+    run = route_traced(spark, read_table(spark, root, "elements"), out)
+    report_counters(spark, run.counters, f"{out}-counters")
+    return run.trace
 
 
 def shared_filters_traced(
@@ -260,8 +267,11 @@ def shared_fanout(
 
 
 def shared_fanout_job(spark: SparkSession, root: str) -> DataFrame:
-    """Branch rows of the even/odd fan-out over the non-NULL elements."""
-    return shared_fanout(spark, read_table(spark, root, "elements")).rows
+    """Branch rows of the even/odd fan-out over the non-NULL elements; the number of shared rows computed is stored beside them."""
+    out = work_path(spark, "fanout")
+    run = shared_fanout(spark, read_table(spark, root, "elements"), out=out)
+    report_counters(spark, {"shared_evaluations": run.shared_evaluations}, f"{out}-counters")
+    return run.rows
 
 
 def log_words_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from ingestflow.__main__ import main
 from ingestflow.jobs import JOBS
 
@@ -52,3 +54,32 @@ def test_every_job_is_documented():
         assert callable(fn), name
         assert (inspect.getdoc(fn) or "").strip(), f"{name} has no docstring"
         assert list(inspect.signature(fn).parameters)[:2] == ["spark", "root"], name
+
+
+def test_counters_are_printed_and_stored(spark, sf001, tmp_path, capsys):
+    import glob
+
+    from ingestflow.session import shared_root
+
+    assert main(["route_to_text", "--tables", sf001, "--out", str(tmp_path / "lines")]) == 0
+    printed = dict(line.split("=") for line in capsys.readouterr().out.splitlines() if "=" in line)
+    assert set(printed) == {"even_numbers_count", "odd_numbers_count", "unrouted"}
+    assert sum(map(int, printed.values())) == spark.read.parquet(f"{sf001}/elements.parquet").count()
+    stored = glob.glob(shared_root(spark).removeprefix("file:") + "/ingestflow/*/route-text-counters")
+    assert {r["name"]: str(r["value"]) for r in spark.read.parquet(max(stored, key=os.path.getmtime)).collect()} == printed
+
+
+def test_loads_a_folder_of_avro_files(spark, tmp_path):
+    from ingestflow.plans.loads import PERSON_SCHEMA
+    from ingestflow.session import unique_name
+    from ingestflow.sources.avro import write_avro
+
+    # Made-up records for the test.
+    rows = spark.createDataFrame([("a", b"1"), ("b", b"\xff")], "name string, body binary")
+    write_avro(rows, str(tmp_path / "landing" / "day"), PERSON_SCHEMA)
+    (tmp_path / "person.avsc").write_text(PERSON_SCHEMA)
+    table = unique_name("person")
+    args = ["load_avro_files", "--files", f"{tmp_path}/landing/**/*.avro", "--table", table]
+    assert main(args) == 0
+    assert main([*args, "--schema", str(tmp_path / "person.avsc")]) == 0
+    assert sorted((r.name, bytes(r.body)) for r in spark.table(table).collect()) == [("a", b"1")] * 2 + [("b", b"\xff")] * 2

@@ -139,3 +139,27 @@ def test_routing_without_matches_reads_back_empty(spark):
 
     run = route_to_text(spark, spark.createDataFrame([(-3,), (None,)], "value int"))
     assert run.lines.count() == 0 and run.counters["unrouted"] == 2
+
+
+def test_many_rules_and_repeated_tags(spark):
+    from ingestflow.operators.routing import route, rule_routes
+
+    rules = spark.range(20_000).selectExpr("concat('t', id % 9000) tag", "int(100 + id % 100) divisor", "int(id / 100) remainder", "true enabled")
+    values = [5, -5, 199, 12345, None]
+    df = spark.createDataFrame([(v,) for v in values], "value int")
+    got = sorted((r.value, r.tag) for r in route(df, rule_routes(rules)).collect())
+    want = [
+        (v, f"t{i % 9000}") for v in values if v is not None and v >= 0 for i in range(20_000) if v % (100 + i % 100) == i // 100
+    ]
+    assert got == sorted(want + [(-5, f"t{i % 9000}") for i in range(20_000) if i // 100 == -5])
+    same = spark.createDataFrame([("x", 2, 0, True), ("x", 3, 0, True), ("x", 5, 0, False)], "tag string, divisor int, remainder int, enabled boolean")
+    assert route(spark.createDataFrame([(30,)], "value int"), rule_routes(same)).count() == 2
+
+
+def test_a_large_lookup_is_read_only_where_remainders_fall(spark):
+    from ingestflow.plans.enrich_jobs import enrich_mod
+
+    labels = spark.range(-600_000, 600_000).selectExpr("int(id) map_key", "concat('l', id) label")
+    out = enrich_mod(spark.createDataFrame([(4,), (-3,), (None,)], "value int"), labels)
+    assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
+    assert {(r.value, r.label) for r in out.collect()} == {(4, "l0"), (-3, "l-1"), (None, None)}

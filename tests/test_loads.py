@@ -72,6 +72,29 @@ def test_quarantine_counts(spark, odd):
     assert run.quarantined == records.where("name is null or body is null").count()
 
 
+def test_quarantine_loads_store_every_row(spark, odd):
+    records = read_table(spark, odd, "person_records").select("file_id", "record_index", "name", "body")
+    target, quarantine = unique_name("p"), unique_name("q")
+    loads.quarantine_load(spark, records, target, quarantine)
+
+    def bag(df):
+        return Counter(tuple(norm(x) for x in r) for r in df.collect())
+
+    assert bag(spark.table(target)) == bag(records.where("name is not null and body is not null").select("name", "body"))
+    stored = spark.table(quarantine)
+    assert bag(stored.select(*records.columns)) == bag(records.where("name is null or body is null"))
+    assert stored.where("reason is null").count() == 0
+
+    profiles = read_table(spark, odd, "profile_records")
+    schema = loads.expected_schema(read_table(spark, odd, "landed_files"), "profile")
+    target, quarantine = unique_name("p"), unique_name("q")
+    status = loads.profile_quarantine(spark, profiles, schema, target, quarantine)
+    loaded = status.where("status = 'loaded'").count()
+    assert 0 < loaded < profiles.count()
+    assert spark.table(target).count() == loaded
+    assert spark.table(quarantine).count() == profiles.count() - loaded
+
+
 def test_restart_twice_loads_nothing_more(spark, sf001):
     landed = read_table(spark, sf001, "landed_files")
     records = read_table(spark, sf001, "person_records").select("file_id", "record_index", "name", "body")

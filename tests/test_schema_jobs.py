@@ -164,3 +164,17 @@ def test_schema_issue_looks_at_names_order_and_types_only():
     assert schema_issue(same, expected) is None
     assert schema_issue(turned, expected) == "field order"
     assert schema_issue(same.replace("int", "long"), expected) == "type change"
+
+
+def test_long_reference_chains_and_repeated_fields(spark):
+    # Made-up schemas: each record uses the next; one record names a field twice.
+    chain: object = "int"
+    for i in reversed(range(100)):
+        chain = {"type": "record", "name": f"r{i}", "fields": [{"name": "next", "type": chain}]}
+    twice = {"type": "record", "name": "t", "fields": [{"name": "a", "type": "int"}, {"name": "a", "type": "string"}]}
+    registry = spark.createDataFrame([(1, json.dumps(chain)), (2, json.dumps(twice))], "schema_id bigint, schema_json string")
+    from ingestflow.operators.catalog import type_closure
+
+    assert type_closure(registry).count() == 100 * 99 // 2
+    found = schema_jobs.table_schema_compat(registry, schema_jobs.table_columns_of(PERSON_SCHEMA)).where("schema_id = 2")
+    assert [tuple(r) for r in found.collect()] == [(2, None, None, None, "invalid schema")]
