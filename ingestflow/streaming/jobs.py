@@ -8,7 +8,8 @@ trigger the job runs until its query is stopped.
 
 Sinks are Spark's file and table sinks, which commit each micro-batch through
 the checkpoint, and ``foreachBatch`` writers that overwrite one folder or one
-table partition per batch id, so a replayed batch replaces its own output.
+table partition per batch number, so a replayed batch replaces its own output.
+A new checkpoint on an existing output goes on after the numbers in use.
 """
 
 from __future__ import annotations
@@ -88,9 +89,30 @@ def to_files(df: DataFrame, out: str, checkpoint: str, *, partition_by: list[str
     return w.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def per_batch(df: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None], *, mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
-    """Run ``fn(batch, batch_id)`` per micro-batch; ``fn`` must replace its output for a replayed id."""
-    w = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).outputMode(mode)
+def _is_whole(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` was completed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def _first_number(spark: SparkSession, checkpoint: str, free: Callable[[], int]) -> int:
+    """The output number of the checkpoint's first batch: ``free()`` when the checkpoint is new, then kept in it."""
+    kept = f"{checkpoint}/first_batch"
+    if not _is_whole(spark, kept):
+        spark.createDataFrame([(free(),)], "n bigint").coalesce(1).write.mode("overwrite").parquet(kept)
+    return spark.read.parquet(kept).first()[0]
+
+
+def per_batch(
+    df: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None], free: Callable[[], int], *, trigger: dict | None = None
+) -> StreamingQuery:
+    """Run ``fn(batch, number)`` per micro-batch; ``fn`` must replace its output for a replayed number.
+
+    Numbers start at ``free()``, the first one that the output does not hold
+    yet, so a new checkpoint never replaces what an earlier one wrote.
+    """
+    first = _first_number(df.sparkSession, checkpoint, free)
+    w = df.writeStream.foreachBatch(lambda batch, batch_id: fn(batch, first + batch_id)).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
@@ -121,7 +143,7 @@ def route_stream(spark: SparkSession, elements: DataFrame, out: str, checkpoint:
         finally:
             batch.unpersist()
 
-    _run(per_batch(elements, checkpoint, write, trigger=trigger))
+    _run(per_batch(elements, checkpoint, write, lambda: _free_number(spark, f"{out}/lines", "batch"), trigger=trigger))
     return collect_route_stream(spark, out)
 
 
@@ -176,7 +198,7 @@ def route_counts_windowed(
         counts = batch.groupBy(hour, parity_tag().alias("tag")).agg(F.count(F.lit(1)).alias("n"))
         counts.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
 
-    _run(per_batch(elements, checkpoint, write, trigger=trigger))
+    _run(per_batch(elements, checkpoint, write, lambda: _free_number(spark, f"{out}/updates", "batch"), trigger=trigger))
     return window_counts(spark, out)
 
 
@@ -192,6 +214,10 @@ def _folder_numbers(spark: SparkSession, root: str, key: str) -> list[int]:
     return sorted(int(p.getName().split("=", 1)[1]) for p in whole)
 
 
+def _free_number(spark: SparkSession, root: str, key: str) -> int:
+    return max(_folder_numbers(spark, root, key), default=-1) + 1
+
+
 def window_counts(spark: SparkSession, out: str) -> DataFrame:
     """The count per (window_start, tag) over all batches written by :func:`route_counts_windowed`.
 
@@ -244,7 +270,7 @@ def dedupe_stream(spark: SparkSession, elements: DataFrame, out: str, checkpoint
             fresh = fresh.join(before, "element_id", "left_anti")
         fresh.write.mode("overwrite").partitionBy("arrived_on").parquet(f"{out}/batch={batch_id}")
 
-    _run(per_batch(elements, checkpoint, write, trigger=trigger))
+    _run(per_batch(elements, checkpoint, write, lambda: _free_number(spark, out, "batch"), trigger=trigger))
     return kept().select(*elements.columns)
 
 
@@ -301,7 +327,7 @@ def load_stream(
 ) -> DataFrame:
     """Append streaming records to ``table``; rows with NULL REQUIRED fields go to ``quarantine``.
 
-    Both tables are partitioned by micro-batch id, and each batch overwrites
+    Both tables are partitioned by micro-batch number, and each batch overwrites
     only its own partition, so a batch replayed after a failure replaces what
     it wrote and every landed file is loaded exactly once.
     """
@@ -326,9 +352,14 @@ def load_stream(
             tagged.sparkSession.catalog.dropTempView(view)
             tagged.unpersist()
 
-    _run(per_batch(records, checkpoint, write, trigger=trigger))
+    def free() -> int:
+        held = spark.table(table).select(BATCH_COLUMN).union(spark.table(quarantine).select(BATCH_COLUMN))
+        return held.agg(F.coalesce(F.max(BATCH_COLUMN), F.lit(-1)) + 1).first()[0]
+
+    _run(per_batch(records, checkpoint, write, free, trigger=trigger))
     return spark.table(table).drop(BATCH_COLUMN)
 
+
 # Reference SQL (DuckDB) for the streaming jobs' final results.
 DISTINCT_ELEMENTS_SQL = "SELECT DISTINCT element_id, value, source, emitted_at, arrived_at FROM elements"
 

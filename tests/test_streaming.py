@@ -127,3 +127,30 @@ def test_half_written_snapshot_is_replaced(spark, elements, tmp_path):
     (out / "snapshots" / "upto=0").mkdir(parents=True)
     got = S.route_counts_windowed(spark, S.folder_stream(spark, landing, elements.schema), str(out), str(tmp_path / "c"))
     assert got.agg(F.sum("n")).first()[0] == elements.count()
+
+
+def test_second_checkpoint_keeps_what_the_first_wrote(spark, elements, tmp_path):
+    """Two streams with checkpoints of their own, one after the other, write to the same outputs."""
+    from ingestflow.session import unique_name
+
+    landings = [str(tmp_path / "first"), str(tmp_path / "second")]
+    for landing in landings:
+        for write in land_in_order(spark, elements, landing, 2):
+            write()
+    # Made-up records for the test.
+    people = spark.createDataFrame([(1, 0, "a", b"x"), (1, 1, None, b"y")], "file_id bigint, record_index int, name string, body binary")
+    table, quarantine = unique_name("person"), unique_name("bad")
+    for i, landing in enumerate(landings):
+        stream = lambda: S.folder_stream(spark, landing, elements.schema, files_per_batch=1)
+        at = lambda name: (str(tmp_path / name), str(tmp_path / f"{name}-checkpoint-{i}"))
+        routed = S.route_stream(spark, stream(), *at("routed"))
+        counts = S.route_counts_windowed(spark, stream(), *at("counts"))
+        kept = S.dedupe_stream(spark, stream(), *at("kept"))
+        people.write.parquet(str(tmp_path / f"people-{i}"))
+        arriving = S.folder_stream(spark, str(tmp_path / f"people-{i}"), people.schema)
+        loaded = S.load_stream(spark, arriving, table, quarantine, str(tmp_path / f"people-checkpoint-{i}"), location=str(tmp_path / "tables"))
+    assert sum(routed.counters.values()) == 2 * elements.count()
+    assert routed.rows.count() == 2 * elements.where("value % 2 in (0, 1)").count()
+    assert counts.agg(F.sum("n")).first()[0] == 2 * elements.count()
+    assert bag(kept) == bag(elements.distinct())
+    assert loaded.count() == 2 and spark.table(quarantine).count() == 2
