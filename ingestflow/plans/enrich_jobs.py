@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ingestflow.functions import concat_null_literal, null_text, signed_remainder
 from ingestflow.operators.lookup import check_unique_keys, enrich
 from ingestflow.operators.trace import trace
+from ingestflow.session import work_path
 from ingestflow.tables import read_table
 
 
@@ -35,10 +36,8 @@ def enriched_text(value: str = "value", label: str = "label") -> F.Column:
     return concat_null_literal(value, label)
 
 
-def enrich_with_label_job(spark: SparkSession, root: str) -> DataFrame:
-    """value and ``enriched`` = value followed by the label of value % 2."""
+def _enriched_values(spark: SparkSession, root: str, lookup: DataFrame) -> DataFrame:
     elements = read_table(spark, root, "elements").select("value")
-    lookup = label_lookup(spark, root)
     return enrich_mod(elements, lookup).select("value", enriched_text().alias("enriched"))
 
 
@@ -46,10 +45,19 @@ def enrich_trace(spark: SparkSession, root: str) -> DataFrame:
     """The traces of the enrichment job: each lookup row, then each enriched value."""
     lookup = label_lookup(spark, root)
     view = trace(lookup.select(F.concat(null_text("map_key"), F.lit("="), null_text("label")).alias("kv")), "LogViewLabel", "kv")
-    values = trace(enrich_with_label_job(spark, root), "LogEnrichedLabel", "enriched")
+    values = trace(_enriched_values(spark, root, lookup), "LogEnrichedLabel", "enriched")
     return view.unionByName(values)
 
 
+def enrich_with_label_job(spark: SparkSession, root: str) -> DataFrame:
+    """value and ``enriched`` = value followed by the label of value % 2.
+
+    The traces of the lookup rows and of every enriched value are stored in the job's ``enrich-trace`` folder.
+    """
+    enrich_trace(spark, root).write.parquet(work_path(spark, "enrich-trace"))
+    return _enriched_values(spark, root, label_lookup(spark, root))
+
+
 def side_map_view_job(spark: SparkSession, root: str) -> DataFrame:
     """label_map as a lookup with exactly one label per key."""
     return label_lookup(spark, root)

@@ -163,3 +163,12 @@ def test_a_large_lookup_is_read_only_where_remainders_fall(spark):
     out = enrich_mod(spark.createDataFrame([(4,), (-3,), (None,)], "value int"), labels)
     assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
     assert {(r.value, r.label) for r in out.collect()} == {(4, "l0"), (-3, "l-1"), (None, None)}
+
+
+def test_enrichment_stores_its_traces(spark, sf001, monkeypatch, tmp_path):
+    from ingestflow.plans import enrich_jobs
+
+    monkeypatch.setattr(enrich_jobs, "work_path", lambda spark, *parts: str(tmp_path / parts[-1]))
+    rows = enrich_jobs.enrich_with_label_job(spark, sf001)
+    counts = {r.label: r["count"] for r in spark.read.parquet(str(tmp_path / "enrich-trace")).groupBy("label").count().collect()}
+    assert counts == {"LogViewLabel": enrich_jobs.label_lookup(spark, sf001).count(), "LogEnrichedLabel": rows.count()}
