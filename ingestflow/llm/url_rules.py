@@ -74,7 +74,7 @@ def judge_urls(df: DataFrame, rules: DataFrame, url_col: str = "url", default: s
         url_host(F.col(url_col)).alias("_host"),
         url_path(F.col(url_col)).alias("_path"),
         F.monotonically_increasing_id().alias("_at"),
-    )
+    ).checkpoint()  # Both uses below must see the same numbers, also after a lost executor.
     digests = urls.select("_at", F.explode(F.transform(expressions, lambda e: F.sha2(e, 256))).alias("_digest"))
     found = (
         digests.withColumn("_short", F.substring("_digest", 1, PREFIX_CHARS))
