@@ -37,7 +37,7 @@ def accept_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without lines that three sources or more share beyond their first place."""
+    """All documents, without lines that three sources share, or two if they are long, beyond their first place."""
     return _documents(drop_spread_lines(docs.select(*COLUMNS)))
 
 

@@ -8,42 +8,45 @@ A spread line stays where it occurs first and goes everywhere else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestflow.tables import read_table
 
 SKETCH_BITS = 10
 NEAR = 2.0
+LONG_WORDS = 50
 
 
-def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The lines (h1, h2) that stand on ``min_sites`` distinct sites or more, with their first place.
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """The lines (h1, h2) that stand on ``min_sites`` distinct sites or more, with their sites and first place.
 
-    ``lines`` has h1, h2 (hashes of the line), site and place.
+    ``lines`` has h1, h2 (hashes of the line), site, place and min_sites, which is the same wherever a line stands.
     """
     sketched = lines.groupBy("h1", "h2").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"), F.min("place").alias("first")
-    ).where(F.col("sites") * NEAR >= min_sites).checkpoint()
-    near = sketched.where(F.col("sites") < min_sites * NEAR)
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
+        F.min("place").alias("first"),
+        F.min("min_sites").alias("min_sites"),
+    ).where(F.col("sites") * NEAR > F.col("min_sites")).checkpoint()
+    near = sketched.where(F.col("sites") < F.col("min_sites") * NEAR)
     exact = (
         lines.join(near.select("h1", "h2"), ["h1", "h2"], "left_semi")
         .select("h1", "h2", "site")
         .distinct()
         .groupBy("h1", "h2")
-        .count()
-        .where(F.col("count") >= min_sites)
+        .agg(F.count("*").alias("sites"))
     )
     return (
-        sketched.where(F.col("sites") >= min_sites * NEAR)
-        .select("h1", "h2", "first")
-        .unionByName(near.join(exact, ["h1", "h2"]).select("h1", "h2", "first"))
+        sketched.where(F.col("sites") >= F.col("min_sites") * NEAR)
+        .select("h1", "h2", "first", "sites")
+        .unionByName(near.drop("sites").join(exact, ["h1", "h2"]).where("sites >= min_sites").select("h1", "h2", "first", "sites"))
     )
 
 
 def drop_spread_lines(
     df: DataFrame,
     min_sites: int = 3,
+    min_sites_long: int = 2,
     most_removed: float = 0.5,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -51,9 +54,11 @@ def drop_spread_lines(
 ) -> DataFrame:
     """``df`` without lines that stand on ``min_sites`` sites or more, with n_lines and n_removed.
 
+    A line of more than 50 words is no chance match, and goes from ``min_sites_long`` sites on.
     The first occurrence (smallest id, then position) of each line stays.  A
     text that would lose more than ``most_removed`` of its characters is itself
-    a copy rather than a page with boilerplate, and stays whole.  Lines end at
+    a copy rather than a page with boilerplate: it keeps its long lines of fewer
+    than ``min_sites`` sites, and if that is not enough, it stays whole.  Lines end at
     a newline; blank lines always stay.  NULL texts stay NULL with 0 lines; a
     NULL site counts as one site; a NULL id sorts last.  Every row gives one
     row; columns named like the two new ones are replaced.
@@ -73,20 +78,22 @@ def drop_spread_lines(
         F.hash("line").alias("h2"),
         F.struct(F.col("id").isNull().alias("no_id"), "id", "at").alias("place"),
         (F.trim("line") == "").alias("blank"),
+        F.when(F.size(F.split("line", " +")) > LONG_WORDS, min_sites_long).otherwise(min_sites).alias("min_sites"),
     ).checkpoint()
-    spread = spread_lines(lines.where("not blank"), min_sites)
+    spread = spread_lines(lines.where("not blank"))
     gone = F.col("first").isNotNull() & (F.col("place") != F.col("first"))
+    wide = gone & (F.col("sites") >= min_sites)
+
+    def removal(which: Column) -> Column:
+        """Positions of the lines, or NULL if they make up too much of the text."""
+        lost = F.sum(F.when(which, F.col("length")).otherwise(0))
+        return F.when(lost <= most_removed * F.sum("length"), F.array_sort(F.collect_set(F.when(which, F.col("at")))))
+
     counted = (
         lines.join(spread, ["h1", "h2"], "left")
         .groupBy("id", "key")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.array_sort(F.collect_set(F.when(gone, F.col("at")))).alias("gone"),
-            F.sum(F.when(gone, F.col("length")).otherwise(0)).alias("lost"),
-            F.sum("length").alias("total"),
-        )
-        .where((F.size("gone") > 0) & (F.col("lost") <= most_removed * F.col("total")))
-        .select("id", "key", "gone")
+        .agg(F.coalesce(removal(gone), removal(wide)).alias("gone"))
+        .where(F.size("gone") > 0)
     )
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(id_col).alias("id"), key.alias("key"))
     joined = rows.alias("r").join(counted.alias("c"), F.expr("r.id <=> c.id and r.key = c.key"), "left").select(
@@ -111,6 +118,6 @@ def drop_spread_lines(
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that three sources or more share beyond their first place."""
+    """Every document without the lines that three sources share, or two if they are long, beyond their first place."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
     return drop_spread_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
