@@ -2,9 +2,11 @@
 
 Documents with the same shingle set are one node from the start, so exact
 copies cost one row each.  Signatures are cut into bands; nodes that share a
-band are candidates and form families.  Every family's full sets are compared
-in blocks of bounded size, and only the links of a spanning forest leave a
-task, however many pairs a family holds.
+band are candidates.  A family is the smallest node of a shared band and all
+nodes that share a band with it as their smallest, so every candidate pair
+meets in a family, while chains of weakly similar texts do not grow into one.
+Every family's full sets are compared in blocks of bounded size, and only the
+links of a spanning forest leave a task, however many pairs a family holds.
 """
 
 from __future__ import annotations
@@ -152,14 +154,12 @@ def near_duplicate_groups(
     )
     keyed = nodes.select("node", F.posexplode("bands").alias("band", "key")).checkpoint()
     hubs = keyed.groupBy("band", "key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    families = connected_components(
-        keyed.join(hubs, ["band", "key"]).where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    families = keyed.join(hubs, ["band", "key"]).select(F.col("hub").alias("family"), F.col("node").alias("id")).distinct().checkpoint()
+    members = blocked(families, ["family"], "id", BLOCK_SETS)
+    found = texts.join(members, "id").select("text", "id", "family", "block", "blocks").mapInArrow(
+        lambda batches: _sets(batches, width), "shingles binary, id long, family long, block int, blocks int"
     )
-    members = blocked(families, ["component"], "node", BLOCK_SETS).withColumnRenamed("node", "id")
-    found = texts.join(members, "id").select("text", "id", "component", "block", "blocks").mapInArrow(
-        lambda batches: _sets(batches, width), "shingles binary, id long, component long, block int, blocks int"
-    )
-    pairs = block_pairs(found).groupBy("component", "left", "right").applyInPandas(_verified(percent), "a long, b long")
+    pairs = block_pairs(found).groupBy("family", "left", "right").applyInPandas(_verified(percent), "a long, b long")
     groups = connected_components(pairs)
     named = nodes.select("digest", "node").join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
