@@ -71,7 +71,7 @@ def super_min_hash(sets: list[np.ndarray], registers: int) -> np.ndarray:
 
 
 def _signed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Per text the size of its shingle set, the set's digest and its band keys."""
+    """Per text the size of its shingle set, the set's digest and its band keys, which differ from band to band."""
     salt = np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64).reshape(BANDS, BAND_ROWS) * np.uint64(0xA24BAED4963EE407)
     for batch in batches:
         for start, end, data, offsets in text_chunks(batch.column(1), 1 << 18):
@@ -152,9 +152,9 @@ def near_duplicate_groups(
     nodes = signed.where("n_shingles > 0 and id is not null").groupBy("digest").agg(
         F.min("id").alias("node"), F.first("bands").alias("bands")
     )
-    keyed = nodes.select("node", F.posexplode("bands").alias("band", "key")).checkpoint()
-    hubs = keyed.groupBy("band", "key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    families = keyed.join(hubs, ["band", "key"]).select(F.col("hub").alias("family"), F.col("node").alias("id")).distinct().checkpoint()
+    keyed = nodes.select("node", F.explode("bands").alias("key")).checkpoint()
+    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    families = keyed.join(hubs, "key").select(F.col("hub").alias("family"), F.col("node").alias("id")).distinct().checkpoint()
     members = blocked(families, ["family"], "id", BLOCK_SETS)
     found = texts.join(members, "id").select("text", "id", "family", "block", "blocks").mapInArrow(
         lambda batches: _sets(batches, width), "shingles binary, id long, family long, block int, blocks int"
