@@ -68,6 +68,8 @@ def drop_spread_lines(
     broken = df.select(
         F.col(id_col).alias("id"), key.alias("key"), F.xxhash64(site_col).alias("site"), F.posexplode(F.split(text_col, "\n")).alias("at", "line")
     )
+    # Counting words is costly, and only lines of more than twice as many characters can have so many.
+    long = (F.char_length("line") > 2 * LONG_WORDS) & (F.size(F.split("line", " +")) > LONG_WORDS)
     lines = broken.select(
         "id",
         "key",
@@ -78,7 +80,7 @@ def drop_spread_lines(
         F.hash("line").alias("h2"),
         F.struct(F.col("id").isNull().alias("no_id"), "id", "at").alias("place"),
         (F.trim("line") == "").alias("blank"),
-        F.when(F.size(F.split("line", " +")) > LONG_WORDS, min_sites_long).otherwise(min_sites).alias("min_sites"),
+        F.when(long, min_sites_long).otherwise(min_sites).alias("min_sites"),
     ).checkpoint()
     spread = spread_lines(lines.where("not blank"))
     gone = F.col("first").isNotNull() & (F.col("place") != F.col("first"))
