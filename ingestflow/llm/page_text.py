@@ -1,14 +1,13 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a template.  Each page becomes a tree of element
-labels with repeated siblings folded; the most common tree of a host is its
-wrapper, and simple tree matching aligns all other trees of the host with it.
-Aligned nodes whose text is the same on every page are template; nodes whose
-text varies are slots, and those outside menus, adverts and other named
-boilerplate are content.
-
-Pages with the same tree are aligned as one, so a host of any size costs one
-aggregation, and no host is gathered in one task.
+labels with repeated siblings folded.  The most common tree of a host is its wrapper, and simple tree
+matching aligns all other trees of the host with it.  Aligned nodes whose text is
+the same on every page are template; nodes whose text varies are slots, and
+those outside menus, adverts and other named boilerplate are content.  A name
+alone drops neither the page's article nor, without one, the slot with most text.
+
+Hosts are aggregated and never gathered in one task.
 """
 
 from __future__ import annotations
@@ -63,12 +62,12 @@ HOLDS = {"ul", "ol", "dl", "table", "article", "section", "div", "body", "main"}
 
 
 class Page:
-    """The blocks of a page, (node, text), and its folded tree: labels and parents of the nodes, a parent before its children."""
+    """The elements of a page, a parent before its children, and its blocks of text, (element, text)."""
 
     def __init__(self, source: str):
-        self.labels, self.parents, self.dropped, self.article = ["#"], [-1], [False], [False]
+        self.labels, self.parents, self.tagged, self.listed, self.article = ["#"], [-1], [False], [False], [False]
         self.blocks: list[tuple[int, str]] = []
-        self._folded: dict[tuple[int, str], int] = {}
+        self._articles: list[tuple[int, bool]] = []
         self._open: list[tuple[str, int]] = [("#", 0)]
         self._text: list[str] = []
         at = 0
@@ -90,38 +89,37 @@ class Page:
                 self._start(name, rest)
         self._text.append(source[at:])
         self._end_block()
+        self.dropped = self._drops()
 
     def _end_block(self) -> None:
         text = " ".join(html.unescape("".join(self._text)).split())
         self._text.clear()
         if text:
-            node = next(n for name, n in reversed(self._open) if name in BLOCKS or name == "#" or self.dropped[n])
-            self.blocks.append((node, text))
+            self.blocks.append((self._open[-1][1], text))
 
     def _start(self, name: str, rest: str) -> None:
         names = set(_NAME.findall(" ".join("".join(m) for m in _ATTRIBUTE.findall(rest)).lower())) if "=" in rest else set()
-        parent = self._open[-1][1]
-        inside = self.article[parent]
-        drops = (name in BOILERPLATE and not (name == "header" and inside)) or bool(names & BOILERPLATE_NAMES and name not in ("html", "body", "article", "main"))
-        if name in BLOCKS or drops:
+        tagged = name in BOILERPLATE and not (name == "header" and self.article[self._open[-1][1]])
+        named = bool(names & BOILERPLATE_NAMES)
+        listed = named and name not in ("html", "body", "article", "main")
+        if name in BLOCKS or tagged or listed:
             self._end_block()
             if name in BLOCKS:
                 self._close_implied(name)
         if name in EMPTY:
             return
-        if name in BLOCKS or drops:
-            parent = self._open[-1][1]
-            label = " ".join([name, *sorted(names)])
-            node = self._folded.get((parent, label))
-            if node is None:
-                node = self._folded[parent, label] = len(self.labels)
-                self.labels.append(label)
-                self.parents.append(parent)
-                self.dropped.append(drops or self.dropped[parent])
-                self.article.append(name in ("article", "main") or self.article[parent])
-            self._open.append((name, node))
+        parent = self._open[-1][1]
+        if name in BLOCKS or tagged or listed:
+            self._open.append((name, len(self.labels)))
+            if name in ("article", "main"):
+                self._articles.append((len(self.labels), named))
+            self.labels.append(" ".join([name, *sorted(names)]))
+            self.parents.append(parent)
+            self.tagged.append(tagged or self.tagged[parent])
+            self.listed.append(listed)
+            self.article.append(name in ("article", "main") or self.article[parent])
         else:
-            self._open.append((name, self._open[-1][1]))
+            self._open.append((name, parent))
 
     def _close_implied(self, name: str) -> None:
         for i in range(len(self._open) - 1, 0, -1):
@@ -141,16 +139,74 @@ class Page:
                 del self._open[i:]
                 return
 
-    def tree(self) -> str:
-        """The folded tree as text: equal for pages of the same structure."""
-        return json.dumps([self.labels, self.parents], ensure_ascii=False, separators=(",", ":"))
-
-    def content(self, template: set[int]) -> str:
-        """The text of all content blocks, in page order, without the nodes of ``template``."""
-        scoped = any(self.article[n] and not self.dropped[n] for n, _ in self.blocks)
-        return "\n".join(
-            text for n, text in self.blocks if not self.dropped[n] and n not in template and (self.article[n] or not scoped)
-        )
+    def _above(self, node: int) -> Iterator[int]:
+        """The elements around ``node``, from the inside."""
+        while (node := self.parents[node]) >= 0:
+            yield node
+
+    def _drops(self, main: set[int] = frozenset()) -> list[bool]:
+        """For each element whether its tag or a listed word, its own or that of an element around it, drops it.
+
+        A listed word does not drop what is around an element of ``main``, nor
+        what is around an article, unless another article stands outside.
+        """
+        kept = {n for m in main for n in (m, *self._above(m))}
+        if self._articles and any(self.listed):
+            filled = {n for block, _ in self.blocks if not self.tagged[block] for n in (block, *self._above(block))}
+            articles = [(n, named) for n, named in self._articles if n in filled]
+            # Reader comments are often articles too: those with a listed word count only if the page has no other text.
+            held = kept | self._around([n for n, named in articles if not named])
+            dropped = self._inherit(held)
+            if all(dropped[n] for n, _ in self.blocks):
+                dropped = self._inherit(kept | self._around([n for n, _ in articles]))
+            return dropped
+        return self._inherit(kept)
+
+    def _around(self, articles: list[int]) -> set[int]:
+        """Listed elements that hold an article while no other article stands outside of them."""
+        above = {n: [0, *(x for x in self._above(n) if self.listed[x])] for n in articles}
+        nearest = {n: max(listed) for n, listed in above.items()}
+        held = set()
+        for element in {x for listed in above.values() for x in listed if x}:
+            around = set(self._above(element))
+            if not any(nearest[n] in around and n not in around for n in articles):
+                held.add(element)
+        return held
+
+    def _inherit(self, kept: set[int]) -> list[bool]:
+        dropped: list[bool] = []
+        for n, parent in enumerate(self.parents):
+            dropped.append(self.tagged[n] or (self.listed[n] and n not in kept) or (parent >= 0 and dropped[parent]))
+        return dropped
+
+    def fold(self) -> tuple[str, list[int]]:
+        """The tree as text, equal for pages of the same structure, and the node of each element: siblings with the same label are one."""
+        labels, parents, nodes = ["#"], [-1], [0]
+        known: dict[tuple[int, str], int] = {}
+        for n in range(1, len(self.labels)):
+            label = self.labels[n]
+            parent = nodes[self.parents[n]]
+            node = known.setdefault((parent, label), len(labels))
+            if node == len(labels):
+                labels.append(label)
+                parents.append(parent)
+            nodes.append(node)
+        return json.dumps([labels, parents], ensure_ascii=False, separators=(",", ":")), nodes
+
+    def content(self, template: set[int] = frozenset(), main: set[int] = frozenset()) -> str:
+        """The text of all content blocks, in page order, without the elements of ``template``.
+
+        Without an article, the elements of ``main`` are content whatever words are around them.
+        """
+        dropped = self.dropped
+        scoped = any(self.article[n] and not dropped[n] for n, _ in self.blocks)
+        if main and not scoped:
+            dropped = self._drops(main)
+        return "\n".join(text for n, text in self.blocks if not dropped[n] and n not in template and (self.article[n] or not scoped))
+
+    def whole(self) -> int:
+        """Digest of the content, or of all text outside menus and the like if listed words drop everything."""
+        return _digest(self.content() or "\n".join(text for n, text in self.blocks if not self.tagged[n]))
 
 
 @lru_cache(maxsize=4096)
@@ -206,52 +262,79 @@ def _digest(text: str) -> int:
 
 
 def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page its host, tree, digest of each node's text and digest of the whole."""
+    """Per page its host, tree, digest and length of each node's text and digest of the whole."""
     for batch in batches:
-        trees, nodes, wholes = [], [], []
+        trees, nodes, sizes, wholes = [], [], [], []
         for source in batch.column(1).to_pylist():
             page = Page(source or "")
-            texts: list[list[str]] = [[] for _ in page.labels]
-            for node, text in page.blocks:
-                texts[node].append(text)
-            nodes.append([_digest("\n".join(t)) if t else None for t in texts])
-            trees.append(page.tree())
-            wholes.append(_digest(page.content(set())))
+            tree, node_of = page.fold()
+            texts: dict[int, list[str]] = {}
+            size: dict[int, int] = {}
+            for n, text in page.blocks:
+                texts.setdefault(node_of[n], []).append(text)
+                size[node_of[n]] = size.get(node_of[n], 0) + (0 if page.tagged[n] else len(text))
+            trees.append(tree)
+            nodes.append([(n, _digest("\n".join(t))) for n, t in texts.items()])
+            sizes.append([size[n] for n in texts])
+            wholes.append(page.whole())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(trees, pa.string()), pa.array(nodes, pa.list_(pa.int64())), pa.array(wholes, pa.int64())],
-            names=["host", "tree", "nodes", "whole"],
+            [
+                batch.column(0),
+                pa.array(trees, pa.string()),
+                pa.array([[n for n, _ in x] for x in nodes], pa.list_(pa.int32())),
+                pa.array([[d for _, d in x] for x in nodes], pa.list_(pa.int64())),
+                pa.array(sizes, pa.list_(pa.int64())),
+                pa.array(wholes, pa.int64()),
+            ],
+            names=["host", "tree", "nodes", "digests", "sizes", "whole"],
         )
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page and node that the wrapper has too: host, slot, digest and length of its text, digest of the whole page."""
     for batch in batches:
-        to = [match_trees(t, w)[n] for t, w, n in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True)]
-        yield pa.RecordBatch.from_arrays([*batch.columns[1:2], *batch.columns[3:], pa.array(to, pa.int32())], names=["wrapper", *batch.schema.names[3:], "slot"])
+        at, slots, digests, sizes, wholes = [], [], [], [], []
+        for i, (tree, wrapper, nodes, texts, lengths, whole) in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)):
+            to = match_trees(tree, wrapper)
+            for node, text, length in zip(nodes, texts, lengths, strict=True):
+                if to[node] >= 0:
+                    at.append(i)
+                    slots.append(to[node])
+                    digests.append(text)
+                    sizes.append(length)
+                    wholes.append(whole)
+        columns = [batch.column(0).take(pa.array(at, pa.int32())), pa.array(slots, pa.int32()), *(pa.array(x, pa.int64()) for x in (digests, sizes, wholes))]
+        yield pa.RecordBatch.from_arrays(columns, names=["host", "slot", "digest", "size", "whole"])
+
+
+def _few(hosts: DataFrame) -> DataFrame:
+    """``hosts``, computed once and broadcast unless there are very many."""
+    hosts = hosts.checkpoint()
+    return F.broadcast(hosts) if hosts.count() <= BROADCAST_HOSTS else hosts
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """host, wrapper and template (its constant nodes) from rows of (host, html)."""
-    parsed = pages.mapInArrow(_trees, "host string, tree string, nodes array<long>, whole long").checkpoint()
+    """Per host its wrapper, template (constant nodes) and main (the varying node with most text)."""
+    parsed = pages.mapInArrow(
+        _trees, "host string, tree string, nodes array<int>, digests array<long>, sizes array<long>, whole long"
+    ).checkpoint()
     common = parsed.groupBy("host", "tree").count()
-    wrappers = common.groupBy("host").agg(F.max(F.struct("count", "tree")).getField("tree").alias("wrapper"))
+    wrappers = _few(common.groupBy("host").agg(F.max(F.struct("count", "tree")).getField("tree").alias("wrapper")))
     contents = parsed.select("host", "whole").distinct().groupBy("host").agg(F.count("*").alias("contents"))
-    texts = (
-        parsed.select("host", "tree", F.posexplode("nodes").alias("node", "digest"))
-        .where("digest is not null")
-        .groupBy("host", "tree", "node")
-        .agg(F.count("*").alias("pages"), F.min("digest").alias("low"), F.max("digest").alias("high"))
-    )
+    constant = F.col("low") == F.col("high")
     slots = (
-        texts.join(wrappers, "host")
-        .select("tree", "wrapper", "node", "host", "pages", "low", "high")
-        .mapInArrow(_aligned, "wrapper string, host string, pages long, low long, high long, slot int")
-        .where("slot >= 0")
+        parsed.join(wrappers, "host")
+        .select("host", "tree", "wrapper", "nodes", "digests", "sizes", "whole")
+        .mapInArrow(_aligned, "host string, slot int, digest long, size long, whole long")
         .groupBy("host", "slot")
-        .agg(F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .agg(F.count("*").alias("pages"), F.min("digest").alias("low"), F.max("digest").alias("high"), F.sum("size").alias("size"))
         .join(contents, "host")
-        .where((F.col("low") == F.col("high")) & (F.least("pages", "contents") >= TEMPLATE_PAGES))
+        .where(F.least("pages", "contents") >= TEMPLATE_PAGES)
         .groupBy("host")
-        .agg(F.collect_set("slot").alias("template"))
+        .agg(
+            F.collect_set(F.when(constant, F.col("slot"))).alias("template"),
+            F.max(F.when(~constant & (F.col("size") > 0), F.struct("size", "slot"))).getField("slot").alias("main"),
+        )
     )
     return wrappers.join(slots, "host")
 
@@ -259,13 +342,18 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for source, wrapper, template in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
+        for source, wrapper, template, main in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
             page = Page(source or "")
-            constant: set[int] = set()
-            if template:
-                slots = set(template)
-                constant = {n for n, slot in enumerate(match_trees(page.tree(), wrapper)) if slot in slots}
-            texts.append(page.content(constant))
+            if wrapper is None:
+                texts.append(page.content())
+                continue
+            tree, node_of = page.fold()
+            to = match_trees(tree, wrapper)
+            constant = set(template)
+            slots = [to[node] for node in node_of]
+            texts.append(
+                page.content({n for n, slot in enumerate(slots) if slot in constant}, {n for n, slot in enumerate(slots) if slot == main})
+            )
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])
 
 
@@ -279,12 +367,10 @@ def extract_text(df: DataFrame, url_col: str = "url", html_col: str = "html") ->
     """
     kept = [c for c in df.columns if c not in ("text", html_col)]
     host = url_host(F.col(url_col))
-    wrappers = host_wrappers(df.select(host.alias("host"), F.col(html_col).alias("html"))).checkpoint()
-    if wrappers.count() <= BROADCAST_HOSTS:
-        wrappers = F.broadcast(wrappers)
+    wrappers = _few(host_wrappers(df.select(host.alias("host"), F.col(html_col).alias("html"))))
     row = F.struct(*[F.col(f"`{c}`") for c in kept])
     rows = df.select(row.alias("row"), F.col(html_col).alias("html"), host.alias("host"))
-    joined = rows.join(wrappers, "host", "left").select("row", "html", "wrapper", "template")
+    joined = rows.join(wrappers, "host", "left").select("row", "html", "wrapper", "template", "main")
     schema = f"row {joined.schema['row'].dataType.simpleString()}, text string"
     return joined.mapInArrow(_extract, schema).select("row.*", "text")
 
