@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ingestflow.llm.url_rules import url_host
 from ingestflow.tables import read_table
 
-# A node is template only if this many pages with this many different contents agree on it.
+# A node is template only if the pages that have it, with this many different contents at least, agree on it.
 TEMPLATE_PAGES = 8
 BROADCAST_HOSTS = 10_000
 
@@ -320,16 +320,14 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     ).checkpoint()
     common = parsed.groupBy("host", "tree").count()
     wrappers = _few(common.groupBy("host").agg(F.max(F.struct("count", "tree")).getField("tree").alias("wrapper")))
-    contents = parsed.select("host", "whole").distinct().groupBy("host").agg(F.count("*").alias("contents"))
     constant = F.col("low") == F.col("high")
     slots = (
         parsed.join(wrappers, "host")
         .select("host", "tree", "wrapper", "nodes", "digests", "sizes", "whole")
         .mapInArrow(_aligned, "host string, slot int, digest long, size long, whole long")
         .groupBy("host", "slot")
-        .agg(F.count("*").alias("pages"), F.min("digest").alias("low"), F.max("digest").alias("high"), F.sum("size").alias("size"))
-        .join(contents, "host")
-        .where(F.least("pages", "contents") >= TEMPLATE_PAGES)
+        .agg(F.count_distinct("whole").alias("contents"), F.min("digest").alias("low"), F.max("digest").alias("high"), F.sum("size").alias("size"))
+        .where(F.col("contents") >= TEMPLATE_PAGES)
         .groupBy("host")
         .agg(
             F.collect_set(F.when(constant, F.col("slot"))).alias("template"),
