@@ -1,7 +1,8 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a template.  Each page becomes a tree of element
-labels with repeated siblings folded.  The most common tree of a host is its wrapper, and simple tree
+labels.  Repeated siblings are folded, except those whose text most pages of the
+host have there.  The most common tree of a host is its wrapper, and simple tree
 matching aligns all other trees of the host with it.  Aligned nodes whose text is
 the same on every page are template; nodes whose text varies are slots, and
 those outside menus, adverts and other named boilerplate are content.  A name
@@ -179,12 +180,27 @@ class Page:
             dropped.append(self.tagged[n] or (self.listed[n] and n not in kept) or (parent >= 0 and dropped[parent]))
         return dropped
 
-    def fold(self) -> tuple[str, list[int]]:
-        """The tree as text, equal for pages of the same structure, and the node of each element: siblings with the same label are one."""
+    def texts(self) -> dict[int, tuple[int, int]]:
+        """For each element with text of its own, digests of its path of labels and of path and text."""
+        own: dict[int, list[str]] = {}
+        for n, text in self.blocks:
+            own.setdefault(n, []).append(text)
+        paths = [0]
+        for n in range(1, len(self.labels)):
+            paths.append(_path(paths[self.parents[n]], self.labels[n]))
+        return {n: (paths[n], _digest(f"{paths[n]} " + "\n".join(t))) for n, t in own.items()}
+
+    def fold(self, recurring: set[int]) -> tuple[str, list[int]]:
+        """The tree as text, equal for pages of the same structure, and the node of each element.
+
+        Siblings with the same label are one node, except those whose text is in ``recurring``: each such text has its own.
+        """
+        texts = self.texts() if recurring else {}
         labels, parents, nodes = ["#"], [-1], [0]
         known: dict[tuple[int, str], int] = {}
         for n in range(1, len(self.labels)):
-            label = self.labels[n]
+            text = texts.get(n, (0, 0))[1]
+            label = f"{self.labels[n]} ={text}" if text in recurring else self.labels[n]
             parent = nodes[self.parents[n]]
             node = known.setdefault((parent, label), len(labels))
             if node == len(labels):
@@ -261,20 +277,42 @@ def _digest(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
+@lru_cache(maxsize=65536)
+def _path(parent: int, label: str) -> int:
+    return _digest(f"{parent} {label}")
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page and text of an element (host, path, text, whole), and one row with text 0 per path."""
+    for batch in batches:
+        at, paths, texts, wholes = [], [], [], []
+        for i, source in enumerate(batch.column(1).to_pylist()):
+            page = Page(source or "")
+            found = set(page.texts().values())
+            found |= {(path, 0) for path, _ in found}
+            at += [i] * len(found)
+            wholes += [page.whole()] * len(found)
+            paths += [path for path, _ in found]
+            texts += [text for _, text in found]
+        columns = [batch.column(0).take(pa.array(at, pa.int32())), *(pa.array(x, pa.int64()) for x in (paths, texts, wholes))]
+        yield pa.RecordBatch.from_arrays(columns, names=["host", "path", "text", "whole"])
+
+
 def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per page its host, tree, digest and length of each node's text and digest of the whole."""
     for batch in batches:
         trees, nodes, sizes, wholes = [], [], [], []
-        for source in batch.column(1).to_pylist():
+        for source, recurring in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
             page = Page(source or "")
-            tree, node_of = page.fold()
+            tree, node_of = page.fold(set(recurring or ()))
             texts: dict[int, list[str]] = {}
             size: dict[int, int] = {}
             for n, text in page.blocks:
                 texts.setdefault(node_of[n], []).append(text)
                 size[node_of[n]] = size.get(node_of[n], 0) + (0 if page.tagged[n] else len(text))
             trees.append(tree)
-            nodes.append([(n, _digest("\n".join(t))) for n, t in texts.items()])
+            # A recurring text may stand on a page twice and is still the same.
+            nodes.append([(n, _digest("\n".join(dict.fromkeys(t)))) for n, t in texts.items()])
             sizes.append([size[n] for n in texts])
             wholes.append(page.whole())
         yield pa.RecordBatch.from_arrays(
@@ -313,11 +351,28 @@ def _few(hosts: DataFrame) -> DataFrame:
     return F.broadcast(hosts) if hosts.count() <= BROADCAST_HOSTS else hosts
 
 
+def recurring_texts(pages: DataFrame) -> DataFrame:
+    """host and recurring: texts that most different pages with such an element have in it, from rows of (host, html)."""
+    counted = (
+        pages.mapInArrow(_texts, "host string, path long, text long, whole long")
+        .groupBy("host", "path", "text")
+        .agg(F.count_distinct("whole").alias("contents"))
+        .where(F.col("contents") >= TEMPLATE_PAGES)
+        .checkpoint()
+    )
+    paths = counted.where("text = 0").select("host", "path", F.col("contents").alias("all"))
+    return counted.where("text != 0").join(paths, ["host", "path"]).where("2 * contents > all").groupBy("host").agg(F.collect_set("text").alias("recurring"))
+
+
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """Per host its wrapper, template (constant nodes) and main (the varying node with most text)."""
-    parsed = pages.mapInArrow(
-        _trees, "host string, tree string, nodes array<int>, digests array<long>, sizes array<long>, whole long"
-    ).checkpoint()
+    """Per host its recurring texts, wrapper, template (constant nodes) and main (the varying node with most text)."""
+    recurring = _few(recurring_texts(pages))
+    parsed = (
+        pages.join(recurring, "host", "left")
+        .select("host", "html", "recurring")
+        .mapInArrow(_trees, "host string, tree string, nodes array<int>, digests array<long>, sizes array<long>, whole long")
+        .checkpoint()
+    )
     common = parsed.groupBy("host", "tree").count()
     wrappers = _few(common.groupBy("host").agg(F.max(F.struct("count", "tree")).getField("tree").alias("wrapper")))
     constant = F.col("low") == F.col("high")
@@ -334,18 +389,18 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
             F.max(F.when(~constant & (F.col("size") > 0), F.struct("size", "slot"))).getField("slot").alias("main"),
         )
     )
-    return wrappers.join(slots, "host")
+    return wrappers.join(slots, "host").join(recurring, "host", "left").select("host", "wrapper", "template", "main", "recurring")
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for source, wrapper, template, main in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+        for source, wrapper, template, main, recurring in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
             page = Page(source or "")
             if wrapper is None:
                 texts.append(page.content())
                 continue
-            tree, node_of = page.fold()
+            tree, node_of = page.fold(set(recurring or ()))
             to = match_trees(tree, wrapper)
             constant = set(template)
             slots = [to[node] for node in node_of]
@@ -368,7 +423,7 @@ def extract_text(df: DataFrame, url_col: str = "url", html_col: str = "html") ->
     wrappers = _few(host_wrappers(df.select(host.alias("host"), F.col(html_col).alias("html"))))
     row = F.struct(*[F.col(f"`{c}`") for c in kept])
     rows = df.select(row.alias("row"), F.col(html_col).alias("html"), host.alias("host"))
-    joined = rows.join(wrappers, "host", "left").select("row", "html", "wrapper", "template", "main")
+    joined = rows.join(wrappers, "host", "left").select("row", "html", "wrapper", "template", "main", "recurring")
     schema = f"row {joined.schema['row'].dataType.simpleString()}, text string"
     return joined.mapInArrow(_extract, schema).select("row.*", "text")
 
