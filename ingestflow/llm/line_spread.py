@@ -47,7 +47,7 @@ def drop_spread_lines(
     df: DataFrame,
     min_sites: int = 3,
     min_sites_long: int = 2,
-    most_removed: float = 0.5,
+    least_own: float = 0.05,
     id_col: str = "doc_id",
     text_col: str = "text",
     site_col: str = "source",
@@ -56,9 +56,10 @@ def drop_spread_lines(
 
     A line of more than 50 words is no chance match, and goes from ``min_sites_long`` sites on.
     The first occurrence (smallest id, then position) of each line stays.  A
-    text that would lose more than ``most_removed`` of its characters is itself
-    a copy rather than a page with boilerplate: it keeps its long lines of fewer
-    than ``min_sites`` sites, and if that is not enough, it stays whole.  Lines end at
+    text that would keep less than ``least_own`` of its characters is itself a
+    copy rather than a page with boilerplate: it keeps its long lines of fewer
+    than ``min_sites`` sites, and if that is not enough, it stays whole.  All
+    others lose their spread lines, however many those are.  Lines end at
     a newline; blank lines always stay.  NULL texts stay NULL with 0 lines; a
     NULL site counts as one site; a NULL id sorts last.  Every row gives one
     row; columns named like the two new ones are replaced.
@@ -87,9 +88,10 @@ def drop_spread_lines(
     wide = gone & (F.col("sites") >= min_sites)
 
     def removal(which: Column) -> Column:
-        """Positions of the lines, or NULL if they make up too much of the text."""
-        lost = F.sum(F.when(which, F.col("length")).otherwise(0))
-        return F.when(lost <= most_removed * F.sum("length"), F.array_sort(F.collect_set(F.when(which, F.col("at")))))
+        """Positions of the lines, or NULL if next to nothing else is in the text."""
+        length = F.when(F.col("blank"), 0).otherwise(F.col("length"))
+        own = F.sum(F.when(which, 0).otherwise(length))
+        return F.when(own >= least_own * F.sum(length), F.array_sort(F.collect_set(F.when(which, F.col("at")))))
 
     counted = (
         lines.join(spread, ["h1", "h2"], "left")
