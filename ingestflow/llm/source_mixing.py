@@ -100,8 +100,8 @@ def mix_sources(
         )
 
     blocks = in_blocks(narrow).groupBy("source", "block", "source_size", "target").agg(F.sum("size").alias("block_size"))
-    # How often the whole source is drawn, and the words still missing then.
-    rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    # How often the whole source is drawn, and the words still missing then.  One without words is drawn once if all others are.
+    rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(int(least >= 1))
     order = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "source", "block"), "block")
     before = F.coalesce(F.sum("block_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     drawn = (
