@@ -14,4 +14,7 @@ table it is meant for.
 * ``url_rules``            allow and block rules for URLs
 * ``vector_duplicates``    near-duplicate embeddings by rotated binary codes
 * ``page_text``            main text of web pages by wrapper induction
+* ``vector_whitening``     principal components of embeddings, scaled to variance 1
+* ``token_alignment``      how two tokenizers divide the same texts, with corpus-wide pair counts
+* ``window_packing``       documents packed into training windows without padding
 """
