@@ -30,10 +30,10 @@ def _print_counters() -> None:
 def _load_files(files: str, table: str, schema: str | None) -> int:
     from pyspark.sql import SparkSession
 
-    from ingestflow.plans.loads import PERSON_SCHEMA, load_avro_files
+    from ingestflow.plans.loads import load_avro_files
 
     spark = SparkSession.builder.appName("ingestflow-load_avro_files").getOrCreate()
-    text = spark.read.text(schema, wholetext=True).first()[0] if schema else PERSON_SCHEMA
+    text = spark.read.text(schema, wholetext=True).first()[0] if schema else None
     load_avro_files(spark, files, table, avro_schema=text)
     return 0
 
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=0, help="print the first N rows instead of writing")
     parser.add_argument("--files", help="load_avro_files: path or glob of the Avro files to load")
     parser.add_argument("--table", help="load_avro_files: catalog table to append to")
-    parser.add_argument("--schema", help="load_avro_files: file with the Avro record schema; person records by default")
+    parser.add_argument("--schema", help="load_avro_files: file with the Avro record schema; by default the schemas inside the files")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--tune", action="store_true", help="size shuffle and scan partitions from the input size")
     args = parser.parse_args(argv)

@@ -6,7 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ingestflow.plans import enrich_jobs, exports, loads, monitoring, routing_jobs, schema_jobs
+from ingestflow.plans import (
+    body_formats,
+    enrich_jobs,
+    exports,
+    history,
+    loads,
+    merge_report,
+    monitoring,
+    routing_jobs,
+    schema_jobs,
+)
 from ingestflow.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -17,6 +27,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_read_back": loads.load_read_back_job,
     "table_append": loads.table_append_job,
     "load_reconciliation": loads.load_reconciliation_job,
+    "body_format_load": body_formats.body_format_load_job,
+    "merge_partition_report": merge_report.merge_partition_report_job,
+    "profile_history": history.profile_history_job,
     "profile_load": loads.profile_load_job,
     "profile_load_quarantine": loads.profile_load_quarantine_job,
     "route_to_text": routing_jobs.route_to_text_job,

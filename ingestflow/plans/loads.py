@@ -9,6 +9,7 @@ load from the load log, or merge re-delivered files by key.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,7 @@ from ingestflow.functions import utf8_safe
 from ingestflow.operators.conform import conform_plan
 from ingestflow.operators.lookup import fits_broadcast
 from ingestflow.operators.routing import report_counters
+from ingestflow.operators.schema_merge import file_schemas, merged_schema
 from ingestflow.session import remove_work_folder, unique_name, work_path
 from ingestflow.sources.avro import avro_schema_for, nullable_fields, read_avro, write_avro
 from ingestflow.sources.tables import append_table, create_partitioned, overwrite_partition, replace_partitions
@@ -66,13 +68,17 @@ def load_avro_records(
 
 
 def load_avro_files(
-    spark: SparkSession, files: str, table: str, *, avro_schema: str = PERSON_SCHEMA, location: str | None = None
+    spark: SparkSession, files: str, table: str, *, avro_schema: str | None = None, location: str | None = None
 ) -> DataFrame:
     """Append the records of existing Avro files to ``table``; return the table's rows.
 
     ``files`` is a path or glob (``landing/person/**/*.avro``).  The table's columns and descriptions follow
-    from ``avro_schema``; a NULL in a REQUIRED field fails the load and appends nothing.
+    from ``avro_schema``, by default from the schemas inside the files: a column is NULLABLE if it is in any of
+    them or missing from one.  A field whose type differs between files, or a NULL in a REQUIRED field, fails the
+    load and appends nothing.
     """
+    if avro_schema is None:
+        avro_schema = json.dumps(merged_schema(r["schema_json"] for r in file_schemas(spark, files).collect()))
     scanned = read_avro(spark, files, nullable_fields(avro_schema))
     plan = conform_plan(avro_schema, scanned.schema)
     append_table(scanned.select(*plan.checked_columns()), table, path=location, descriptions=plan.descriptions)
@@ -282,7 +288,7 @@ UNDATED = "none"
 
 def path_date(path: str = "path") -> F.Column:
     """The ``yyyy-mm-dd`` folder of a landing path, or ``none`` when it has none."""
-    d = F.regexp_extract(F.col(path), r"/(\d{4}-\d{2}-\d{2})/", 1)
+    d = F.regexp_extract(F.col(path), r"(?:^|/)(\d{4}-\d{2}-\d{2})/", 1)
     return F.when(d == "", F.lit(UNDATED)).otherwise(d)
 
 

@@ -115,30 +115,18 @@ def file_flags(landed: DataFrame) -> DataFrame:
     )
 
 
-def _join_files(per_file: DataFrame, files: DataFrame, how: str) -> DataFrame:
-    """Join a per-file aggregate to file metadata.
-
-    For an inner join the metadata is broadcast when a bounded count shows it
-    is small.  A left join keeps every file, so only the aggregate side could
-    be broadcast; Spark does that itself when its size estimate allows.
-    """
-    if how == "inner" and fits_broadcast(files):
-        files = F.broadcast(files)
-    return files.join(per_file, "file_id", how)
-
-
 def records_per_batch_date(landed: DataFrame, records: DataFrame) -> DataFrame:
     """Person records per batch date, with late and re-delivered records counted apart.
 
-    Records are counted per file first, so the join and the final grouping
-    see one row per file rather than one per record.
+    Every person file counts, those without records as well.  Records are
+    counted per file first, so the join and the final grouping see one row per
+    file rather than one per record.
     """
     per_file = records.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
-    files = file_flags(landed)
-    joined = _join_files(per_file, files, "inner")
-    return joined.groupBy("batch_date").agg(
-        F.countDistinct("file_id").alias("files"),
-        F.sum("n").cast("bigint").alias("records"),
+    files = file_flags(landed.where(F.col("subject") == "person"))
+    return files.join(per_file, "file_id", "left").groupBy("batch_date").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("records"),
         F.coalesce(F.sum(F.when(F.col("late"), F.col("n"))), F.lit(0)).cast("bigint").alias("late_records"),
         F.coalesce(F.sum(F.when(F.col("redelivered"), F.col("n"))), F.lit(0)).cast("bigint").alias("redelivered_records"),
     )
@@ -160,7 +148,7 @@ def body_decode_report(landed: DataFrame, records: DataFrame, subject: str = "pe
         F.max(F.length("body")).cast("int").alias("max_body_bytes"),
     )
     files = landed.where(F.col("subject") == subject).select("file_id", "path")
-    joined = _join_files(per_file, files, "left")
+    joined = files.join(per_file, "file_id", "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "file_id",
@@ -317,12 +305,12 @@ WITH f AS (
   SELECT file_id, batch_date,
     epoch_us(landed_at) - epoch_us(CAST(batch_date AS TIMESTAMP)) > 86400e6 AS late,
     row_number() OVER (PARTITION BY path ORDER BY landed_at, file_id) > 1 AS redelivered
-  FROM landed_files
+  FROM landed_files WHERE subject = 'person'
 ), n AS (SELECT file_id, count(*) AS n FROM person_records GROUP BY file_id)
-SELECT batch_date, CAST(count(DISTINCT file_id) AS BIGINT) AS files, CAST(sum(n) AS BIGINT) AS records,
+SELECT batch_date, CAST(count(*) AS BIGINT) AS files, CAST(coalesce(sum(n), 0) AS BIGINT) AS records,
   CAST(coalesce(sum(n) FILTER (WHERE late), 0) AS BIGINT) AS late_records,
   CAST(coalesce(sum(n) FILTER (WHERE redelivered), 0) AS BIGINT) AS redelivered_records
-FROM f JOIN n USING (file_id) GROUP BY batch_date
+FROM f LEFT JOIN n USING (file_id) GROUP BY batch_date
 """
 
 BODY_DECODE_REPORT_SQL = """

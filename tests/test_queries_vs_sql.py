@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from ingestflow.plans import enrich_jobs, exports, loads, monitoring, routing_jobs
+from ingestflow.plans import enrich_jobs, exports, history, loads, merge_report, monitoring, routing_jobs
 from ingestflow.streaming import jobs as streams
 from tests.compare import assert_same_bag, duck
 
@@ -19,6 +19,8 @@ CASES = {
     "avro_load_merge": (loads.avro_load_merge_job, loads.MERGED_ROWS_SQL),
     "table_append": (loads.table_append_job, loads.APPENDED_TWICE_SQL),
     "load_reconciliation": (loads.load_reconciliation_job, loads.RESUMED_LOAD_RECONCILIATION_SQL),
+    "merge_partition_report": (merge_report.merge_partition_report_job, merge_report.MERGED_PARTITION_SIZES_SQL),
+    "profile_history": (history.profile_history_job, history.PROFILE_VERSIONS_SQL),
     "profile_load_quarantine": (loads.profile_load_quarantine_job, loads.PROFILE_STATUS_SQL),
     "route_to_text": (routing_jobs.route_to_text_job, routing_jobs.PARITY_LINES_SQL),
     "text_sink": (routing_jobs.text_sink_job, routing_jobs.PARITY_LINES_SQL),
@@ -90,7 +92,7 @@ def test_repeated_lookup_key_fails(spark, odd, name):
         job(spark, odd).collect()
 
 
-TIME_JOBS = ["route_counts_by_day", "late_files", "records_per_batch_date", "route_counts_windowed", "avro_roundtrip_profile"]
+TIME_JOBS = ["merge_partition_report", "route_counts_by_day", "late_files", "records_per_batch_date", "route_counts_windowed", "avro_roundtrip_profile"]
 
 
 @pytest.mark.parametrize("name", TIME_JOBS)
