@@ -116,6 +116,11 @@ def _optional(node: Any) -> tuple[bool, Any]:
     return True, rest[0] if len(rest) == 1 else rest
 
 
+def _or_null(node: Any) -> Any:
+    rest = _optional(node)[1]
+    return ["null", *rest] if isinstance(rest, list) else ["null", rest]
+
+
 def merge_types(a: Any, b: Any, path: str) -> Any:
     """The type that reads values written as ``a`` or as ``b``."""
     (a_null, a), (b_null, b) = _optional(a), _optional(b)
@@ -130,9 +135,7 @@ def merge_types(a: Any, b: Any, path: str) -> Any:
         merged = {"type": "array", "items": merge_types(a["items"], b["items"], path)}
     else:
         raise SchemaConflict(path, (json.dumps(a), json.dumps(b)))
-    if not (a_null or b_null):
-        return merged
-    return ["null", *merged] if isinstance(merged, list) else ["null", merged]
+    return _or_null(merged) if a_null or b_null else merged
 
 
 def merge_records(a: dict[str, Any], b: dict[str, Any], prefix: str = "") -> dict[str, Any]:
@@ -140,7 +143,7 @@ def merge_records(a: dict[str, Any], b: dict[str, Any], prefix: str = "") -> dic
     fields = {}
     for name in sorted(a["fields"].keys() | b["fields"].keys()):
         pair = [r["fields"][name] for r in (a, b) if name in r["fields"]]
-        kind = merge_types(pair[0]["type"], pair[1]["type"] if len(pair) == 2 else ["null", pair[0]["type"]], prefix + name)
+        kind = merge_types(pair[0]["type"], pair[1]["type"], prefix + name) if len(pair) == 2 else _or_null(pair[0]["type"])
         fields[name] = {"type": kind, "doc": min((f["doc"] for f in pair if f["doc"] is not None), default=None)}
     return {"type": "record", "fields": fields}
 
@@ -155,10 +158,12 @@ def _named(node: Any, name: str) -> Any:
         return {"type": "array", "items": _named(node["items"], name)}
     if node["type"] != "record":
         return node
-    fields = [
-        {"name": n, "type": _named(f["type"], f"{name}_{n}")} | ({} if f["doc"] is None else {"doc": f["doc"]})
-        for n, f in node["fields"].items()
-    ]
+    fields = []
+    for n, f in node["fields"].items():
+        # Files without the field read as its default.
+        default = {"default": None} if isinstance(f["type"], list) and f["type"][0] == "null" else {}
+        doc = {} if f["doc"] is None else {"doc": f["doc"]}
+        fields.append({"name": n, "type": _named(f["type"], f"{name}_{n}"), **default, **doc})
     return {"type": "record", "name": name, "fields": fields}
 
 

@@ -78,7 +78,10 @@ def load_avro_files(
     load and appends nothing.
     """
     if avro_schema is None:
-        avro_schema = json.dumps(merged_schema(r["schema_json"] for r in file_schemas(spark, files).collect()))
+        texts = [r["schema_json"] for r in file_schemas(spark, files).collect()]
+        if not texts:
+            raise FileNotFoundError(f"no Avro file matches {files}")
+        avro_schema = json.dumps(merged_schema(texts))
     scanned = read_avro(spark, files, nullable_fields(avro_schema))
     plan = conform_plan(avro_schema, scanned.schema)
     append_table(scanned.select(*plan.checked_columns()), table, path=location, descriptions=plan.descriptions)
