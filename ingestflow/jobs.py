@@ -11,12 +11,16 @@ from ingestflow.plans import (
     enrich_jobs,
     exports,
     history,
+    load_overlap,
     loads,
     merge_report,
     monitoring,
+    name_typos,
     routing_jobs,
+    same_content,
     schema_jobs,
 )
+from ingestflow.streaming import alarms
 from ingestflow.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -68,6 +72,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_body_quantiles": monitoring.approx_body_quantiles_job,
     "landing_codec_report": monitoring.landing_codec_report_job,
     "load_latency": monitoring.load_latency_job,
+    "load_overlap": load_overlap.load_overlap_job,
+    "same_content_files": same_content.same_content_files_job,
+    "name_typos": name_typos.name_typos_job,
+    "missing_delivery_alarm": alarms.missing_delivery_alarm_job,
     "profile_to_json": exports.profile_to_json_job,
     "avro_sink": exports.avro_sink_job,
     "avro_roundtrip_profile": exports.avro_roundtrip_profile_job,

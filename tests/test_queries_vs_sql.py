@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from ingestflow.plans import enrich_jobs, exports, history, loads, merge_report, monitoring, routing_jobs
+from ingestflow.plans import enrich_jobs, exports, history, load_overlap, loads, merge_report, monitoring, routing_jobs, same_content
+from ingestflow.streaming import alarms
 from ingestflow.streaming import jobs as streams
 from tests.compare import assert_same_bag, duck
 
@@ -21,6 +22,9 @@ CASES = {
     "load_reconciliation": (loads.load_reconciliation_job, loads.RESUMED_LOAD_RECONCILIATION_SQL),
     "merge_partition_report": (merge_report.merge_partition_report_job, merge_report.MERGED_PARTITION_SIZES_SQL),
     "profile_history": (history.profile_history_job, history.PROFILE_VERSIONS_SQL),
+    "load_overlap": (load_overlap.load_overlap_job, load_overlap.MOST_RUNNING_PER_HOUR_SQL),
+    "same_content_files": (same_content.same_content_files_job, same_content.FILES_BY_CONTENT_SQL),
+    "missing_delivery_alarm": (alarms.missing_delivery_alarm_job, alarms.GAPS_BETWEEN_DELIVERIES_SQL),
     "profile_load_quarantine": (loads.profile_load_quarantine_job, loads.PROFILE_STATUS_SQL),
     "route_to_text": (routing_jobs.route_to_text_job, routing_jobs.PARITY_LINES_SQL),
     "text_sink": (routing_jobs.text_sink_job, routing_jobs.PARITY_LINES_SQL),
@@ -92,7 +96,7 @@ def test_repeated_lookup_key_fails(spark, odd, name):
         job(spark, odd).collect()
 
 
-TIME_JOBS = ["merge_partition_report", "route_counts_by_day", "late_files", "records_per_batch_date", "route_counts_windowed", "avro_roundtrip_profile"]
+TIME_JOBS = ["load_overlap", "missing_delivery_alarm", "merge_partition_report", "route_counts_by_day", "late_files", "records_per_batch_date", "route_counts_windowed", "avro_roundtrip_profile"]
 
 
 @pytest.mark.parametrize("name", TIME_JOBS)
