@@ -183,6 +183,13 @@ def pending_files(landed: DataFrame, log: DataFrame, subject: str = "person") ->
 RUN_COLUMN = "load_run"
 
 
+def _run_holding(spark: SparkSession, table: str, files: DataFrame) -> int | None:
+    """The latest run that put rows of ``files`` into ``table``, if any did."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return spark.table(table).join(small_side(files), "file_id", "left_semi").agg(F.max(RUN_COLUMN)).first()[0]
+
+
 def restart_load(
     spark: SparkSession,
     landed: DataFrame,
@@ -198,19 +205,22 @@ def restart_load(
     ``log_table``, so running again loads nothing.
 
     Both tables are partitioned by the run, numbered by the highest log entry
-    before it.  The log changes last: a run that stopped earlier left its
-    number free, and the next one takes it and replaces both partitions.
+    before it.  The log changes last: a run that stopped earlier left rows of
+    files that are still pending, and the next one takes its number and
+    replaces both partitions, whatever others have logged in between.
     """
     log = spark.table(log_table)
-    run = log.agg(F.max("entry_id")).first()[0] or 0
+    logged = log.agg(F.max("entry_id")).first()[0] or 0
     run_files = pending_files(landed, log).distinct().checkpoint()
+    stopped = [_run_holding(spark, table, run_files) for table in (target, quarantine)]
+    run = max((r for r in stopped if r is not None), default=logged)
     rows = records.select("file_id", "record_index", *PERSON_COLUMNS).join(small_side(run_files), "file_id", "left_semi")
     any_null = _any_null(PERSON_COLUMNS)
     bad = rows.where(any_null).withColumn("reason", required_failures(rows, PERSON_COLUMNS))
     overwrite_partition(rows.where(~any_null), target, RUN_COLUMN, run, path=work_path(spark, "tables", target))
     overwrite_partition(bad, quarantine, RUN_COLUMN, run, path=work_path(spark, "tables", quarantine))
     entries = run_files.select(
-        (F.lit(run) + 1 + F.monotonically_increasing_id()).alias("entry_id"),
+        (F.lit(logged) + 1 + F.monotonically_increasing_id()).alias("entry_id"),
         "file_id",
         F.lit("succeeded").alias("status"),
         F.current_timestamp().alias("started_at"),

@@ -163,12 +163,14 @@ def test_restart_after_a_stop_is_exact(spark, monkeypatch, stopped_before):
             loads.restart_load(spark, landed, records, log, target, quarantine)
         except KeyboardInterrupt:
             pass
+    # Another job logs a failure in the meantime.
+    append_table(spark.table(log).where("entry_id = 8").withColumn("entry_id", F.lit(50).cast("bigint")), log)
     loads.restart_load(spark, landed, records, log, target, quarantine)
     good = Counter((r.file_id, r.record_index, r.name) for r in spark.table(target).collect())
     assert good == Counter({(2, 0, "a"): 1, (3, 1, "c"): 2})
     bad = sorted((r.file_id, r.record_index, r.reason) for r in spark.table(quarantine).collect())
     assert bad == [(2, 1, "name is null"), (3, 0, "body is null")]
-    assert sorted(r.file_id for r in spark.table(log).where("entry_id > 8").collect()) == [2, 3]
+    assert sorted(r.file_id for r in spark.table(log).where("entry_id > 8 and status = 'succeeded'").collect()) == [2, 3]
     assert loads.pending_files(landed, spark.table(log)).count() == 0
 
 
