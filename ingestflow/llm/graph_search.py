@@ -10,6 +10,7 @@ long, so that the nearest by distance have the largest inner product.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ from ingestflow.llm.vector_duplicates import matrix, usable
 from ingestflow.tables import read_table
 
 SHARD_ROWS = 8192
+# From so many vectors on, shards grow with the square root of their number, as every query visits every shard.
+GROWING_FROM = 1_000_000
 QUERY_ROWS = 50_000
 DEGREE = 32
 BUILD_BEAM = 64
@@ -178,6 +181,12 @@ def _packed(batches: Iterator[pa.RecordBatch], dims: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["id", "vector"])
 
 
+def shard_count(vectors: int) -> int:
+    """Into how many shards to deal ``vectors`` points."""
+    rows = SHARD_ROWS * max(1.0, (vectors / GROWING_FROM) ** 0.5)
+    return max(1, math.ceil(vectors / rows))
+
+
 def nearest_neighbours(
     df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -203,7 +212,7 @@ def nearest_neighbours(
         .agg(F.min("id").alias("node"), F.collect_set("id").alias("ids"))
     )
     size = rows.agg(F.max(F.size("vector")), F.approx_count_distinct("digest"), F.count(F.when(F.col("asks"), 1))).first()
-    dims, shards, parts = size[0] or 1, max(1, -(-size[1] // SHARD_ROWS)), max(1, -(-size[2] // QUERY_ROWS))
+    dims, shards, parts = size[0] or 1, shard_count(size[1]), max(1, -(-size[2] // QUERY_ROWS))
     points = rows.groupBy("digest").agg(F.min("id").alias("id"), F.first("vector").alias("vector")).select("id", "vector")
 
     def packed(some: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 LEAST_BLOCKS = 64
 ROWS_PER_BLOCK = 100_000
 BROADCAST_SOURCES = 100_000
+# Texts of a shard are dealt to so many parts, which Spark spreads over as many tasks as a shuffle has.
+PARTS_PER_SHARD = 4096
 
 
 def source_targets(sizes: DataFrame, weights: list[int], share: float, least: float, most: float) -> DataFrame:
@@ -153,25 +155,22 @@ def draw_texts(mixed: DataFrame, text_col: str = "text") -> DataFrame:
     in place of size, source_size, target, taken and copies.
     """
     rest = [c for c in mixed.columns if c not in ("size", "source_size", "target", "taken", "copies", text_col, "shard")]
-    copies = mixed.select(*[F.col(f"`{c}`") for c in rest], text_col, "size", F.explode("copies").alias("_copy"))
+    row = F.struct(*[F.col(f"`{c}`") for c in rest])
+    copies = mixed.select(row.alias("row"), F.col(text_col).alias("text"), "size", F.explode("copies").alias("copy"))
     # Words keep the white space that follows them, so the cut text is a true prefix.
-    pieces = F.split(text_col, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.when(F.col(text_col).rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    cut = F.array_join(F.slice(pieces, F.lit(1), (F.col("_copy.words") + lead).cast("int")), "")
+    pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
+    cut = F.array_join(F.slice(pieces, F.lit(1), (F.col("copy.words") + lead).cast("int")), "")
+    text = F.when(F.col("copy.words") == F.col("size"), F.col("text")).otherwise(cut)
     return (
-        copies.select(
-            *[F.col(f"`{c}`") for c in rest],
-            F.when(F.col("_copy.words") == F.col("size"), F.col(text_col)).otherwise(cut).alias(text_col),
-            F.col("_copy.shard").alias("shard"),
-            F.col("_copy.order").alias("_order"),
-        )
-        .repartition("shard", F.pmod("_order", F.lit(16)))
-        .sortWithinPartitions("shard", "_order")
-        .drop("_order")
+        copies.select("row", text.alias("text"), F.col("copy.shard").alias("shard"), F.col("copy.order").alias("order"))
+        .repartition("shard", F.pmod("order", F.lit(PARTS_PER_SHARD)))
+        .sortWithinPartitions("shard", "order")
+        .select("row.*", F.col("text").alias(text_col), "shard")
     )
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words that the mix takes of every document: weights 5, 2, 1 in turn, 150% of all words, each at most twice."""
+    """Words that the mix takes of every document, and the shard of each copy: weights 5, 2, 1 in turn, 150% of all words, each at most twice."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", word_count("text").alias("size")).checkpoint()
-    return mix_sources(docs, [5, 2, 1]).select("doc_id", "size", "source_size", "target", "taken")
+    return mix_sources(docs, [5, 2, 1]).select("doc_id", "size", "source_size", "target", "taken", "copies")
