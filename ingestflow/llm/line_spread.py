@@ -16,16 +16,19 @@ from ingestflow.tables import read_table
 SKETCH_BITS = 10
 NEAR = 2.0
 LONG_WORDS = 50
+# A line is common if it makes up a thousandth of all lines or more, so there are at most a thousand.
+COMMON = 1000
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
-    """The lines (h1, h2) that stand on ``min_sites`` distinct sites or more, with their sites and first place.
+    """The lines (h1, h2) that stand on ``min_sites`` distinct sites or more, with their sites, copies and first place.
 
     ``lines`` has h1, h2 (hashes of the line), site, place and min_sites, which is the same wherever a line stands.
     """
     sketched = lines.groupBy("h1", "h2").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
         F.min("place").alias("first"),
+        F.count("*").alias("copies"),
         F.min("min_sites").alias("min_sites"),
     ).where(F.col("sites") * NEAR > F.col("min_sites")).checkpoint()
     near = sketched.where(F.col("sites") < F.col("min_sites") * NEAR)
@@ -38,11 +41,27 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         sketched.where(F.col("sites") >= F.col("min_sites") * NEAR)
-        .select("h1", "h2", "first", "sites")
-        .unionByName(near.drop("sites").join(exact, ["h1", "h2"]).where("sites >= min_sites").select("h1", "h2", "first", "sites"))
+        .select("h1", "h2", "first", "sites", "copies")
+        .unionByName(near.drop("sites").join(exact, ["h1", "h2"]).where("sites >= min_sites").select("h1", "h2", "first", "sites", "copies"))
     )
 
 
+def with_spread(lines: DataFrame, spread: DataFrame) -> DataFrame:
+    """``lines`` with first and sites of those in ``spread``, else NULL.
+
+    Common lines are looked up in a broadcast and then go through the join of the
+    others under keys of their own, so they gather in no task.
+    """
+    spread = spread.checkpoint()
+    common = F.col("copies") * COMMON >= lines.count()
+    few = spread.where(common).select("h1", "h2", F.struct("first", "sites").alias("common"))
+    known = lines.join(F.broadcast(few), ["h1", "h2"], "left")
+    found = F.col("common").isNotNull()
+    spaced = known.withColumn("h1", F.when(found, F.xxhash64("id", "at")).otherwise(F.col("h1"))).withColumn("h2", F.when(~found, F.col("h2")))
+    joined = spaced.join(spread.where(~common).select("h1", "h2", F.struct("first", "sites").alias("rare")), ["h1", "h2"], "left")
+    return joined.withColumn("spread", F.coalesce("common", "rare")).select("id", "key", "at", "length", "place", "blank", "spread.*")
+
+
 def drop_spread_lines(
     df: DataFrame,
     min_sites: int = 3,
@@ -83,7 +102,6 @@ def drop_spread_lines(
         (F.trim("line") == "").alias("blank"),
         F.when(long, min_sites_long).otherwise(min_sites).alias("min_sites"),
     ).checkpoint()
-    spread = spread_lines(lines.where("not blank"))
     gone = F.col("first").isNotNull() & (F.col("place") != F.col("first"))
     wide = gone & (F.col("sites") >= min_sites)
 
@@ -94,7 +112,7 @@ def drop_spread_lines(
         return F.when(own >= least_own * F.sum(length), F.array_sort(F.collect_set(F.when(which, F.col("at")))))
 
     counted = (
-        lines.join(spread, ["h1", "h2"], "left")
+        with_spread(lines, spread_lines(lines.where("not blank")))
         .groupBy("id", "key")
         .agg(F.coalesce(removal(gone), removal(wide)).alias("gone"))
         .where(F.size("gone") > 0)
