@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from ingestflow.plans import enrich_jobs, exports, history, load_overlap, loads, merge_report, monitoring, routing_jobs, same_content
+from ingestflow.plans import enrich_jobs, exports, history, load_overlap, loads, merge_report, monitoring, name_keys, routing_jobs, same_content
 from ingestflow.streaming import alarms
 from ingestflow.streaming import jobs as streams
 from tests.compare import assert_same_bag, duck
@@ -21,6 +21,7 @@ CASES = {
     "table_append": (loads.table_append_job, loads.APPENDED_TWICE_SQL),
     "load_reconciliation": (loads.load_reconciliation_job, loads.RESUMED_LOAD_RECONCILIATION_SQL),
     "merge_partition_report": (merge_report.merge_partition_report_job, merge_report.MERGED_PARTITION_SIZES_SQL),
+    "name_key_load": (name_keys.name_key_load_job, name_keys.NUMBERED_NAMES_SQL),
     "profile_history": (history.profile_history_job, history.PROFILE_VERSIONS_SQL),
     "load_overlap": (load_overlap.load_overlap_job, load_overlap.MOST_RUNNING_PER_HOUR_SQL),
     "same_content_files": (same_content.same_content_files_job, same_content.FILES_BY_CONTENT_SQL),
