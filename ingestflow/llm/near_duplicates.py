@@ -5,8 +5,10 @@ copies cost one row each.  Signatures are cut into bands; nodes that share a
 band are candidates.  A family is the smallest node of a shared band and all
 nodes that share a band with it as their smallest, so every candidate pair
 meets in a family, while chains of weakly similar texts do not grow into one.
-Every family's full sets are compared in blocks of bounded size, and only the
-links of a spanning forest leave a task, however many pairs a family holds.
+Every member of a large family is first compared with its centre, the member
+that shares most bands with the others; two that are linked with it need no
+comparison with each other.  What is left is compared on full sets in blocks of bounded size,
+and only the links of a spanning forest leave a task, however many pairs a family holds.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestflow.llm.blocks import block_pairs, blocked, forest
+from ingestflow.llm.blocks import blocked, forest
 from ingestflow.llm.components import connected_components
 from ingestflow.llm.shingles import mixed, shingle_sets, text_chunks
 from ingestflow.tables import read_table
@@ -28,6 +30,8 @@ from ingestflow.tables import read_table
 BANDS = 25
 BAND_ROWS = 5
 BLOCK_SETS = 768
+# Members are five numbers each, so this many take 40 MB; more of them are shuffled.
+BROADCAST_MEMBERS = 1_000_000
 _COLUMNS = 8192
 
 
@@ -132,6 +136,55 @@ def _verified(percent: int):
     return links
 
 
+def _near_centre(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Whether each set is linked with that of its family's centre."""
+    for batch in batches:
+        linked = []
+        for own, other in zip(batch.column(0), batch.column(1), strict=True):
+            a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (own, other))
+            common = len(np.intersect1d(a, b, assume_unique=True))
+            linked.append(100 * common >= percent * (len(a) + len(b) - common))
+        yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(linked, pa.bool_())], names=[*batch.schema.names[2:], "linked"])
+
+
+def linked_with_centre(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """id, family, centre and linked for all ``members`` (id, family, weight, block, blocks) of large families.
+
+    The centre's set is sent to every block of its family, so no task gets a whole family.
+    """
+    centres = members.groupBy("family", "blocks").agg(F.max(F.struct("weight", "id")).getField("id").alias("id"))
+    if members.count() <= BROADCAST_MEMBERS:
+        members, centres = F.broadcast(members), F.broadcast(centres)
+    central = texts.join(centres, "id").select("text", F.col("id").alias("centre"), "family", "blocks")
+    central = central.mapInArrow(lambda batches: _sets(batches, width), "shingles binary, centre long, family long, blocks int")
+    central = central.select(F.col("shingles").alias("central"), "centre", "family", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    own = texts.join(members, "id").select("text", "id", "family", "block").mapInArrow(
+        lambda batches: _sets(batches, width), "shingles binary, id long, family long, block int"
+    )
+    compared = own.join(central, ["family", "block"]).select("shingles", "central", "id", "family", "centre").mapInArrow(
+        lambda batches: _near_centre(batches, percent), "id long, family long, centre long, linked boolean"
+    )
+    # An id may stand for several texts: it is done with only if all of them are linked.
+    return compared.groupBy("id", "family", "centre").agg(F.min("linked").alias("linked"), F.max("linked").alias("any"))
+
+
+def block_pairs_left(members: DataFrame, rows: int) -> DataFrame:
+    """``members`` (id, family, linked) once for every pair of blocks (left <= right) they must be compared in.
+
+    Blocks hold about ``rows`` members, linked or not.  No two blocks of linked members meet.
+    """
+    open_ = F.count_if(~F.col("linked"))
+    counts = members.groupBy("family").agg(
+        F.ceil(open_ / rows).cast("int").alias("open"), F.ceil(F.count_if("linked") / rows).cast("int").alias("done")
+    ).where("open > 0")
+    number = F.xxhash64("id")
+    block = F.when(F.col("linked"), F.col("open") + F.pmod(number, F.greatest("done", F.lit(1)))).otherwise(F.pmod(number, F.col("open"))).cast("int")
+    last = F.when(F.col("linked"), F.col("open")).otherwise(F.col("open") + F.col("done")) - 1
+    return members.join(counts, "family").select("id", "family", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other")).select(
+        "id", "family", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
+    )
+
+
 def near_duplicate_groups(
     df: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -154,12 +207,17 @@ def near_duplicate_groups(
     )
     keyed = nodes.select("node", F.explode("bands").alias("key")).checkpoint()
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    families = keyed.join(hubs, "key").select(F.col("hub").alias("family"), F.col("node").alias("id")).distinct().checkpoint()
+    families = keyed.join(hubs, "key").groupBy(F.col("hub").alias("family"), F.col("node").alias("id")).agg(F.sum("n").alias("weight")).checkpoint()
     members = blocked(families, ["family"], "id", BLOCK_SETS)
-    found = texts.join(members, "id").select("text", "id", "family", "block", "blocks").mapInArrow(
-        lambda batches: _sets(batches, width), "shingles binary, id long, family long, block int, blocks int"
+    central = linked_with_centre(texts, members.where("blocks > 1").checkpoint(), width, percent).checkpoint()
+    left = members.where("blocks = 1").select("id", "family", F.lit(False).alias("linked")).union(central.select("id", "family", "linked"))
+    # Blocks are dealt before the texts join, and texts are cut into shingles once per family.
+    meetings = block_pairs_left(left, BLOCK_SETS).groupBy("id", "family").agg(F.collect_list(F.struct("left", "right")).alias("pairs"))
+    found = texts.join(meetings, "id").select("text", "id", "family", "pairs").mapInArrow(
+        lambda batches: _sets(batches, width), "shingles binary, id long, family long, pairs array<struct<left:int,right:int>>"
     )
-    pairs = block_pairs(found).groupBy("family", "left", "right").applyInPandas(_verified(percent), "a long, b long")
+    pairs = found.select("shingles", "id", "family", F.inline("pairs")).groupBy("family", "left", "right").applyInPandas(_verified(percent), "a long, b long")
+    pairs = pairs.union(central.where("any").select("id", "centre"))
     groups = connected_components(pairs)
     named = nodes.select("digest", "node").join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")

@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from ingestflow.llm import graph_search
+from ingestflow.llm import graph_search, near_duplicates
 from ingestflow.llm.balanced_shards import shard_by_bytes
 from ingestflow.llm.line_spread import drop_spread_lines
 from ingestflow.llm.sentencepiece_codec import Codec, read_model
@@ -134,3 +134,36 @@ def test_encoding_with_a_character_map(text):
     ids, starts, ends = Codec(model).encode(text)
     assert ids.tolist() == sentencepiece.SentencePieceProcessor(model_proto=model).encode(text)
     assert (starts <= ends).all() and (np.diff(starts) >= 0).all() and (not len(ends) or ends[-1] <= len(text.encode()))
+
+
+def test_large_groups_of_near_copies(spark, monkeypatch):
+    """Groups equal those of all pairs, with far fewer comparisons once most members are near a centre."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 16)
+    pick = random.Random(8)
+    base = [f"w{pick.randrange(10**6)}" for _ in range(200)]
+    texts = []
+    for i in range(400):
+        text = list(base)
+        # Two in three differ from the base in a few words, the others in so many that they may be far from all.
+        for _ in range(pick.randrange(1, 6) if i % 3 else pick.randrange(6, 14)):
+            text[pick.randrange(len(text))] = f"x{pick.randrange(10**6)}"
+        texts.append(" ".join(text))
+    sets = [{tuple(w[k : k + 3]) for k in range(len(w) - 2)} for w in (t.split() for t in texts)]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if group[a] != group[b] and 100 * common >= 85 * (len(sets[a]) + len(sets[b]) - common):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(df, width=3, percent=85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+
+    members = spark.range(4000).select("id", F.lit(1).cast("long").alias("family"), (F.col("id") >= 40).alias("linked"))
+    meetings = near_duplicates.block_pairs_left(members, 16)
+    # Every member meets the 40 unlinked ones, and linked ones meet in no block of their own.
+    assert meetings.count() < 4000 * 10
+    pairs = meetings.groupBy("left", "right").agg(F.collect_set("id").alias("ids")).collect()
+    met = {(a, b) for r in pairs for a in r.ids if a < 40 for b in r.ids}
+    assert len(met) == 40 * 4000
