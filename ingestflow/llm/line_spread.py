@@ -78,7 +78,8 @@ def drop_spread_lines(
     text that would keep less than ``least_own`` of its characters is itself a
     copy rather than a page with boilerplate: it keeps its long lines of fewer
     than ``min_sites`` sites, and if that is not enough, it stays whole.  All
-    others lose their spread lines, however many those are.  Lines end at
+    others lose their spread lines, however many those are; with a ``least_own``
+    of 0, copies do too.  Lines end at
     a newline; blank lines always stay.  NULL texts stay NULL with 0 lines; a
     NULL site counts as one site; a NULL id sorts last.  Every row gives one
     row; columns named like the two new ones are replaced.
@@ -140,6 +141,6 @@ def drop_spread_lines(
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that three sources share, or two if they are long, beyond their first place."""
+    """Every document, copies included, without the lines that three sources share, or two if they are long, beyond their first place."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
-    return drop_spread_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+    return drop_spread_lines(docs, least_own=0.0).select("doc_id", "n_lines", "n_removed", "text")

@@ -82,12 +82,16 @@ def test_shards_are_as_equal_as_groups_allow(spark):
     assert all(len(shards) == 1 for shards in shard_of.values())
 
 
-def test_shared_lines_leave_all_but_their_first_place(spark):
+@pytest.mark.parametrize("copies", [False, True])
+def test_shared_lines_leave_all_but_their_first_place(spark, copies):
+    """Texts of nothing but shared lines lose them too if no part of a text must be its own."""
     pick = random.Random(5)
     shared = [f"shared line {i}" for i in range(30)]
     rows = []
     for i in range(120):
         lines = [*pick.sample(shared, pick.randrange(6)), "", f"own text of page {i} " * 20]
+        if copies and i % 4 == 1:
+            lines = shared[i % 7 :]
         pick.shuffle(lines)
         rows.append((i, "\n".join(lines), f"site {pick.randrange(4)}" if i % 3 else "site 0"))
     sites, first = defaultdict(set), {}
@@ -95,7 +99,8 @@ def test_shared_lines_leave_all_but_their_first_place(spark):
         for at, line in enumerate(text.split("\n")):
             sites[line].add(site)
             first.setdefault(line, (i, at))
-    found = drop_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = drop_spread_lines(df, least_own=0.0) if copies else drop_spread_lines(df)
     for r in found.collect():
         lines = rows[r["doc_id"]][1].split("\n")
         left = [x for at, x in enumerate(lines) if not x or len(sites[x]) < 3 or first[x] == (r["doc_id"], at)]
