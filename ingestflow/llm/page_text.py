@@ -29,7 +29,7 @@ from ingestflow.llm.url_rules import url_host
 from ingestflow.tables import read_table
 
 # A node is template only if the pages that have it, with this many different contents at least, agree on it.
-TEMPLATE_PAGES = 8
+TEMPLATE_PAGES = 3
 BROADCAST_HOSTS = 10_000
 
 _MARKUP = re.compile(
