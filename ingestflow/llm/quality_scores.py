@@ -17,7 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ingestflow.tables import read_table
 
@@ -68,54 +68,76 @@ class _Measure:
         return 1.0, max(-0.05, min(0.05, difference)), SOFTENING / size, min(0.3, small / size)
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """A trained dictionary, or the joined texts where there are too few to train one."""
-    samples = [w for text in texts for w in _windows(text)]
+def _dictionary(samples: list[bytes]) -> bytes:
+    """A trained dictionary, or the joined samples where there are too few to train one."""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
         return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
-def fit_model(texts: list[str], labels: list[int], share_good: float) -> QualityModel:
-    """Fit on texts with labels 0 and 1; ``share_good`` is the share of label 1 where scores will be used."""
-    halves = [[[t for t, y in zip(texts, labels, strict=True) if y == label][part::2] for part in (0, 1)] for label in (0, 1)]
-    dictionaries = (_dictionary(halves[0][0]), _dictionary(halves[1][0]))
-    prior = min(max(share_good, 0.001), 0.999)
-    if not halves[0][1] or not halves[1][1]:
-        return QualityModel(dictionaries, (float(np.log(prior / (1 - prior))), 0.0, 0.0, 0.0))
+def _spread_windows(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Per text (quality, text) up to ``most`` windows, evenly spread over its whole length."""
+    for batch in batches:
+        found = [_windows(text.as_py()) for text in batch.column(1)]
+        found = [w if len(w) <= most else [w[i * len(w) // most] for i in range(most)] for w in found]
+        at = pa.array(np.repeat(np.arange(len(found)), [len(w) for w in found]), pa.int32())
+        windows = pa.array([w for text in found for w in text], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(at), windows], names=["quality", "window"])
+
+
+def _measured(batches: Iterator[pa.RecordBatch], dictionaries: tuple[bytes, bytes]) -> Iterator[pa.RecordBatch]:
+    """Per text (quality, text) its features."""
     measure = _Measure(dictionaries)
-    x = np.array([measure(t) for label in (0, 1) for t in halves[label][1]])
-    y = np.repeat([0.0, 1.0], [len(halves[0][1]), len(halves[1][1])])
-    cost = np.where(y == 1, prior / len(halves[1][1]), (1 - prior) / len(halves[0][1])) * len(y)
-    scale = np.maximum(np.abs(x).max(axis=0), 1e-9)
-    x /= scale
+    for batch in batches:
+        features = pa.array([measure(text.as_py()) for text in batch.column(1)], pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), features], names=["quality", "features"])
+
+
+def calibrate(features: np.ndarray, labels: np.ndarray, share_good: float) -> tuple[float, ...]:
+    """Weights of a logistic regression; ``share_good`` is the share of label 1 where scores will be used."""
+    prior = min(max(share_good, 0.001), 0.999)
+    good = int(labels.sum())
+    if good in (0, len(labels)):
+        return (float(np.log(prior / (1 - prior))), 0.0, 0.0, 0.0)
+    cost = np.where(labels == 1, prior / good, (1 - prior) / (len(labels) - good)) * len(labels)
+    scale = np.maximum(np.abs(features).max(axis=0), 1e-9)
+    x = features / scale
     w = np.zeros(x.shape[1])
     ridge = 1e-3 * np.eye(len(w))
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (cost * (y - p)) - ridge @ w
+        slope = x.T @ (cost * (labels - p)) - ridge @ w
         w = w + np.linalg.solve((x * (cost * p * (1 - p))[:, None]).T @ x + ridge, slope)
-    return QualityModel(dictionaries, tuple((w / scale).tolist()))
+    return tuple((w / scale).tolist())
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> QualityModel:
+def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000, per_text: int = 32) -> QualityModel:
     """Fit a model on up to ``per_label`` labelled documents of each label, picked by a hash of their id.
 
-    ``labels`` has doc_id and quality; rows with a NULL in either, or another
-    quality than 0 and 1, are not used.
+    Every other one gives up to ``per_text`` windows to its label's dictionary;
+    the rest are measured whole, in the tasks that read them, to calibrate the
+    scores.  ``labels`` has doc_id and quality; rows with a NULL in either, or
+    another quality than 0 and 1, are not used.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
-    picked = None
+    picked = []
     for label in (0, 1):
         some = known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
-        picked = some if picked is None else picked.union(some)
-    # At most 2 * per_label ids are broadcast, and as many texts come to the driver.
-    rows = docs.where("text is not null").join(F.broadcast(picked), "doc_id").select("doc_id", "text", "quality").collect()
-    rows.sort(key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["text"]))
+        picked += [(*row, i % 2) for i, row in enumerate(some.collect())]
+    # At most 2 * per_label ids are broadcast.
+    parts = docs.sparkSession.createDataFrame(picked, StructType([*known.schema.fields, StructField("part", IntegerType())]))
+    texts = docs.where("text is not null").join(F.broadcast(parts), "doc_id").select("quality", "text", "part").checkpoint()
+    to_learn, to_measure = (texts.where(F.col("part") == part).select("quality", "text") for part in (0, 1))
+    windows = to_learn.mapInArrow(lambda batches: _spread_windows(batches, per_text), "quality int, window binary").collect()
+    windows.sort(key=lambda r: (zlib.crc32(r["window"]), r["window"]))
+    dictionaries = tuple(_dictionary([bytes(r["window"]) for r in windows if r["quality"] == label]) for label in (0, 1))
+    measured = to_measure.mapInArrow(lambda batches: _measured(batches, dictionaries), "quality int, features array<double>").collect()
+    measured.sort()
+    features = np.array([r["features"] for r in measured])
     share = counts.get(1, 0) / sum(counts.values()) if counts else 0.5
-    return fit_model([r["text"] for r in rows], [r["quality"] for r in rows], share)
+    return QualityModel(dictionaries, calibrate(features, np.array([r["quality"] for r in measured]), share))
 
 
 def score_texts(df: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
