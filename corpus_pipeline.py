@@ -7,7 +7,7 @@ never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestflow.llm.line_spread import drop_spread_lines
@@ -44,10 +44,14 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates: five-word shingles, similarity of 0.8 or more.
 
-    Documents without words have no duplicates and stay, as do rows with a NULL id.
+    Rows are told apart by id and text, so an id that stands for two texts can lose
+    one and keep the other.  Of rows with equal id and text one stays, also if
+    either is NULL.  Other documents without words have no duplicates and stay.
     """
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    rows = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row"))
+    dropped = near_duplicate_groups(rows, id_col="row").where("not kept").select("row")
+    repeat = F.row_number().over(Window.partitionBy("row", "doc_id").orderBy("lang", "source"))
+    return rows.join(dropped, "row", "left_anti").withColumn("repeat", repeat).where("repeat = 1").select(*COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

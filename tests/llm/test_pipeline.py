@@ -30,3 +30,15 @@ def test_all_stages(spark, tmp_path):
     assert max(times.values()) <= 2 and sum(i in times for i in copies) == 1
     assert sum(i in times for i in clean) >= 0.95 * len(clean)
     assert sum(i % 3 == 0 and i not in copies for i in times) <= 0.05 * 200
+
+
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    """Repeated rows, and ids that stand for a copied and a clean text, made up for the test."""
+    first, second, third = (" ".join(f"{mark}{i}" for i in range(60)) for mark in "abc")
+    near = first + " more"
+    texts = [(1, first), (2, near), (2, second), (3, third), (3, third), (4, None), (4, None), (5, ""), (6, ""), (None, first), (None, "x y")]
+    docs = spark.createDataFrame([(i, t, "en", None, 0) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path)).collect()]
+    assert sum(t in (first, near) for _, t in kept) == 1
+    rest = Counter((i, t) for i, t in kept if t not in (first, near))
+    assert rest == Counter([(2, second), (3, third), (4, None), (5, ""), (6, ""), (None, "x y")])
