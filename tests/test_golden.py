@@ -27,9 +27,9 @@ def ints(spark, values):
 
 
 def test_words_are_traced_once(spark):
-    df = spark.createDataFrame([("hello",), ("jdd",), ("conf",)], "value string")
+    df = spark.createDataFrame([("amber",), ("maple",), ("river",)], "value string")
     got = sorted(r.message for r in trace(df, "words", "value").collect())
-    assert got == ["[words] processing conf", "[words] processing hello", "[words] processing jdd"]
+    assert got == ["[words] processing amber", "[words] processing maple", "[words] processing river"]
 
 
 def test_signed_integers_route(spark):
@@ -120,8 +120,8 @@ def test_literal_sources_and_user_functions(spark):
     from ingestflow.operators.elements import flat_map_elements, map_elements
     from ingestflow.sources.literals import from_mapping, from_values
 
-    words = from_values(spark, ["hello", "jdd", "conf"], "string")
-    assert sorted(r.value for r in words.collect()) == ["conf", "hello", "jdd"]
+    words = from_values(spark, ["amber", "maple", "river"], "string")
+    assert sorted(r.value for r in words.collect()) == ["amber", "maple", "river"]
     lookup = from_mapping(spark, {0: "a", 1: "b"}, key="map_key", value="label")
     assert sorted(tuple(r) for r in lookup.collect()) == [(0, "a"), (1, "b")]
     nums = from_values(spark, [1, -1, None])
