@@ -1,8 +1,9 @@
 """Pairs of names that are one typing error apart.
 
 Names are not compared with each other.  Two names that differ by one error
-become equal when it is undone at its place, so each name is written down once for
-every place and kind of error, and equal forms meet in a join.
+become equal when one character is left out of one of them or of both, so each
+name is written down whole and without each of its characters, and equal forms
+meet in a join.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from ingestflow.tables import read_table
 
 
 def _without(name: Column, i: Column) -> Column:
-    """``name`` without its character number ``i``."""
+    """``name`` without its character number ``i``; the whole name for 0."""
     return F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.char_length(name)))
 
 
@@ -24,8 +25,12 @@ def _swapped(name: Column, i: Column) -> Column:
     return F.concat(F.substring(name, one, i - 1), F.substring(name, i + 1, one), F.substring(name, i, one), F.substring(name, i + 2, F.char_length(name)))
 
 
-def _places(last: Column) -> Column:
-    return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+def _forms(names: DataFrame) -> DataFrame:
+    """Each name with the places ``at`` of its different forms: 0 for the whole name, else the character left out."""
+    name, one = F.col("name"), F.lit(1)
+    # Leaving out any of several equal neighbours gives the same form; the first stands for them.
+    starts = F.filter(F.sequence(F.lit(0), F.char_length(name)), lambda i: (i < 2) | (F.substring(name, i, one) != F.substring(name, i - 1, one)))
+    return names.select("name", "records", F.explode(starts).alias("at"))
 
 
 def names_one_error_apart(names: DataFrame) -> DataFrame:
@@ -34,29 +39,16 @@ def names_one_error_apart(names: DataFrame) -> DataFrame:
     An error adds, leaves out or replaces one character, or swaps two
     neighbours.  name_a comes first in code point order, and each pair is there once.
     """
-    name, length = F.col("name"), F.char_length("name")
-    shorter = F.array_distinct(F.transform(_places(length), lambda i: F.xxhash64(_without(name, i))))
-    left_out = names.select("name", "records", F.explode(shorter).alias("form"))
-    whole = names.select(F.col("name").alias("other"), F.col("records").alias("other_records"), F.xxhash64("name").alias("form"))
-    added = left_out.join(whole, "form").where((F.char_length("other") == length - 1) & (F.levenshtein("name", "other") == 1))
-
-    # Of two swapped neighbours, the smaller form stands for both; replaced characters leave the same rest at the same place.
-    swaps = F.transform(_places(length - 1), lambda i: F.struct(i.alias("at"), F.xxhash64(F.least(name, _swapped(name, i))).alias("form"), F.lit(True).alias("swap")))
-    rests = F.transform(_places(length), lambda i: F.struct(i.alias("at"), F.xxhash64(_without(name, i)).alias("form"), F.lit(False).alias("swap")))
-    forms = names.select("name", "records", F.inline(F.concat(swaps, rests)))
-    others = forms.select(F.col("name").alias("other"), F.col("records").alias("other_records"), "at", "form", "swap")
-    # Hashes only propose; the names themselves decide.
-    apart = F.when(F.col("swap"), _swapped(name, F.col("at")) == F.col("other")).otherwise(F.levenshtein("name", "other") == 1)
-    changed = forms.join(others, ["at", "form", "swap"]).where((name < F.col("other")) & apart)
-    columns = ["name", "records", "other", "other_records"]
-    pairs = added.select(*columns).unionByName(changed.select(*columns))
-    first = F.col("name") < F.col("other")
-    return pairs.select(
-        F.least("name", "other").alias("name_a"),
-        F.greatest("name", "other").alias("name_b"),
-        F.when(first, F.col("records")).otherwise(F.col("other_records")).alias("records_a"),
-        F.when(first, F.col("other_records")).otherwise(F.col("records")).alias("records_b"),
-    )
+    forms = _forms(names)
+    a, b, at = F.col("a.name"), F.col("b.name"), F.col("a.at")
+    form, other = _without(a, at), _without(b, F.col("b.at"))
+    # Rows move without their forms, which are made again where they meet; the hashes only make sorting cheap.
+    same_form = (F.xxhash64(form) == F.xxhash64(other)) & (form == other)
+    # Swapped neighbours share two forms; only in one of them is the second of the two left out of a.
+    one_error = (F.levenshtein(a, b, 1) == 1) | ((at > 1) & (_swapped(a, at - 1) == b))
+    # Spark takes the forms for as small as the names and would broadcast them.
+    pairs = forms.alias("a").join(forms.alias("b").hint("merge"), same_form & (a < b) & one_error)
+    return pairs.select(a.alias("name_a"), b.alias("name_b"), F.col("a.records").alias("records_a"), F.col("b.records").alias("records_b"))
 
 
 def name_counts(records: DataFrame) -> DataFrame:

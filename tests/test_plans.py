@@ -66,3 +66,14 @@ def test_schema_comparison_runs_once_per_distinct_text(spark, sf001):
     plan = plan_text(schema_jobs.writer_schema_check_job(spark, sf001))
     assert plan.count("ArrowEvalPython") == 1
     assert "HashAggregate(keys=[subject" in plan[plan.index("ArrowEvalPython"):]
+
+
+def test_forms_of_names_are_shuffled_once(spark):
+    from ingestflow.plans.name_typos import names_one_error_apart
+
+    # Names made up for the test.
+    pairs = names_one_error_apart(spark.createDataFrame([("Anna", 1), ("Ana", 2), ("Aan", 3)], "name string, records long"))
+    assert sorted(map(tuple, pairs.collect())) == [("Aan", "Ana", 3, 2), ("Ana", "Anna", 2, 1)]
+    plan = plan_text(pairs).split("Initial Plan")[0]
+    assert plan.count("Generate explode") == 1 and "ReusedExchange" in plan
+    assert "Broadcast" not in plan
